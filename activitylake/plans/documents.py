@@ -229,6 +229,8 @@ def doc_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
+DOC_BULK_LOAD_SQL = "SELECT * FROM activity_docs"
+
 USER_HISTORY_SQL = f"SELECT * FROM activity_docs WHERE user_id = '{HOT_USER}'"
 
 LIKE_REACTIONS_SQL = (

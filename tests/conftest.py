@@ -6,9 +6,14 @@ taken from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
@@ -53,6 +58,8 @@ def _cell(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 6)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(sorted((k, _cell(x)) for k, x in v.items()))
     if isinstance(v, (bytes, bytearray, memoryview)):

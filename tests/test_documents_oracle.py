@@ -23,7 +23,7 @@ CASES = [
     (d.doc_change_rejects, d.DOC_CHANGE_REJECTS_SQL, ["activity_docs", "doc_changes"]),
     (d.doc_activity_build, d.DOC_ACTIVITY_BUILD_SQL, ["activity_docs", "doc_changes"]),
     (d.doc_reports_after_changes, d.DOC_REPORTS_AFTER_CHANGES_SQL, ["activity_docs", "doc_changes"]),
-    (d.doc_bulk_load, "SELECT * FROM activity_docs", ["activity_docs"]),
+    (d.doc_bulk_load, d.DOC_BULK_LOAD_SQL, ["activity_docs"]),
 ]
 
 
