@@ -10,7 +10,7 @@ decodes to all NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,7 +51,9 @@ def decode_reading(value: Column | str) -> Column:
     """Decode message bytes into ``struct<sensor_id, temperature, humidity, timestamp>``.
 
     ``timestamp`` is a ``TimestampType`` built from whole epoch seconds. The
-    struct itself is never NULL; a malformed message yields NULL fields.
+    struct itself is never NULL; a malformed message yields NULL fields. As a
+    single expression this re-parses the text for every field it feeds; to
+    decode a whole table use ``with_reading``, which parses each message once.
     """
     text = value_text(value)
     ok = is_json_object(text)
@@ -64,15 +66,33 @@ def decode_reading(value: Column | str) -> Column:
     )
 
 
-def message_problem(value: Column | str, sensor_id: Column, event_time: Column) -> Column:
-    """Why a message cannot give a usable reading: ``malformed``, ``no_sensor``, ``no_time``; NULL if usable."""
-    text = value_text(value)
-    ok = F.coalesce(is_json_object(text), F.lit(False))
-    return (
-        F.when(~ok, F.lit("malformed"))
-        .when(sensor_id.isNull(), F.lit("no_sensor"))
-        .when(event_time.isNull(), F.lit("no_time"))
+def with_reading(df: DataFrame, value: str = "value", problem: bool = False) -> DataFrame:
+    """Add the decoded reading columns (and, with ``problem``, a ``reason`` column) to ``df``.
+
+    Decoding runs in stages so each message is validated and parsed once:
+    bytes to text, then the object check and the JSON parse, then the fields.
+    """
+    keep = [F.col(c) for c in df.columns]
+    staged = df.select(*keep, value_text(F.col(value)).alias("_text"))
+    staged = staged.select(
+        *keep,
+        F.coalesce(is_json_object(F.col("_text")), F.lit(False)).alias("_object"),
+        F.from_json(F.col("_text"), WIRE_SCHEMA).alias("_parsed"),
     )
+    fields = [
+        F.when(F.col("_object"), F.col("_parsed")[c]).alias(c)
+        for c in ("sensor_id", "temperature", "humidity")
+    ]
+    event_time = F.timestamp_seconds(F.when(F.col("_object"), F.col("_parsed")["timestamp"]))
+    out = staged.select(*keep, *fields, event_time.alias("timestamp"), F.col("_object"))
+    if problem:
+        reason = (
+            F.when(~F.col("_object"), F.lit("malformed"))
+            .when(F.col("sensor_id").isNull(), F.lit("no_sensor"))
+            .when(F.col("timestamp").isNull(), F.lit("no_time"))
+        )
+        out = out.withColumn("reason", reason)
+    return out.drop("_object")
 
 
 def encode_reading(

@@ -26,6 +26,8 @@ so the final collection needs no dedup pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,14 +169,52 @@ def change_outcomes(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Da
     A key exists before a record when its latest earlier insert or delete was
     an insert, or, with no earlier insert or delete, when the loaded
     collection holds it.
+
+    Finding each record's latest earlier insert or delete is an ordered scan
+    per key. To keep a key with a huge number of records from landing in one
+    task, the ``seq`` range is cut into about sqrt(n) buckets: a window over
+    ``(key, bucket)`` finds the latest earlier record inside a bucket, and a
+    window over the per-bucket summaries (at most one row per bucket and key)
+    carries in the state left by earlier buckets. No window ever holds more
+    than about sqrt(n) rows of one key.
     """
     records = changes.select("seq", "op", "doc_id").dropDuplicates(["seq"])
+    stats = records.agg(
+        F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    n = stats["n"] or 0
+    if n == 0:
+        return records.select("seq", "op", "doc_id", F.lit(False).alias("existed"))
+    buckets = max(1, math.isqrt(n))
+    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // buckets))
+    is_turn = F.col("op").isin("insert", "delete")
+    bucketed = records.withColumn("_bucket", F.floor((F.col("seq") - F.lit(stats["lo"])) / F.lit(width)))
+
+    summary = bucketed.groupBy("doc_id", "_bucket").agg(
+        F.max(F.when(is_turn, F.struct(F.col("seq"), F.col("op")))).alias("_last")
+    )
+    earlier_buckets = Window.partitionBy("doc_id").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carry = summary.select(
+        "doc_id", "_bucket",
+        F.last(F.col("_last.op"), ignorenulls=True).over(earlier_buckets).alias("_carried"),
+    )
+    earlier_in_bucket = Window.partitionBy("doc_id", "_bucket").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     loaded = docs.select(F.col(key).alias("doc_id"), F.lit(True).alias("_loaded"))
-    before = Window.partitionBy("doc_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(
-        F.when(F.col("op").isin("insert", "delete"), F.col("op")), ignorenulls=True
-    ).over(before)
-    with_state = records.join(loaded, "doc_id", "left").withColumn("_previous", previous)
+    with_state = (
+        bucketed.join(carry, ["doc_id", "_bucket"], "left")
+        .join(loaded, "doc_id", "left")
+        .withColumn(
+            "_previous",
+            F.coalesce(
+                F.last(F.when(is_turn, F.col("op")), ignorenulls=True).over(earlier_in_bucket),
+                F.col("_carried"),
+            ),
+        )
+    )
     existed = F.when(
         F.col("_previous").isNull(), F.coalesce(F.col("_loaded"), F.lit(False))
     ).otherwise(F.col("_previous") == "insert")

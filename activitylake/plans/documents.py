@@ -269,7 +269,7 @@ DOC_DELETE_BY_KEY_SQL = (
 
 DOC_INSERT_UNIQUE_SQL = """
 WITH first_insert AS (
-  SELECT doc_id, arg_min(doc, seq) AS doc FROM doc_changes WHERE op = 'insert' GROUP BY doc_id)
+  SELECT doc_id, arg_min_null(doc, seq) AS doc FROM doc_changes WHERE op = 'insert' GROUP BY doc_id)
 SELECT * FROM activity_docs
 UNION ALL
 SELECT doc_id, doc.user_id, doc.platform, doc.type, doc.details, doc.duration_seconds,
@@ -351,7 +351,7 @@ last_insdel AS (
   SELECT doc_id, arg_max(op, seq) AS last_op FROM records
   WHERE op IN ('insert', 'delete') GROUP BY doc_id),
 accepted AS (
-  SELECT doc_id, arg_max(doc, seq) AS doc, max(seq) AS created
+  SELECT doc_id, arg_max_null(doc, seq) AS doc, max(seq) AS created
   FROM outcomes WHERE op = 'insert' AND NOT existed GROUP BY doc_id),
 live AS (
   SELECT a._id, a.user_id, a.platform, a.type, a.details, a.duration_seconds, a.search_term, a.date,

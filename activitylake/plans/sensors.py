@@ -25,23 +25,13 @@ def read_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """One typed reading per message: ``partition, offset, sensor_id, temperature, humidity, timestamp``."""
-    reading = json_codec.decode_reading(F.col("value"))
-    return messages.select(
-        "partition", "offset", *[reading[c].alias(c) for c in json_codec.READING_FIELDS]
-    )
+    decoded = json_codec.with_reading(messages.select("partition", "offset", "value"))
+    return decoded.select("partition", "offset", *json_codec.READING_FIELDS)
 
 
 def triage(messages: DataFrame) -> DataFrame:
     """Decoded readings plus the raw value and ``reason`` (NULL for a usable reading)."""
-    reading = json_codec.decode_reading(F.col("value"))
-    problem = json_codec.message_problem(
-        F.col("value"), reading["sensor_id"], reading["timestamp"]
-    )
-    return messages.select(
-        "partition", "offset", "value",
-        *[reading[c].alias(c) for c in json_codec.READING_FIELDS],
-        problem.alias("reason"),
-    )
+    return json_codec.with_reading(messages.select("partition", "offset", "value"), problem=True)
 
 
 def usable(triaged: DataFrame) -> DataFrame:
