@@ -1,7 +1,9 @@
 """Operators over document collections: nested DataFrames keyed by ``_id``.
 
 Filters reach into sub-documents by dotted path (``details.reaction_type``).
-A NULL value or an absent sub-document never satisfies a comparison.
+A NULL value or an absent sub-document never satisfies a comparison: the
+predicates yield NULL there, which a filter drops. Keeping them plain
+comparisons lets Spark push them into the Parquet scan.
 Grouped counts treat a NULL key as one group, the way a document store
 groups missing fields together.
 """
@@ -48,18 +50,22 @@ def field(path: str) -> Column:
 
 
 def equals(path: str, value) -> Column:
-    """Field equals a value exactly (case and spaces matter); NULL never matches."""
-    return F.coalesce(field(path) == F.lit(value), F.lit(False))
+    """Field equals a value exactly (case and spaces matter).
+
+    A NULL field gives NULL, which a filter drops; the plain comparison lets
+    Spark push the predicate into the Parquet scan.
+    """
+    return field(path) == F.lit(value)
 
 
 def greater_than(path: str, value) -> Column:
-    """Field is strictly greater than a number; NULL never matches."""
-    return F.coalesce(field(path) > F.lit(value), F.lit(False))
+    """Field is strictly greater than a number; a NULL field never passes a filter."""
+    return field(path) > F.lit(value)
 
 
 def one_of(path: str, values: list) -> Column:
-    """Field equals one of the listed values; NULL never matches."""
-    return F.coalesce(field(path).isin(list(values)), F.lit(False))
+    """Field equals one of the listed values; a NULL field never passes a filter."""
+    return field(path).isin(list(values))
 
 
 def count_per(df: DataFrame, key_path: str, alias: str = "total") -> DataFrame:

@@ -144,7 +144,7 @@ def cell_equals(family: str, qualifier: str, value: str, keep_missing: bool = Tr
     c = cell(family, qualifier)
     if keep_missing:
         return c.isNull() | (c == F.lit(value))
-    return F.coalesce(c == F.lit(value), F.lit(False))
+    return c == F.lit(value)
 
 
 def cell_whole_number_above(family: str, qualifier: str, bound: int, default: str = "0") -> Column:

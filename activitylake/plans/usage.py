@@ -26,12 +26,6 @@ NUMBERS = ["income", "total_time_spent", "productivity_loss"]
 
 SURVEY_SCHEMA = files.all_text_schema(SURVEY_COLUMNS)
 
-REPORT_NAMES = [
-    "users_by_platform", "users_by_location", "top_platform",
-    "productivity_loss_by_platform", "time_spent_by_platform",
-]
-
-
 def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw survey with its fixed all-text schema."""
     return files.read_parquet(spark, config.table_path(tables_dir, "usage_survey"), SURVEY_SCHEMA)
@@ -47,13 +41,12 @@ def clean_survey(df: DataFrame) -> DataFrame:
     return retype_survey(cleaning.drop_null_rows(cleaning.dedup_rows(df)))
 
 
-def report_rows(cleaned: DataFrame) -> DataFrame:
-    """All five reports of a cleaned survey as one long table ``(report, grp, value)``.
+def grouped_reports(cleaned: DataFrame) -> DataFrame:
+    """The four grouped reports of a cleaned survey as one long table ``(report, grp, value)``.
 
-    One scan and one shuffle serve the four grouped reports: every row feeds
-    one entry per report, and a single aggregate with a map-side partial step
-    counts and averages them. The top platform is the bounded top-1 of the
-    platform counts.
+    One scan and one shuffle serve all four: every row feeds one entry per
+    report, and a single aggregate with a map-side partial step counts and
+    averages them.
     """
     platform, location = F.col("platform"), F.col("location")
 
@@ -74,13 +67,23 @@ def report_rows(cleaned: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
     )
     counts = F.col("report").isin("users_by_platform", "users_by_location")
-    reports = grouped.select(
+    return grouped.select(
         "report", "grp", F.when(counts, F.col("n").cast("double")).otherwise(F.col("mean")).alias("value")
     )
-    top = ranking.top_k(
-        reports.where(F.col("report") == "users_by_platform"), "value", ["grp"], 1
-    ).select(F.lit("top_platform").alias("report"), "grp", "value")
-    return reports.unionByName(top)
+
+
+def top_platform(reports: DataFrame) -> DataFrame:
+    """The platform with the most rows (ties to the smallest name), from the platform counts."""
+    counts = reports.where(F.col("report") == "users_by_platform")
+    return ranking.top_k(counts, "value", ["grp"], 1).select(
+        F.lit("top_platform").alias("report"), "grp", "value"
+    )
+
+
+def report_rows(cleaned: DataFrame) -> DataFrame:
+    """All five reports of a cleaned survey as one long table ``(report, grp, value)``."""
+    reports = grouped_reports(cleaned)
+    return reports.unionByName(top_platform(reports))
 
 
 # --- jobs ---------------------------------------------------------------------------------------
@@ -131,12 +134,18 @@ def usage_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean once, save the cleaned table, then save all five reports, one folder each.
 
-    The reports are written partitioned by ``report``, which puts each report
-    in its own folder; the long table ``(report, grp, value)`` is returned.
+    The four grouped reports come from one pass over the saved cleaned table
+    and are written partitioned by ``report``, one folder per report. The top
+    platform is then read from the saved platform counts, a table with one
+    row per platform, and written as the fifth folder. Returns the long table
+    ``(report, grp, value)``.
     """
     cleaned = files.save_table(spark, clean_survey(read_survey(spark, tables_dir)), "usage_clean")
-    saved = files.save_table(spark, report_rows(cleaned), "usage_reports", partition_by=["report"])
-    return saved.select("report", "grp", "value")
+    folder = files.new_location(spark, "usage_reports")
+    files.write_parquet(grouped_reports(cleaned), folder, partition_by=["report"])
+    top = top_platform(spark.read.parquet(folder)).drop("report")
+    files.write_parquet(top, folder + "/report=top_platform")
+    return spark.read.parquet(folder).select("report", "grp", "value")
 
 
 def infer_survey_schema(spark: SparkSession, csv_path: str) -> DataFrame:
