@@ -71,14 +71,17 @@ def with_reading(df: DataFrame, value: str = "value", problem: bool = False) ->
 
     Decoding runs in stages so each message is validated and parsed once:
     bytes to text, then the object check and the JSON parse, then the fields.
+    Filters on the decoded columns stay above the parse.
     """
     keep = [F.col(c) for c in df.columns]
     staged = df.select(*keep, value_text(F.col(value)).alias("_text"))
-    staged = staged.select(
-        *keep,
+    # The parse is emitted by a one-row generator: a filter on decoded fields
+    # cannot be pushed beneath a generator, so it never re-runs the parse.
+    parsed = F.struct(
         F.coalesce(is_json_object(F.col("_text")), F.lit(False)).alias("_object"),
         F.from_json(F.col("_text"), WIRE_SCHEMA).alias("_parsed"),
     )
+    staged = staged.select(*keep, F.inline(F.array(parsed)))
     fields = [
         F.when(F.col("_object"), F.col("_parsed")[c]).alias(c)
         for c in ("sensor_id", "temperature", "humidity")

@@ -20,7 +20,10 @@ WINDOW = "1 minute"
 
 
 def read_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic.read_messages(spark, tables_dir, TOPIC_DUMP_FILE)
+    """The topic dump, spread over at least the session's default parallelism."""
+    return topic.read_messages(
+        spark, tables_dir, TOPIC_DUMP_FILE, min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -36,11 +36,24 @@ def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest")
     }
 
 
-def read_messages(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """A topic dump stored as Parquet files in ``folder`` (batch)."""
-    return (
-        spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
-    )
+def read_messages(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "*.parquet",
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """A topic dump stored as Parquet files in ``folder`` (batch).
+
+    ``min_partitions`` plays the part of the Kafka reader's option of that
+    name: when the scan yields fewer partitions (a few large row groups), the
+    messages are spread round-robin over that many tasks so decoding uses the
+    whole cluster. A scan that already has enough partitions is left as is,
+    so large dumps are never reshuffled.
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    if min_partitions and messages.rdd.getNumPartitions() < min_partitions:
+        messages = messages.repartition(min_partitions)
+    return messages
 
 
 def stream_messages(

@@ -28,13 +28,18 @@ from activitylake.sources import topic
 LATENESS = "10 minutes"
 
 
-def _run(writer, path: str | None, available_now: bool):
+def _start(writer, path: str | None, available_now: bool):
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    return writer.start(path) if path else writer.start()
+
+
+def _finish(queries, available_now: bool):
+    """With ``available_now``, wait until every query has processed what was available."""
     if available_now:
-        query.awaitTermination()
-    return query
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 def land(
@@ -46,8 +51,9 @@ def land(
 ):
     """Start the two landing sinks for a streaming DataFrame of topic messages.
 
-    With ``available_now`` the queries process everything available and stop;
-    otherwise they keep running and the two ``StreamingQuery`` handles are returned.
+    Both sinks run at the same time. With ``available_now`` they process
+    everything available and stop; otherwise they keep running. The two
+    ``StreamingQuery`` handles are returned.
     """
     triaged = sensors.triage(messages)
     good = (
@@ -62,10 +68,11 @@ def land(
         .option("checkpointLocation", checkpoint_dir + "/quarantine")
         .outputMode("append")
     )
-    return (
-        _run(good, readings_path, available_now),
-        _run(bad, quarantine_path, available_now),
+    queries = (
+        _start(good, readings_path, available_now),
+        _start(bad, quarantine_path, available_now),
     )
+    return _finish(queries, available_now)
 
 
 def watermark_means(
@@ -84,7 +91,7 @@ def watermark_means(
         .option("checkpointLocation", checkpoint_dir + "/window_means")
         .outputMode("append")
     )
-    return _run(writer, output_path, available_now)
+    return _finish((_start(writer, output_path, available_now),), available_now)[0]
 
 
 def complete_means(messages: DataFrame, query_name: str, width: str = sensors.WINDOW):
