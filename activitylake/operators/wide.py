@@ -206,6 +206,8 @@ def apply_changes(
     keys the state is small enough for Spark to broadcast and the table is
     streamed without a shuffle; otherwise both sides are shuffled once by key.
     New keys come from an anti join that only reads the table's key column.
+    ``table`` is read twice, so it should be a stored table or a checkpoint
+    rather than an expensive plan.
     """
     state = change_state(changes, families, deletes)
     updated = table.join(state, "row_key", "left").select(

@@ -89,3 +89,25 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 def as_messages(values: DataFrame, topic: str) -> DataFrame:
     """Shape rows holding a binary ``value`` into unkeyed topic records."""
     return values.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
+
+
+def write_messages(values: DataFrame, folder: str, topic: str) -> str:
+    """Append rows holding a binary ``value`` to a topic dump folder, in the reader's layout.
+
+    The offline counterpart of ``write_kafka``: each row becomes an unkeyed
+    record of ``topic``, keeping ``partition`` and ``offset`` when ``values``
+    has them, stamped with the write time. A stream over the folder picks the
+    new file up.
+    """
+    cols = {
+        "partition": F.col("partition") if "partition" in values.columns else F.lit(0),
+        "offset": F.col("offset") if "offset" in values.columns else F.lit(None).cast("long"),
+        "timestamp": F.current_timestamp(),
+        "timestampType": F.lit(0),
+        "topic": F.lit(topic),
+        "key": F.lit(None).cast("binary"),
+        "value": F.col("value"),
+    }
+    records = values.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+    records.write.mode("append").parquet(folder)
+    return folder

@@ -114,3 +114,31 @@ def test_watermark_means_emit_closed_windows_once(spark, scratch):
     closed = batch.where(F.unix_seconds("window_end") <= latest - 120)
     assert sorted(emitted.collect()) == sorted(closed.collect())
     assert emitted.count() > 0
+
+
+def test_encoded_readings_round_trip_through_a_topic_folder(spark, scratch):
+    base = fresh(scratch, "publish")
+    source = os.path.join(base, "in")
+    os.makedirs(source)
+    rows = [(0, reading(1, 20.5, 1772409600)), (1, b"junk"), (2, b'{"sensor_id": 4, "timestamp": 1772409601}')]
+    make_messages(spark, source, "m.parquet", rows)
+    decoded = sensors.decode(topic.read_messages(spark, source))
+    published = os.path.join(base, "out")
+    topic.write_messages(sensors.encode(decoded), published, "sensor_data")
+    again = sensors.decode(topic.read_messages(spark, published))
+    assert sorted(again.collect()) == sorted(decoded.where("timestamp IS NOT NULL").collect())
+
+
+def test_complete_mode_revises_a_window_with_a_late_reading(spark, scratch):
+    base = fresh(scratch, "complete")
+    source = os.path.join(base, "topic")
+    os.makedirs(source)
+    t0 = 1772409600
+    make_messages(spark, source, "m1.parquet", [(0, reading(1, 20, t0)), (1, reading(1, 40, t0 + 3600))])
+    query = streams.complete_means(topic.stream_messages(spark, source), "complete_probe")
+    query.processAllAvailable()
+    make_messages(spark, source, "m2.parquet", [(2, reading(1, 40, t0 + 30))])
+    query.processAllAvailable()
+    rows = spark.sql("SELECT * FROM complete_probe WHERE unix_seconds(window_start) = 1772409600").collect()
+    query.stop()
+    assert [(r["avg_temperature"], r["readings"]) for r in rows] == [(30.0, 2)]
