@@ -115,8 +115,8 @@ def usage_profile_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
-    """Any ``rows`` rows of the cleaned survey, to eyeball the result."""
-    return clean_survey(read_survey(spark, tables_dir)).limit(rows)
+    """Any ``rows`` rows of the cleaned survey, to eyeball the result, without cleaning it all."""
+    return retype_survey(cleaning.preview_clean_rows(read_survey(spark, tables_dir), rows))
 
 
 def usage_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,3 +130,23 @@ def test_cleaning_helpers_keep_column_order(spark):
     df = spark.createDataFrame([("x", "TRUE", "1")], "a string, `b c` string, d string")
     out = cleaning.retype(df, flags=["b c"], numbers=["d"])
     assert out.columns == ["a", "b c", "d"] and out.first()["b c"] is True
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_preview_rows_come_from_the_cleaned_table(spark, scale):
+    raw = usage.read_survey(spark, tables(scale))
+    preview = usage.usage_preview(spark, tables(scale)).collect()
+    cleaned = usage.clean_survey(raw).collect()
+    assert len(preview) == min(20, len(cleaned))
+    for r in set(preview):
+        assert preview.count(r) <= cleaned.count(r)
+
+
+def test_preview_widens_past_repeated_rows(spark):
+    rows = [row()] * 300 + [row(user_id=str(i)) for i in range(2, 30)] + [row(user_id="x", age=None)]
+    preview = cleaning.preview_clean_rows(survey(spark, rows), 20).collect()
+    assert len(preview) == 20 and len(set(preview)) == 20
+    few = cleaning.preview_clean_rows(survey(spark, [row(), row(), row(user_id="2", age=None)]), 20).collect()
+    assert len(few) == 1
+    capped = cleaning.preview_clean_rows(survey(spark, rows), 20, max_prefix=100).collect()
+    assert len(capped) == 20 and len(set(capped)) == 20
