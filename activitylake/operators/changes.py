@@ -36,9 +36,23 @@ from activitylake.operators.documents import ACTIVITY_DOC_SCHEMA
 
 MIN_SEQ = -(2**63)
 
+# The paths the activity change log sets.
 SET_PATHS = ["details.content", "details.reaction_type", "search_term", "platform"]
 
 
+def settable_paths(schema: T.StructType, key: str = "_id") -> list[str]:
+    """Every field a set may address: top-level fields but the key, and fields of sub-documents."""
+    paths = []
+    for f in schema.fields:
+        if f.name == key:
+            continue
+        if isinstance(f.dataType, T.StructType):
+            paths += [f"{f.name}.{c.name}" for c in f.dataType.fields]
+        else:
+            paths.append(f.name)
+    return paths
+
+
 def _slot(path: str) -> str:
     return "set_" + path.replace(".", "__")
 
@@ -70,7 +84,7 @@ def _apply_sets(schema: T.StructType, paths: list[str], created: Column) -> list
         if direct:
             slot = F.col(_slot(direct[0]))
             applies = slot.isNotNull() & (slot["seq"] > created)
-            out.append(F.when(applies, slot["value"].cast(f.dataType)).otherwise(current).alias(f.name))
+            out.append(F.when(applies, slot["value"].try_cast(f.dataType)).otherwise(current).alias(f.name))
         elif nested and isinstance(f.dataType, T.StructType):
             base = F.coalesce(current, _null_struct(f.dataType))
             updated = base
@@ -82,7 +96,7 @@ def _apply_sets(schema: T.StructType, paths: list[str], created: Column) -> list
                 applies = slot.isNotNull() & (slot["seq"] > created)
                 any_applies = any_applies | applies
                 updated = updated.withField(
-                    child, F.when(applies, slot["value"].cast(child_type)).otherwise(base[child])
+                    child, F.when(applies, slot["value"].try_cast(child_type)).otherwise(base[child])
                 )
             out.append(F.when(any_applies, updated).otherwise(current).alias(f.name))
         else:
@@ -106,9 +120,14 @@ def insert_unique(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Data
 
 
 def set_fields(
-    docs: DataFrame, changes: DataFrame, paths: list[str] = SET_PATHS, key: str = "_id"
+    docs: DataFrame, changes: DataFrame, paths: list[str] | None = None, key: str = "_id"
 ) -> DataFrame:
-    """Apply only the ``set`` records to existing documents; the last set per path wins, no upserts."""
+    """Apply only the ``set`` records to existing documents; the last set per path wins, no upserts.
+
+    ``paths`` defaults to every settable field of the collection; a set of any
+    other path changes nothing.
+    """
+    paths = paths or settable_paths(docs.schema, key)
     last = (
         changes.where(F.col("op") == "set")
         .groupBy(F.col("doc_id").alias(key))
@@ -125,10 +144,14 @@ def delete_by_key(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Data
 
 
 def apply_changes(
-    docs: DataFrame, changes: DataFrame, paths: list[str] = SET_PATHS, key: str = "_id"
+    docs: DataFrame, changes: DataFrame, paths: list[str] | None = None, key: str = "_id"
 ) -> DataFrame:
-    """The collection after all inserts, sets and deletes, in ``seq`` order."""
+    """The collection after all inserts, sets and deletes, in ``seq`` order.
+
+    ``paths`` defaults to every settable field of the collection.
+    """
     schema = docs.schema
+    paths = paths or settable_paths(schema, key)
     fields = [f.name for f in schema.fields if f.name != key]
     last_delete = (
         changes.where(F.col("op") == "delete")
@@ -234,6 +257,6 @@ def change_rejects(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Dat
 
 
 __all__ = [
-    "ACTIVITY_DOC_SCHEMA", "SET_PATHS", "insert_unique", "set_fields", "delete_by_key",
+    "ACTIVITY_DOC_SCHEMA", "SET_PATHS", "settable_paths", "insert_unique", "set_fields", "delete_by_key",
     "apply_changes", "change_outcomes", "change_rejects",
 ]

@@ -148,6 +148,40 @@ def usage_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("report", "grp", "value")
 
 
+def cleaned_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_survey(read_survey(spark, tables_dir))
+
+
+def users_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows per platform ``(platform, user_count)``, largest first, ties by platform."""
+    counts = ranking.count_by(cleaned_survey(spark, tables_dir), ["platform"], "user_id", "user_count")
+    return ranking.sort_desc(counts, "user_count", ["platform"])
+
+
+def users_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows per location ``(location, user_count)``, largest first, ties by location."""
+    counts = ranking.count_by(cleaned_survey(spark, tables_dir), ["location"], "user_id", "user_count")
+    return ranking.sort_desc(counts, "user_count", ["location"])
+
+
+def top_platform_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The platform with the most cleaned rows ``(platform, user_count)``; ties to the smallest name."""
+    counts = ranking.count_by(cleaned_survey(spark, tables_dir), ["platform"], "user_id", "user_count")
+    return ranking.top_k(counts, "user_count", ["platform"], 1)
+
+
+def productivity_loss_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean productivity loss per platform ``(platform, avg_productivity_loss)``, largest first."""
+    means = ranking.mean_by(cleaned_survey(spark, tables_dir), ["platform"], "productivity_loss", "avg_productivity_loss")
+    return ranking.sort_desc(means, "avg_productivity_loss", ["platform"])
+
+
+def time_spent_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean time spent per platform ``(platform, avg_time_spent)``, largest first."""
+    means = ranking.mean_by(cleaned_survey(spark, tables_dir), ["platform"], "total_time_spent", "avg_time_spent")
+    return ranking.sort_desc(means, "avg_time_spent", ["platform"])
+
+
 def infer_survey_schema(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read a survey exported as CSV with a header, infer column types, and report the schema.
 
@@ -229,3 +263,27 @@ q AS (
 SELECT s.column_name, s.non_null, s.numeric, s.mean, s.stddev, s.min, q.p25, q.p50, q.p75, s.max
 FROM stats s LEFT JOIN q USING (column_name)
 """
+
+_CLEANED = f"cleaned AS ({USAGE_CLEAN_LOAD_SQL})"
+
+USERS_BY_PLATFORM_SQL = (
+    f"WITH {_CLEANED} SELECT platform, count(user_id) AS user_count FROM cleaned GROUP BY platform"
+)
+
+USERS_BY_LOCATION_SQL = (
+    f"WITH {_CLEANED} SELECT location, count(user_id) AS user_count FROM cleaned GROUP BY location"
+)
+
+TOP_PLATFORM_SQL = (
+    f"WITH {_CLEANED} SELECT platform, count(user_id) AS user_count FROM cleaned "
+    "GROUP BY platform ORDER BY user_count DESC, platform LIMIT 1"
+)
+
+PRODUCTIVITY_LOSS_BY_PLATFORM_SQL = (
+    f"WITH {_CLEANED} SELECT platform, avg(productivity_loss) AS avg_productivity_loss "
+    "FROM cleaned GROUP BY platform"
+)
+
+TIME_SPENT_BY_PLATFORM_SQL = (
+    f"WITH {_CLEANED} SELECT platform, avg(total_time_spent) AS avg_time_spent FROM cleaned GROUP BY platform"
+)

@@ -128,6 +128,13 @@ def replace_table(spark: SparkSession, name: str, path: str, database: str = DAT
     return spark.table(qualified)
 
 
+def current_table(spark: SparkSession, name: str, database: str = DATABASE) -> DataFrame:
+    """The current version of a table that another session (such as a stream's) may have re-pointed."""
+    qualified = f"`{database}`.`{name}`"
+    spark.catalog.refreshTable(qualified)
+    return spark.table(qualified)
+
+
 def save_table(
     spark: SparkSession,
     df: DataFrame,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from activitylake import config
 from activitylake.plans import sensors
-from activitylake.sources import topic
+from activitylake.sources import files, topic
 
 LATENESS = "10 minutes"
 
@@ -94,11 +94,32 @@ def watermark_means(
     return _finish((_start(writer, output_path, available_now),), available_now)[0]
 
 
-def complete_means(messages: DataFrame, query_name: str, width: str = sensors.WINDOW):
-    """Window means re-emitted in full each batch to an in-memory table (short runs only)."""
-    readings = sensors.decode(messages)
-    means = sensors.window_means(readings, width)
-    return means.writeStream.format("memory").queryName(query_name).outputMode("complete").start()
+def complete_means(
+    messages: DataFrame,
+    table: str,
+    checkpoint_dir: str,
+    width: str = sensors.WINDOW,
+    available_now: bool = True,
+):
+    """Window means in complete mode: each batch re-emits every window, so late readings revise old ones.
+
+    Each batch's whole result is saved as the newest version of catalog table
+    ``table`` (a new folder, then the catalog entry is re-pointed), so readers
+    always see one whole result and a replayed batch only adds a version.
+    Read it with ``files.current_table``, which drops any stale cached lookup.
+    State keeps every window ever seen; use ``watermark_means`` for long runs.
+    """
+    means = sensors.window_means(sensors.decode(messages), width)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        files.save_table(batch.sparkSession, batch, table)
+
+    writer = (
+        means.writeStream.outputMode("complete")
+        .foreachBatch(save)
+        .option("checkpointLocation", checkpoint_dir + "/complete_means")
+    )
+    return _finish((_start(writer, None, available_now),), available_now)[0]
 
 
 # --- jobs ---------------------------------------------------------------------------------------
@@ -130,3 +151,16 @@ def sensor_watermark_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = topic.stream_messages(spark, tables_dir, sensors.TOPIC_DUMP_FILE)
     watermark_means(messages, out + "/means", checkpoints)
     return spark.read.parquet(out + "/means")
+
+
+def sensor_complete_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the whole topic dump in complete mode and return the final window means.
+
+    Like a consumer started without stored offsets, each run reads the topic
+    from the start with a fresh checkpoint, so the result covers every reading.
+    """
+    tag = config.source_tag(tables_dir, sensors.TOPIC_DUMP_FILE, "sensor_complete_means")
+    checkpoints = f"{config.checkpoint_root(spark)}/streams/sensor_complete_means/{config.new_version()}"
+    table = f"sensor_complete_means_{tag}"
+    complete_means(topic.stream_messages(spark, tables_dir, sensors.TOPIC_DUMP_FILE), table, checkpoints)
+    return files.current_table(spark, table)

@@ -135,10 +135,13 @@ def test_complete_mode_revises_a_window_with_a_late_reading(spark, scratch):
     os.makedirs(source)
     t0 = 1772409600
     make_messages(spark, source, "m1.parquet", [(0, reading(1, 20, t0)), (1, reading(1, 40, t0 + 3600))])
-    query = streams.complete_means(topic.stream_messages(spark, source), "complete_probe")
+    checkpoints = os.path.join(base, "cp")
+    query = streams.complete_means(topic.stream_messages(spark, source), "complete_probe", checkpoints, available_now=False)
     query.processAllAvailable()
+    first = files.current_table(spark, "complete_probe").where("unix_seconds(window_start) = 1772409600").collect()
     make_messages(spark, source, "m2.parquet", [(2, reading(1, 40, t0 + 30))])
     query.processAllAvailable()
-    rows = spark.sql("SELECT * FROM complete_probe WHERE unix_seconds(window_start) = 1772409600").collect()
     query.stop()
+    rows = files.current_table(spark, "complete_probe").where("unix_seconds(window_start) = 1772409600").collect()
+    assert [(r["avg_temperature"], r["readings"]) for r in first] == [(20.0, 1)]
     assert [(r["avg_temperature"], r["readings"]) for r in rows] == [(30.0, 2)]
