@@ -117,7 +117,21 @@ def load(
 
     ``set_aside`` lists ``(key, rows)`` for keys whose rows disagree.
     """
-    agreement = key_agreement(flat, key)
+    return split_agreement(key_agreement(flat, key), key, families, prefixes, missing_as)
+
+
+def split_agreement(
+    agreement: DataFrame,
+    key: str,
+    families: dict[str, list[str]] = FAMILIES,
+    prefixes: dict[str, str] = FAMILY_PREFIXES,
+    missing_as: str | None = "nan",
+) -> tuple[DataFrame, DataFrame]:
+    """``(table, set_aside)`` from the output of ``key_agreement``.
+
+    Both come from the same per-key aggregate; a job that saves both should
+    store or checkpoint the aggregate first so it is computed once.
+    """
     table = pack(agreement.where("agrees"), key, families, prefixes, missing_as)
     set_aside = agreement.where(~F.col("agrees")).select(F.col(key), F.col("rows"))
     return table, set_aside

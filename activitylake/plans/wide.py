@@ -93,8 +93,12 @@ def wide_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the flat log into the wide table, replacing any earlier table.
 
     Ids whose rows disagree are left out and saved as ``activity_wide_set_aside``.
+    The per-key agreement aggregate feeds both saves, so it is checkpointed
+    once in the session's checkpoint folder.
     """
-    table, set_aside = wide.load(read_flat(spark, tables_dir), "activity_id")
+    config.checkpoint_root(spark)
+    agreement = wide.key_agreement(read_flat(spark, tables_dir), "activity_id").checkpoint(eager=True)
+    table, set_aside = wide.split_agreement(agreement, "activity_id")
     files.save_table(spark, set_aside, "activity_wide_set_aside")
     return files.save_table(spark, table, "activity_wide")
 
