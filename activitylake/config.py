@@ -3,9 +3,10 @@
 Jobs never invent machine-local folders. Output tables go under the
 *workspace root*, read from the session setting ``spark.activitylake.root``
 or, when unset, a folder under ``spark.sql.warehouse.dir`` (the location a
-cluster already shares for managed tables). Lineage checkpoints and
-streaming checkpoints go under ``spark.checkpoint.dir``; when a session has
-none (a local test session), one is placed under the workspace root.
+cluster already shares for managed tables). Lineage checkpoints go under
+``spark.checkpoint.dir``; when a session has none (a local test session),
+one is placed under the workspace root. A stream keeps its checkpoint inside
+its own output folder, so output and progress always move together.
 """
 
 from __future__ import annotations
@@ -34,15 +35,16 @@ def workspace_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the session, set only when the session has none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_SETTING, None)
-    if not current:
-        current = workspace_root(spark) + "/_checkpoints"
-        sc.setCheckpointDir(current)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return _strip_slash(current)
+    """The shared checkpoint folder of the session; one under the workspace root only when unset.
+
+    Returns the configured folder itself. (Spark's own lineage checkpoints add
+    a per-application subfolder beneath it.)
+    """
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    root = _strip_slash(configured) if configured else workspace_root(spark) + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def new_version() -> str:

@@ -126,11 +126,15 @@ def complete_means(
 
 
 def _landing_folders(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Output folder of a stream over one source, and its checkpoint folder inside it.
+
+    Keeping the checkpoint with the output means a restart resumes exactly
+    where the output it resumes stands; an output moved or removed takes its
+    progress with it.
+    """
     tag = config.source_tag(tables_dir, sensors.TOPIC_DUMP_FILE, name)
-    return (
-        f"{config.workspace_root(spark)}/{name}/{tag}",
-        f"{config.checkpoint_root(spark)}/streams/{name}/{tag}",
-    )
+    out = f"{config.workspace_root(spark)}/{name}/{tag}"
+    return out, out + "/_checkpoints"
 
 
 def sensor_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +164,7 @@ def sensor_complete_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     from the start with a fresh checkpoint, so the result covers every reading.
     """
     tag = config.source_tag(tables_dir, sensors.TOPIC_DUMP_FILE, "sensor_complete_means")
-    checkpoints = f"{config.checkpoint_root(spark)}/streams/sensor_complete_means/{config.new_version()}"
+    checkpoints = f"{config.workspace_root(spark)}/sensor_complete_means/_checkpoints/{config.new_version()}"
     table = f"sensor_complete_means_{tag}"
     complete_means(topic.stream_messages(spark, tables_dir, sensors.TOPIC_DUMP_FILE), table, checkpoints)
     return files.current_table(spark, table)

@@ -27,9 +27,13 @@ def tables(scale: str) -> str:
     return os.path.join(data_dir(), scale)
 
 
+# One scratch folder per test process, whichever conftest asks for it.
+_SCRATCH = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
 @pytest.fixture(scope="session")
 def scratch():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    return _SCRATCH
 
 
 @pytest.fixture(scope="session")
