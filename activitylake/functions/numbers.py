@@ -29,10 +29,13 @@ def is_decimal(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """The text's value as a double, or NULL when it is not a decimal literal."""
-    text = _col(c)
-    literal = F.regexp_extract(text, DECIMAL_LITERAL, 1)
-    return F.when(text.rlike(DECIMAL_LITERAL), literal.try_cast("double"))
+    """The text's value as a double, or NULL when it is not a decimal literal.
+
+    One regular-expression pass: the extracted literal is empty exactly when
+    the text does not match.
+    """
+    literal = F.regexp_extract(_col(c), DECIMAL_LITERAL, 1)
+    return F.when(literal != F.lit(""), literal.try_cast("double"))
 
 
 def parse_whole(c: Column | str) -> Column:
@@ -41,6 +44,5 @@ def parse_whole(c: Column | str) -> Column:
     A double keeps the comparison right for whole numbers of any length,
     where a 64-bit integer cast would overflow to NULL.
     """
-    text = _col(c)
-    literal = F.regexp_extract(text, WHOLE_NUMBER, 1)
-    return F.when(text.rlike(WHOLE_NUMBER), literal.try_cast("double"))
+    literal = F.regexp_extract(_col(c), WHOLE_NUMBER, 1)
+    return F.when(literal != F.lit(""), literal.try_cast("double"))

@@ -88,6 +88,10 @@ def profile_exact(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns = list(columns or df.columns)
     parsed = _parsed(df, columns)
     stats = _stats(parsed, columns, False, 0).drop("p25", "p50", "p75")
+    # One row per column: the counts and extremes also seed the quantile search.
+    rows = stats.collect()
+    stats = df.sparkSession.createDataFrame(rows, stats.schema)
+    summary = [(r["column_name"], r["numeric"], r["min"], r["max"]) for r in rows]
     long = parsed.select(
         F.inline(
             F.array(
@@ -98,7 +102,7 @@ def profile_exact(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             )
         )
     )
-    q = exact_quantiles(long, "column_name", "x", QUARTILES)
+    q = exact_quantiles(long, "column_name", "x", QUARTILES, summary=summary)
     wide_q = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name)
           for p, name in zip(QUARTILES, ["p25", "p50", "p75"])]

@@ -44,32 +44,39 @@ def exact_quantiles(
     value: str,
     probabilities: list[float],
     buckets: int = 2048,
+    summary: list[tuple[str, int, float, float]] | None = None,
 ) -> DataFrame:
     """Exact lower quantiles of ``value`` per ``group``.
 
     For each group and probability p the result is the smallest value v such
     that at least ``p * n`` of the group's n non-NULL, non-NaN values are at
     most v. Returns ``(group, p, quantile)``; groups without values are absent.
+    ``summary`` may pass ``(group, n, min, max)`` per group when the caller
+    already has them, which saves a pass.
     """
     spark = df.sparkSession
     data = df.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("x"))
     data = data.where(F.col("x").isNotNull() & ~F.isnan("x"))
 
-    summary = data.groupBy("g").agg(
-        F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")
-    ).collect()
+    if summary is None:
+        summary = [
+            (r["g"], r["n"], r["lo"], r["hi"])
+            for r in data.groupBy("g")
+            .agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+            .collect()
+        ]
+    summary = [(g, n, lo, hi) for g, n, lo, hi in summary if n]
 
     # One target per (group, probability): current bounds, values below lo, wanted rank.
     pending: dict[tuple[str, int], dict] = {}
     done: dict[tuple[str, int], float] = {}
-    for row in summary:
+    for g, n, lo, hi in summary:
         for t, p in enumerate(probabilities):
-            key = (row["g"], t)
-            rank = target_rank(p, row["n"])
-            if row["lo"] == row["hi"]:
-                done[key] = row["lo"]
+            key = (g, t)
+            if lo == hi:
+                done[key] = lo
             else:
-                pending[key] = {"lo": row["lo"], "hi": row["hi"], "below": 0, "rank": rank}
+                pending[key] = {"lo": lo, "hi": hi, "below": 0, "rank": target_rank(p, n)}
 
     while pending:
         targets = spark.createDataFrame(
