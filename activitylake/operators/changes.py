@@ -32,8 +32,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from activitylake.operators.documents import ACTIVITY_DOC_SCHEMA
-
 MIN_SEQ = -(2**63)
 
 # The paths the activity change log sets.
@@ -57,12 +55,12 @@ def _slot(path: str) -> str:
     return "set_" + path.replace(".", "__")
 
 
-def _last_set_aggregates(paths: list[str], condition: Column) -> list[Column]:
-    """Per path, the ``(seq, value)`` of the last ``set`` record meeting ``condition``."""
+def _last_set_aggregates(paths: list[str]) -> list[Column]:
+    """Per path, the ``(seq, value)`` of the last ``set`` record of that path."""
     return [
         F.max(
             F.when(
-                (F.col("op") == "set") & (F.col("set_path") == p) & condition,
+                (F.col("op") == "set") & (F.col("set_path") == p),
                 F.struct(F.col("seq").alias("seq"), F.col("set_value").alias("value")),
             )
         ).alias(_slot(p))
@@ -131,7 +129,7 @@ def set_fields(
     last = (
         changes.where(F.col("op") == "set")
         .groupBy(F.col("doc_id").alias(key))
-        .agg(*_last_set_aggregates(paths, F.lit(True)))
+        .agg(*_last_set_aggregates(paths))
     )
     joined = docs.join(last, key, "left")
     return joined.select(*_apply_sets(docs.schema, paths, F.lit(MIN_SEQ)))
@@ -165,7 +163,7 @@ def apply_changes(
     )
     live = after_delete.groupBy("doc_id").agg(
         F.min(F.when(F.col("op") == "insert", F.struct("seq", "doc"))).alias("first_insert"),
-        *_last_set_aggregates(paths, F.lit(True)),
+        *_last_set_aggregates(paths),
     )
     state = last_delete.join(live, "doc_id", "full")
 
@@ -257,6 +255,6 @@ def change_rejects(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Dat
 
 
 __all__ = [
-    "ACTIVITY_DOC_SCHEMA", "SET_PATHS", "settable_paths", "insert_unique", "set_fields", "delete_by_key",
+    "SET_PATHS", "settable_paths", "insert_unique", "set_fields", "delete_by_key",
     "apply_changes", "change_outcomes", "change_rejects",
 ]

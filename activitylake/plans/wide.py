@@ -9,7 +9,6 @@ deletes against that table. Cells are text, so numeric filters parse them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from activitylake import config
