@@ -13,15 +13,13 @@ Semantics, per document key:
 * ``delete`` removes the document if it exists;
 * sets and deletes of absent keys change nothing.
 
-The final collection is computed without replaying records one by one.
-After a key's last delete the document is gone, so the surviving version was
-created by the first insert after that delete (or is the loaded document when
-the key was never deleted), and each path holds the last set after that
-creation. Those are a maximum, a minimum and per-path maxima of
-``(seq, value)`` structs: aggregates with a map-side partial step, so a key
-with a huge number of changes is combined before any shuffle and never lands
-whole in one task. Duplicate deliveries do not change a maximum or minimum,
-so the final collection needs no dedup pass.
+Nothing is replayed record by record. Whether a key existed just before each
+record is an ordered scan per key, run over buckets of ``seq`` so that a key
+with a huge number of records is spread over many tasks (``change_outcomes``).
+Everything else is a per-key maximum of ``(seq, value)`` structs, an
+aggregate with a map-side partial step: the key's last insert or delete, its
+latest accepted insert, and each path's last set. Duplicate deliveries do not
+change a maximum, so those need no dedup pass.
 """
 
 from __future__ import annotations
@@ -142,43 +140,54 @@ def delete_by_key(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Data
 
 
 def apply_changes(
-    docs: DataFrame, changes: DataFrame, paths: list[str] | None = None, key: str = "_id"
+    docs: DataFrame,
+    changes: DataFrame,
+    paths: list[str] | None = None,
+    key: str = "_id",
+    outcomes: DataFrame | None = None,
 ) -> DataFrame:
     """The collection after all inserts, sets and deletes, in ``seq`` order.
 
-    ``paths`` defaults to every settable field of the collection.
+    An insert is accepted when its key did not exist just before it (see
+    ``change_outcomes``, which may be passed in when already computed). A key
+    exists at the end when its last insert or delete was an insert, or when
+    it was loaded and never inserted or deleted. Its document is the one of
+    its latest accepted insert, or the loaded one, with each path's last set
+    applied when that set came after the document was created. Accepted
+    inserts are found by ``seq``, which spreads evenly; everything per key is
+    a maximum that combines map-side. ``paths`` defaults to every settable
+    field of the collection.
     """
     schema = docs.schema
     paths = paths or settable_paths(schema, key)
     fields = [f.name for f in schema.fields if f.name != key]
-    last_delete = (
-        changes.where(F.col("op") == "delete")
-        .groupBy("doc_id")
-        .agg(F.max("seq").alias("last_delete"))
+    if outcomes is None:
+        outcomes = change_outcomes(docs, changes, key)
+    accepted = outcomes.where((F.col("op") == "insert") & ~F.col("existed")).select(
+        "seq", F.lit(True).alias("_accepted")
     )
-    after_delete = (
-        changes.where(F.col("op").isin("insert", "set"))
-        .join(last_delete, "doc_id", "left")
-        .where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete")))
-    )
-    live = after_delete.groupBy("doc_id").agg(
-        F.min(F.when(F.col("op") == "insert", F.struct("seq", "doc"))).alias("first_insert"),
+    flagged = changes.join(accepted, "seq", "left")
+    state = flagged.groupBy("doc_id").agg(
+        F.max(
+            F.when(F.col("op").isin("insert", "delete"), F.struct(F.col("seq"), F.col("op")))
+        ).alias("_last_turn"),
+        F.max(F.when(F.col("_accepted"), F.struct(F.col("seq"), F.col("doc")))).alias("_creator"),
         *_last_set_aggregates(paths),
     )
-    state = last_delete.join(live, "doc_id", "full")
 
     base = docs.select(F.col(key).alias("_base_key"), *[F.col(c).alias("_base_" + c) for c in fields])
     joined = base.join(state, base["_base_key"] == state["doc_id"], "full")
-    base_alive = F.col("_base_key").isNotNull() & F.col("last_delete").isNull()
-    created = F.when(base_alive, F.lit(MIN_SEQ)).otherwise(F.col("first_insert.seq"))
+    last_turn = F.col("_last_turn.op")
+    exists = (last_turn == "insert") | (last_turn.isNull() & F.col("_base_key").isNotNull())
+    from_insert = F.col("_creator").isNotNull()
     current = joined.select(
         F.coalesce(F.col("_base_key"), F.col("doc_id")).alias(key),
         *[
-            F.when(base_alive, F.col("_base_" + c)).otherwise(F.col("first_insert.doc")[c]).alias(c)
+            F.when(from_insert, F.col("_creator.doc")[c]).otherwise(F.col("_base_" + c)).alias(c)
             for c in fields
         ],
-        (base_alive | F.col("first_insert").isNotNull()).alias("_exists"),
-        created.alias("_created"),
+        F.coalesce(exists, F.lit(False)).alias("_exists"),
+        F.when(from_insert, F.col("_creator.seq")).otherwise(F.lit(MIN_SEQ)).alias("_created"),
         *[F.col(_slot(p)) for p in paths],
     )
     return current.where("_exists").select(*_apply_sets(schema, paths, F.col("_created")))
@@ -217,34 +226,33 @@ def change_outcomes(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Da
     earlier_buckets = Window.partitionBy("doc_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    loaded = docs.select(F.col(key).alias("doc_id"), F.lit(True).alias("_loaded"))
+    # Per (key, bucket): the state carried in from earlier buckets and whether
+    # the key was loaded. At most one row per bucket and key.
     carry = summary.select(
         "doc_id", "_bucket",
         F.last(F.col("_last.op"), ignorenulls=True).over(earlier_buckets).alias("_carried"),
-    )
+    ).join(loaded, "doc_id", "left")
     earlier_in_bucket = Window.partitionBy("doc_id", "_bucket").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    loaded = docs.select(F.col(key).alias("doc_id"), F.lit(True).alias("_loaded"))
-    with_state = (
-        bucketed.join(carry, ["doc_id", "_bucket"], "left")
-        .join(loaded, "doc_id", "left")
-        .withColumn(
-            "_previous",
-            F.coalesce(
-                F.last(F.when(is_turn, F.col("op")), ignorenulls=True).over(earlier_in_bucket),
-                F.col("_carried"),
-            ),
-        )
+    # The big side is only ever shuffled by (key, bucket).
+    with_state = bucketed.withColumn(
+        "_in_bucket", F.last(F.when(is_turn, F.col("op")), ignorenulls=True).over(earlier_in_bucket)
+    ).join(carry, ["doc_id", "_bucket"], "left")
+    previous = F.coalesce(F.col("_in_bucket"), F.col("_carried"))
+    existed = F.when(previous.isNull(), F.coalesce(F.col("_loaded"), F.lit(False))).otherwise(
+        previous == "insert"
     )
-    existed = F.when(
-        F.col("_previous").isNull(), F.coalesce(F.col("_loaded"), F.lit(False))
-    ).otherwise(F.col("_previous") == "insert")
     return with_state.select("seq", "op", "doc_id", existed.alias("existed"))
 
 
-def change_rejects(docs: DataFrame, changes: DataFrame, key: str = "_id") -> DataFrame:
+def change_rejects(
+    docs: DataFrame, changes: DataFrame, key: str = "_id", outcomes: DataFrame | None = None
+) -> DataFrame:
     """Records that were rejected (``duplicate_id``) or matched no document (``missing_id``)."""
-    outcomes = change_outcomes(docs, changes, key)
+    if outcomes is None:
+        outcomes = change_outcomes(docs, changes, key)
     reason = (
         F.when((F.col("op") == "insert") & F.col("existed"), F.lit("duplicate_id"))
         .when(F.col("op").isin("set", "delete") & ~F.col("existed"), F.lit("missing_id"))
