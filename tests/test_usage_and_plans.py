@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
@@ -150,3 +151,12 @@ def test_preview_widens_past_repeated_rows(spark):
     assert len(few) == 1
     capped = cleaning.preview_clean_rows(survey(spark, rows), 20, max_prefix=100).collect()
     assert len(capped) == 20 and len(set(capped)) == 20
+
+
+def test_change_scans_window_over_key_buckets(spark):
+    plan = plan_text(documents.doc_change_rejects(spark, tables("sf0.001")))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(doc_id" in line]
+    assert len(windows) == 2 and all("_bucket" in line for line in windows)
+    # The window over records is keyed by (key, bucket) and ordered by seq;
+    # the other one orders the small per-bucket summaries of a key.
+    assert any(re.search(r"windowspecdefinition\(doc_id#\d+L?, _bucket#\d+L?, seq#", line) for line in windows)
