@@ -134,8 +134,11 @@ def set_fields(
 
 
 def delete_by_key(docs: DataFrame, changes: DataFrame, key: str = "_id") -> DataFrame:
-    """Apply only the ``delete`` records; unknown keys change nothing."""
-    deleted = changes.where(F.col("op") == "delete").select(F.col("doc_id").alias(key))
+    """Apply only the ``delete`` records; unknown keys change nothing.
+
+    Keys are deduped first (map-side), so a key deleted many times is one row.
+    """
+    deleted = changes.where(F.col("op") == "delete").select(F.col("doc_id").alias(key)).distinct()
     return docs.join(deleted, key, "left_anti")
 
 

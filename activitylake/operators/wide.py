@@ -260,6 +260,9 @@ def apply_changes(
 
 
 def delete_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table without the rows named by the log's deletes; unknown keys change nothing."""
-    gone = changes.where(F.col("op") == "delete").select("row_key")
+    """The table without the rows named by the log's deletes; unknown keys change nothing.
+
+    Keys are deduped first (map-side), so a key deleted many times is one row.
+    """
+    gone = changes.where(F.col("op") == "delete").select("row_key").distinct()
     return table.join(gone, "row_key", "left_anti")
