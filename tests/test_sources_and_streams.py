@@ -145,3 +145,29 @@ def test_complete_mode_revises_a_window_with_a_late_reading(spark, scratch):
     rows = files.current_table(spark, "complete_probe").where("unix_seconds(window_start) = 1772409600").collect()
     assert [(r["avg_temperature"], r["readings"]) for r in first] == [(20.0, 1)]
     assert [(r["avg_temperature"], r["readings"]) for r in rows] == [(30.0, 2)]
+
+
+def test_watermark_drops_late_readings_and_keeps_open_windows(spark, scratch):
+    base = fresh(scratch, "late")
+    source = os.path.join(base, "topic")
+    os.makedirs(source)
+    t0 = 1772409600
+    make_messages(spark, source, "m1.parquet", [(i, reading(1, 20, t0 + 60 * i)) for i in range(11)])
+    out, checkpoints = os.path.join(base, "out"), os.path.join(base, "cp")
+
+    def run():
+        streams.watermark_means(topic.stream_messages(spark, source), out, checkpoints, lateness="2 minutes")
+        return {r["window_start"].timestamp() - t0: (r["avg_temperature"], r["readings"])
+                for r in spark.read.parquet(out).collect()}
+
+    first = run()
+    assert sorted(first) == [60 * i for i in range(8)]
+    # One reading for a window already emitted (too late), one for a window still open,
+    # and one that moves the watermark on.
+    make_messages(spark, source, "m2.parquet", [(11, reading(1, 100, t0 + 30)), (12, reading(1, 40, t0 + 500)),
+                                                (13, reading(1, 20, t0 + 900))])
+    second = run()
+    assert second[0] == (20.0, 1)
+    assert second[480] == (30.0, 2)
+    # Windows that closed hold readings from 0 to 600 s; the one at 900 s is still open.
+    assert sorted(second) == [60 * i for i in range(11)]
