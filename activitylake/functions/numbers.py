@@ -1,6 +1,6 @@
 """Strict parsing of numbers held as text.
 
-Spark's own casts are looser than a data contract usually wants: they accept
+Spark's own casts are looser than these jobs want: they accept
 ``NaN``, ``Infinity`` and, under some settings, raise instead of yielding
 NULL. These helpers first check the text against a literal pattern and only
 cast text that matches, so junk becomes NULL whatever the ANSI setting.
