@@ -45,3 +45,13 @@ def test_watermark_stream_emits_every_closed_window_once(spark):
     closed = sensors.window_means(readings).where(F.unix_seconds("window_end") <= latest - 600)
     assert emitted.count() == closed.count() > 0
     assert emitted.exceptAll(closed).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_encoded_messages_decode_to_the_same_readings(spark, scale):
+    decoded = sensors.sensor_decode(spark, tables(scale))
+    encoded = sensors.sensor_encode(spark, tables(scale))
+    again = sensors.decode(encoded.select("partition", "offset", "value"))
+    expected = decoded.where("timestamp IS NOT NULL")
+    assert encoded.count() == expected.count()
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
