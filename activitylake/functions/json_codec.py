@@ -38,13 +38,19 @@ def value_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# Standard JSON only: no single-quoted strings, no NaN or Infinity tokens.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Parsing against a schema of just the corrupt-record column validates the
+# whole text without converting any field, so a field of an unexpected kind
+# cannot make a well-formed object look broken.
+_CHECK_SCHEMA = T.StructType([T.StructField("_corrupt", T.StringType(), True)])
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object (outer white space allowed)."""
-    return (
-        F.json_object_keys(text).isNotNull()
-        & text.rlike(r"^\s*\{")
-        & text.rlike(r"\}\s*$")
-    )
+    """True when the whole text is one well-formed JSON object (outer white space allowed)."""
+    probe = F.from_json(text, _CHECK_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+    return probe.isNotNull() & probe["_corrupt"].isNull() & text.rlike(r"\}\s*$")
 
 
 def decode_reading(value: Column | str) -> Column:
@@ -57,7 +63,7 @@ def decode_reading(value: Column | str) -> Column:
     """
     text = value_text(value)
     ok = is_json_object(text)
-    parsed = F.from_json(F.when(ok, text), WIRE_SCHEMA)
+    parsed = F.from_json(F.when(ok, text), WIRE_SCHEMA, STRICT_JSON)
     return F.struct(
         parsed["sensor_id"].alias("sensor_id"),
         parsed["temperature"].alias("temperature"),
@@ -79,7 +85,7 @@ def with_reading(df: DataFrame, value: str = "value", problem: bool = False) ->
     # cannot be pushed beneath a generator, so it never re-runs the parse.
     parsed = F.struct(
         F.coalesce(is_json_object(F.col("_text")), F.lit(False)).alias("_object"),
-        F.from_json(F.col("_text"), WIRE_SCHEMA).alias("_parsed"),
+        F.from_json(F.col("_text"), WIRE_SCHEMA, STRICT_JSON).alias("_parsed"),
     )
     staged = staged.select(*keep, F.inline(F.array(parsed)))
     fields = [

@@ -72,6 +72,7 @@ MESSAGES = [
     b'{"sensor_id": "12", "temperature": 22, "humidity": null, "timestamp": 1772409647.5}',
     b'{"sensor_id": 0, "temperature": -40}',
     b'{"sensor_id": 3', b"", b"null", b"[]", b"{}", b"hello", b"\xff\xfe{}", b'{"a": 1} junk',
+    b"{'sensor_id': 3, 'timestamp': 1772409600}", b'{"sensor_id": 3, "temperature": NaN, "timestamp": 1}',
 ]
 
 
@@ -91,6 +92,7 @@ def test_decode_and_reasons(spark):
     assert rows[3]["sensor_id"] == 0 and rows[3]["reason"] == "no_time"
     assert [r["reason"] for r in rows[4:]] == [
         "malformed", "malformed", "malformed", "malformed", "no_sensor", "malformed", "malformed", "malformed",
+        "malformed", "malformed",
     ]
     assert all(r["temperature"] is None for r in rows[4:])
 
