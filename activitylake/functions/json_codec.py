@@ -47,10 +47,19 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CHECK_SCHEMA = T.StructType([T.StructField("_corrupt", T.StringType(), True)])
 
 
+def object_probe(text: Column) -> Column:
+    """A strict parse of the text that only records whether it is well-formed JSON."""
+    return F.from_json(text, _CHECK_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+
+
+def probe_is_object(probe: Column, text: Column) -> Column:
+    """Whether a probed text is one JSON object: it parsed as a record, cleanly, and ends with its brace."""
+    return F.coalesce(probe.isNotNull() & probe["_corrupt"].isNull() & text.rlike(r"\}\s*$"), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one well-formed JSON object (outer white space allowed)."""
-    probe = F.from_json(text, _CHECK_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
-    return probe.isNotNull() & probe["_corrupt"].isNull() & text.rlike(r"\}\s*$")
+    return probe_is_object(object_probe(text), text)
 
 
 def decode_reading(value: Column | str) -> Column:
@@ -81,13 +90,14 @@ def with_reading(df: DataFrame, value: str = "value", problem: bool = False) ->
     """
     keep = [F.col(c) for c in df.columns]
     staged = df.select(*keep, value_text(F.col(value)).alias("_text"))
-    # The parse is emitted by a one-row generator: a filter on decoded fields
-    # cannot be pushed beneath a generator, so it never re-runs the parse.
-    parsed = F.struct(
-        F.coalesce(is_json_object(F.col("_text")), F.lit(False)).alias("_object"),
+    # The two parses are emitted by a one-row generator: each runs once per
+    # message, and a filter on decoded fields cannot be pushed beneath them.
+    parses = F.struct(
+        object_probe(F.col("_text")).alias("_probe"),
         F.from_json(F.col("_text"), WIRE_SCHEMA, STRICT_JSON).alias("_parsed"),
     )
-    staged = staged.select(*keep, F.inline(F.array(parsed)))
+    staged = staged.select(*keep, "_text", F.inline(F.array(parses)))
+    staged = staged.select(*keep, probe_is_object(F.col("_probe"), F.col("_text")).alias("_object"), "_parsed")
     fields = [
         F.when(F.col("_object"), F.col("_parsed")[c]).alias(c)
         for c in ("sensor_id", "temperature", "humidity")
