@@ -160,3 +160,30 @@ def test_change_scans_window_over_key_buckets(spark):
     # The window over records is keyed by (key, bucket) and ordered by seq;
     # the other one orders the small per-bucket summaries of a key.
     assert any(re.search(r"windowspecdefinition\(doc_id#\d+L?, _bucket#\d+L?, seq#", line) for line in windows)
+
+
+def test_keys_sort_by_bytes_and_cells_compare_as_numbers(spark):
+    from activitylake.operators import wide as w
+
+    cells = {f: {q: "x" for q in qs} for f, qs in w.FAMILIES.items()}
+    durations = {"A2": "1000", "A10": "300", "a1": " +301", "B1": "nan", "Ä1": "12.5"}
+    rows = []
+    for key, d in durations.items():
+        activity = dict(cells["activity"], duration_seconds=d)
+        rows.append((key, tuple(activity[q] for q in w.ACTIVITY_CELLS), tuple(cells["details"].values())))
+    schema = "row_key string, activity struct<{}>, details struct<{}>".format(
+        ", ".join(f"{q}: string" for q in w.ACTIVITY_CELLS), ", ".join(f"{q}: string" for q in w.DETAILS_CELLS))
+    table = spark.createDataFrame(rows, schema)
+    assert [r["row_key"] for r in w.first_rows(table, 4).collect()] == ["A10", "A2", "B1", "a1"]
+    long = table.where(w.cell_whole_number_above("activity", "duration_seconds", 300))
+    assert sorted(r["row_key"] for r in long.collect()) == ["A2", "a1"]
+
+
+def test_ranked_reports_come_largest_first(spark):
+    rows = [row(user_id=str(i), platform=p, total_time_spent=t)
+            for i, (p, t) in enumerate([("B", "10"), ("A", "30"), ("B", "20"), ("C", "5"), ("C", "25")])]
+    cleaned = usage.clean_survey(survey(spark, rows))
+    counts = ranking.sort_desc(ranking.count_by(cleaned, ["platform"], "user_id", "user_count"), "user_count", ["platform"])
+    assert [(r["platform"], r["user_count"]) for r in counts.collect()] == [("B", 2), ("C", 2), ("A", 1)]
+    means = ranking.sort_desc(ranking.mean_by(cleaned, ["platform"], "total_time_spent", "avg"), "avg", ["platform"])
+    assert [r["platform"] for r in means.collect()] == ["A", "B", "C"]
