@@ -218,13 +218,13 @@ def doc_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace and load the collection, apply the change log, save the rejects and the final collection.
 
     Whether each record's key existed before it feeds both the rejects and
-    the final collection, so it is computed once and checkpointed. The final
+    the final collection, so it is computed once and stored in the session's
+    checkpoint folder. The final
     collection is written to a new folder, never onto the loaded collection.
     """
     loaded = doc_bulk_load(spark, tables_dir)
     log = read_doc_changes(spark, tables_dir)
-    config.checkpoint_root(spark)
-    outcomes = doc_changes_ops.change_outcomes(loaded, log).checkpoint(eager=True)
+    outcomes = files.materialize(spark, doc_changes_ops.change_outcomes(loaded, log), "doc_change_outcomes")
     files.save_table(spark, doc_changes_ops.change_rejects(loaded, log, outcomes=outcomes), "doc_change_rejects")
     final = doc_changes_ops.apply_changes(loaded, log, outcomes=outcomes)
     return files.save_table(spark, final, "activity_docs_final").select(*DOC_COLUMNS)

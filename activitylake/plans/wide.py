@@ -52,13 +52,12 @@ def loaded_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checkpointed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loaded table, computed once and cut from its lineage in the session's checkpoint folder.
+    """The loaded table, computed once and stored in the session's checkpoint folder.
 
     Applying changes reads the table twice (the rows, and the keys for rows
-    the log creates); the checkpoint keeps the load from running twice.
+    the log creates); storing it keeps the load from running twice.
     """
-    config.checkpoint_root(spark)
-    return loaded_table(spark, tables_dir).checkpoint(eager=True)
+    return files.materialize(spark, loaded_table(spark, tables_dir), "activity_wide_loaded")
 
 
 def search_rows(table: DataFrame) -> DataFrame:
@@ -92,11 +91,12 @@ def wide_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the flat log into the wide table, replacing any earlier table.
 
     Ids whose rows disagree are left out and saved as ``activity_wide_set_aside``.
-    The per-key agreement aggregate feeds both saves, so it is checkpointed
-    once in the session's checkpoint folder.
+    The per-key agreement aggregate feeds both saves, so it is stored once
+    in the session's checkpoint folder.
     """
-    config.checkpoint_root(spark)
-    agreement = wide.key_agreement(read_flat(spark, tables_dir), "activity_id").checkpoint(eager=True)
+    agreement = files.materialize(
+        spark, wide.key_agreement(read_flat(spark, tables_dir), "activity_id"), "activity_agreement"
+    )
     table, set_aside = wide.split_agreement(agreement, "activity_id")
     files.save_table(spark, set_aside, "activity_wide_set_aside")
     return files.save_table(spark, table, "activity_wide")

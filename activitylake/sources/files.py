@@ -135,6 +135,18 @@ def current_table(spark: SparkSession, name: str, database: str = DATABASE) -> D
     return spark.table(qualified)
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once under the session's checkpoint folder and read it back.
+
+    Cuts the lineage in a single pass: a reliable ``checkpoint()`` without a
+    cache would compute the plan twice (once for its action, once to write).
+    The folder is new for each call.
+    """
+    path = f"{config.checkpoint_root(spark)}/tables/{name}/{config.new_version()}"
+    write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
 def save_table(
     spark: SparkSession,
     df: DataFrame,
