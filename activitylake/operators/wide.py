@@ -7,9 +7,9 @@ cell is an absent cell; a family is NULL when its row has none of its cells.
 Loading a flat log
     Rows are grouped by key, compared byte for byte. A key whose rows are all
     identical (NULL equal to NULL) loads once; a key whose rows disagree is set
-    aside. Agreement is decided by one aggregate per key (per column: count of
-    values, minimum and maximum), which has a map-side partial step, so even a
-    key with a huge number of rows is combined before the shuffle.
+    aside. Distinct rows and then rows and variants per key are counted with
+    hash aggregates that combine map-side, so even a key with a huge number of
+    rows is combined before the shuffle.
 
 Applying an ordered log of puts and deletes
     A put writes its non-NULL cells and creates the row if absent; a delete
@@ -55,26 +55,19 @@ def _family_or_null(family: str, qualifiers: list[str], values: dict[str, Column
 # --- loading ------------------------------------------------------------------------------------
 
 
-def key_agreement(flat: DataFrame, key: str) -> DataFrame:
-    """Per key: ``rows``, ``agrees`` (all rows identical), and each column's agreed value."""
-    others = [c for c in flat.columns if c != key]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(others):
-        aggs += [
-            F.count(column(c)).alias(f"_n{i}"),
-            F.min(column(c)).alias(f"_lo{i}"),
-            F.max(column(c)).alias(f"_hi{i}"),
-        ]
-    grouped = flat.groupBy(column(key).alias(key)).agg(*aggs)
-    agrees = F.lit(True)
-    for i in range(len(others)):
-        n, lo, hi = F.col(f"_n{i}"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        agrees = agrees & ((n == 0) | ((n == F.col("_rows")) & (lo == hi)))
-    return grouped.select(
-        F.col(key),
-        F.col("_rows").alias("rows"),
-        agrees.alias("agrees"),
-        *[F.col(f"_lo{i}").alias(c) for i, c in enumerate(others)],
+def distinct_rows(flat: DataFrame) -> DataFrame:
+    """Each distinct row once with ``_copies``, its number of occurrences.
+
+    A hash aggregate with a map-side partial step: exact copies collapse
+    before the shuffle, however many there are.
+    """
+    return flat.groupBy(*[column(c) for c in flat.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def variants_per_key(distinct: DataFrame, key: str) -> DataFrame:
+    """Per key of the output of ``distinct_rows``: its ``rows`` and distinct ``variants``."""
+    return distinct.groupBy(column(key).alias(key)).agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("variants")
     )
 
 
@@ -115,39 +108,35 @@ def load(
 ) -> tuple[DataFrame, DataFrame]:
     """Load a flat log into a wide table; returns ``(table, set_aside)``.
 
-    ``set_aside`` lists ``(key, rows)`` for keys whose rows disagree.
+    A key loads when all its rows are identical, that is when it has one
+    distinct row; ``set_aside`` lists ``(key, rows)`` for the other keys.
     """
-    return split_agreement(key_agreement(flat, key), key, families, prefixes, missing_as)
+    distinct = distinct_rows(flat)
+    return split_variants(distinct, variants_per_key(distinct, key), key, families, prefixes, missing_as)
 
 
-def split_agreement(
-    agreement: DataFrame,
+def split_variants(
+    distinct: DataFrame,
+    per_key: DataFrame,
     key: str,
     families: dict[str, list[str]] = FAMILIES,
     prefixes: dict[str, str] = FAMILY_PREFIXES,
     missing_as: str | None = "nan",
 ) -> tuple[DataFrame, DataFrame]:
-    """``(table, set_aside)`` from the output of ``key_agreement``.
+    """``(table, set_aside)`` from ``distinct_rows`` and ``variants_per_key``.
 
-    Both come from the same per-key aggregate; a job that saves both should
-    store or checkpoint the aggregate first so it is computed once.
+    The single distinct row of each agreeing key is found with a semi join,
+    which streams the rows and keeps no group in memory.
     """
-    table = pack(agreement.where("agrees"), key, families, prefixes, missing_as)
-    set_aside = agreement.where(~F.col("agrees")).select(F.col(key), F.col("rows"))
+    agreeing = per_key.where(F.col("variants") == 1).select(key)
+    table = pack(distinct.join(agreeing, key, "left_semi"), key, families, prefixes, missing_as)
+    set_aside = per_key.where(F.col("variants") > 1).select(key, "rows")
     return table, set_aside
 
 
 def key_conflicts(flat: DataFrame, key: str) -> DataFrame:
-    """Keys whose rows are not all identical: ``(key, rows, variants)``.
-
-    Exact copies collapse in a map-side partial aggregate on all columns, so
-    only distinct rows travel, and only their key and count are re-shuffled.
-    """
-    distinct_rows = flat.groupBy(*[column(c) for c in flat.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct_rows.groupBy(column(key).alias(key)).agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("variants")
-    )
-    return per_key.where(F.col("variants") > 1)
+    """Keys whose rows are not all identical: ``(key, rows, variants)``."""
+    return variants_per_key(distinct_rows(flat), key).where(F.col("variants") > 1)
 
 
 # --- scans and predicates -------------------------------------------------------------------------

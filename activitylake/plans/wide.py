@@ -91,13 +91,11 @@ def wide_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the flat log into the wide table, replacing any earlier table.
 
     Ids whose rows disagree are left out and saved as ``activity_wide_set_aside``.
-    The per-key agreement aggregate feeds both saves, so it is stored once
-    in the session's checkpoint folder.
+    The distinct rows feed both saves, so they are stored once in the
+    session's checkpoint folder.
     """
-    agreement = files.materialize(
-        spark, wide.key_agreement(read_flat(spark, tables_dir), "activity_id"), "activity_agreement"
-    )
-    table, set_aside = wide.split_agreement(agreement, "activity_id")
+    distinct = files.materialize(spark, wide.distinct_rows(read_flat(spark, tables_dir)), "activity_distinct_rows")
+    table, set_aside = wide.split_variants(distinct, wide.variants_per_key(distinct, "activity_id"), "activity_id")
     files.save_table(spark, set_aside, "activity_wide_set_aside")
     return files.save_table(spark, table, "activity_wide")
 
