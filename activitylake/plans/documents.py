@@ -50,6 +50,18 @@ def read_doc_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_parquet(spark, config.table_path(tables_dir, "doc_changes"), DOC_CHANGE_SCHEMA)
 
 
+def load_json(spark: SparkSession, json_path: str) -> DataFrame:
+    """Load activity documents stored as JSON lines with the fixed nested schema, checking keys.
+
+    Fields the schema does not name are ignored; absent fields and ``null``
+    read as NULL, and ``{}`` as a sub-document of NULLs. A NULL or repeated
+    ``_id`` raises before anything is returned.
+    """
+    docs = files.read_json(spark, json_path, ACTIVITY_DOC_SCHEMA)
+    docs_ops.check_keys(docs, "_id")
+    return docs
+
+
 # --- filters ------------------------------------------------------------------------------------
 
 

@@ -84,6 +84,15 @@ def long_rows(table: DataFrame, seconds: int = LONG_SECONDS) -> DataFrame:
     )
 
 
+def load_csv(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load a flat activity log exported as CSV with a header: ``(table, set_aside)``.
+
+    Every column is read as text with the fixed flat schema, so dates and
+    durations keep their exact text; empty fields read as NULL and load as ``nan``.
+    """
+    return wide.load(files.read_csv(spark, csv_path, schema=FLAT_SCHEMA), "activity_id")
+
+
 # --- jobs ---------------------------------------------------------------------------------------
 
 
