@@ -150,9 +150,14 @@ def cell_equals(family: str, qualifier: str, value: str, keep_missing: bool = Tr
     return c == F.lit(value)
 
 
+def cell_or_default(family: str, qualifier: str, default: str) -> Column:
+    """The cell's text, or ``default`` when the row lacks the cell."""
+    return F.coalesce(cell(family, qualifier), F.lit(default))
+
+
 def cell_whole_number_above(family: str, qualifier: str, bound: int, default: str = "0") -> Column:
     """Cell read as a whole number (absent reads as ``default``) exceeds ``bound``; other text fails."""
-    parsed = parse_whole(F.coalesce(cell(family, qualifier), F.lit(default)))
+    parsed = parse_whole(cell_or_default(family, qualifier, default))
     return F.coalesce(parsed > F.lit(bound), F.lit(False))
 
 
@@ -166,6 +171,12 @@ def first_rows(table: DataFrame, n: int) -> DataFrame:
     return table.orderBy("row_key").limit(n)
 
 
+def rows_for(table: DataFrame, keys: DataFrame, key: str = "row_key") -> DataFrame:
+    """The rows of ``table`` whose key appears in ``keys`` (a get for many keys at once)."""
+    wanted = keys.select(F.col(key).alias("row_key")).distinct()
+    return table.join(wanted, "row_key", "left_semi")
+
+
 def lookup(table: DataFrame, keys: DataFrame, key: str = "row_key") -> DataFrame:
     """Each distinct key of ``keys`` with ``found``: whether ``table`` holds it."""
     wanted = keys.select(F.col(key).alias("row_key")).distinct()
