@@ -152,7 +152,7 @@ def doc_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_docs(spark, tables_dir)
     docs_ops.check_keys(docs, "_id")
-    return files.save_table(spark, docs, "activity_docs")
+    return files.save_table(spark, docs, "activity_docs", sort_within=["_id"])
 
 
 def user_history(spark: SparkSession, tables_dir: str, user: str = HOT_USER) -> DataFrame:
@@ -239,7 +239,7 @@ def doc_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = files.materialize(spark, doc_changes_ops.change_outcomes(loaded, log), "doc_change_outcomes")
     files.save_table(spark, doc_changes_ops.change_rejects(loaded, log, outcomes=outcomes), "doc_change_rejects")
     final = doc_changes_ops.apply_changes(loaded, log, outcomes=outcomes)
-    return files.save_table(spark, final, "activity_docs_final").select(*DOC_COLUMNS)
+    return files.save_table(spark, final, "activity_docs_final", sort_within=["_id"]).select(*DOC_COLUMNS)
 
 
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------

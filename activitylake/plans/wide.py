@@ -106,7 +106,7 @@ def wide_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = files.materialize(spark, wide.distinct_rows(read_flat(spark, tables_dir)), "activity_distinct_rows")
     table, set_aside = wide.split_variants(distinct, wide.variants_per_key(distinct, "activity_id"), "activity_id")
     files.save_table(spark, set_aside, "activity_wide_set_aside")
-    return files.save_table(spark, table, "activity_wide")
+    return files.save_table(spark, table, "activity_wide", sort_within=["row_key"])
 
 
 def first_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def wide_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     loaded = wide_bulk_load(spark, tables_dir)
     final = wide.apply_changes(loaded, read_cell_changes(spark, tables_dir))
-    return files.save_table(spark, final, "activity_wide_final")
+    return files.save_table(spark, final, "activity_wide_final", sort_within=["row_key"])
 
 
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------

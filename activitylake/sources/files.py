@@ -153,13 +153,19 @@ def save_table(
     name: str,
     partition_by: list[str] | None = None,
     database: str = DATABASE,
+    sort_within: list[str] | None = None,
 ) -> DataFrame:
     """Write ``df`` to a new folder, make it the current ``name`` table, and read it back.
 
     Reading back from the written files cuts the lineage: later steps start
     from the stored table instead of recomputing the plan that built it.
+    ``sort_within`` sorts each output file by those columns (no shuffle), so
+    every Parquet row group covers a narrow key range and a lookup by key
+    skips most row groups by their statistics.
     """
     path = new_location(spark, name)
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     write_parquet(df, path, partition_by=partition_by)
     if not partition_by:
         replace_table(spark, name, path, database)

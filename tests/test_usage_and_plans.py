@@ -187,3 +187,12 @@ def test_ranked_reports_come_largest_first(spark):
     assert [(r["platform"], r["user_count"]) for r in counts.collect()] == [("B", 2), ("C", 2), ("A", 1)]
     means = ranking.sort_desc(ranking.mean_by(cleaned, ["platform"], "total_time_spent", "avg"), "avg", ["platform"])
     assert [r["platform"] for r in means.collect()] == ["A", "B", "C"]
+
+
+def test_key_lookups_on_saved_collections_reach_the_scan(spark):
+    saved = documents.doc_bulk_load(spark, tables("sf0.001"))
+    first = saved.orderBy("_id").first()["_id"]
+    plan = plan_text(saved.where(saved["_id"] == first))
+    assert f"EqualTo(_id,{first})" in plan
+    ids = [r["_id"] for r in saved.select("_id").collect()]
+    assert len(ids) == len(set(ids))
