@@ -28,6 +28,18 @@ WIRE_SCHEMA = T.StructType(
 READING_FIELDS = ["sensor_id", "temperature", "humidity", "timestamp"]
 
 
+# The largest epoch second a Spark timestamp can hold (microseconds in a long).
+MAX_EPOCH_SECONDS = 9223372036854
+
+
+def epoch_seconds_to_time(seconds: Column) -> Column:
+    """Whole epoch seconds as a timestamp; NULL outside the range a timestamp can hold.
+
+    Guarding the range keeps an absurd value from failing the query under ANSI mode.
+    """
+    return F.when(F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -77,7 +89,7 @@ def decode_reading(value: Column | str) -> Column:
         parsed["sensor_id"].alias("sensor_id"),
         parsed["temperature"].alias("temperature"),
         parsed["humidity"].alias("humidity"),
-        F.timestamp_seconds(parsed["timestamp"]).alias("timestamp"),
+        epoch_seconds_to_time(parsed["timestamp"]).alias("timestamp"),
     )
 
 
@@ -102,7 +114,7 @@ def with_reading(df: DataFrame, value: str = "value", problem: bool = False) ->
         F.when(F.col("_object"), F.col("_parsed")[c]).alias(c)
         for c in ("sensor_id", "temperature", "humidity")
     ]
-    event_time = F.timestamp_seconds(F.when(F.col("_object"), F.col("_parsed")["timestamp"]))
+    event_time = epoch_seconds_to_time(F.when(F.col("_object"), F.col("_parsed")["timestamp"]))
     out = staged.select(*keep, *fields, event_time.alias("timestamp"), F.col("_object"))
     if problem:
         reason = (

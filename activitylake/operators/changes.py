@@ -219,9 +219,12 @@ def change_outcomes(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Da
     if n == 0:
         return records.select("seq", "op", "doc_id", F.lit(False).alias("existed"))
     buckets = max(1, math.isqrt(n))
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // buckets))
+    width = max(1.0, (float(stats["hi"]) - float(stats["lo"]) + 1.0) / buckets)
     is_turn = F.col("op").isin("insert", "delete")
-    bucketed = records.withColumn("_bucket", F.floor((F.col("seq") - F.lit(stats["lo"])) / F.lit(width)))
+    # Buckets only need to rise with seq; computing them in doubles cannot
+    # overflow, however wide the seq range.
+    position = (F.col("seq").cast("double") - F.lit(float(stats["lo"]))) / F.lit(width)
+    bucketed = records.withColumn("_bucket", F.floor(position))
 
     summary = bucketed.groupBy("doc_id", "_bucket").agg(
         F.max(F.when(is_turn, F.struct(F.col("seq"), F.col("op")))).alias("_last")

@@ -120,3 +120,12 @@ def test_window_bounds_half_open(spark, width):
     assert [(r["sensor_id"], r["avg_temperature"], r["readings"]) for r in out] == [
         (None, 10.0, 1), (1, 20.0, 1), (1, 30.0, 1),
     ]
+
+
+def test_out_of_range_times_decode_to_null(spark):
+    # Made-up messages with event times no timestamp can hold.
+    values = [b'{"sensor_id": 1, "timestamp": 99999999999999}', b'{"sensor_id": 1, "timestamp": -99999999999999}',
+              b'{"sensor_id": 1, "timestamp": 9223372036854}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value binary")
+    rows = json_codec.with_reading(df, problem=True).orderBy("offset").select("reason").collect()
+    assert [r["reason"] for r in rows] == ["no_time", "no_time", None]
