@@ -79,6 +79,25 @@ def window_means(
     )
 
 
+def late_arrivals(messages: DataFrame, lateness_seconds: int = 600) -> DataFrame:
+    """Per sensor: usable readings that reached the topic more than ``lateness_seconds``
+    after their event time, and the largest such delay in seconds.
+
+    A stream with that watermark lateness would drop them (or, in complete mode,
+    revise old windows for them). One aggregate with a map-side partial step.
+    """
+    triaged = json_codec.with_reading(
+        messages.select("partition", "offset", F.col("timestamp").alias("arrival"), "value"), problem=True
+    )
+    delay = (F.unix_micros("arrival") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    late = triaged.where(F.col("reason").isNull()).select("sensor_id", delay.alias("delay"))
+    return (
+        late.where(F.col("delay") > F.lit(float(lateness_seconds)))
+        .groupBy("sensor_id")
+        .agg(F.count(F.lit(1)).alias("late_readings"), F.max("delay").alias("max_delay_seconds"))
+    )
+
+
 # --- jobs ---------------------------------------------------------------------------------------
 
 
@@ -102,6 +121,11 @@ def sensor_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_means(decode(read_sensor_messages(spark, tables_dir)))
 
 
+def sensor_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, readings that arrived more than 10 minutes after their event time."""
+    return late_arrivals(read_sensor_messages(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
 _TEXT = "try(decode(value))"
@@ -112,14 +136,14 @@ def _number(path: str, kinds: str) -> str:
 
 
 _DECODED_SQL = f"""
-texts AS (SELECT partition, "offset", value, {_TEXT} AS t FROM sensor_messages),
+texts AS (SELECT partition, "offset", "timestamp" AS arrival, value, {_TEXT} AS t FROM sensor_messages),
 objects AS (
   SELECT *, CASE WHEN t IS NOT NULL AND try(json_type(t)) = 'OBJECT'
                   AND regexp_matches(t, '^\\s*\\{{') AND regexp_matches(t, '\\}}\\s*$')
              THEN t END AS j
   FROM texts),
 decoded AS (
-  SELECT partition, "offset", value, j IS NOT NULL AS is_object,
+  SELECT partition, "offset", arrival, value, j IS NOT NULL AS is_object,
     TRY_CAST({_number('$.sensor_id', "'BIGINT', 'UBIGINT'")} AS INTEGER) AS sensor_id,
     TRY_CAST(TRY_CAST({_number('$.temperature', "'BIGINT', 'UBIGINT', 'DOUBLE'")} AS DOUBLE) AS FLOAT) AS temperature,
     TRY_CAST(TRY_CAST({_number('$.humidity', "'BIGINT', 'UBIGINT', 'DOUBLE'")} AS DOUBLE) AS FLOAT) AS humidity,
@@ -151,3 +175,11 @@ SENSOR_LANDING_STREAM_SQL = (
     f"WITH {_DECODED_SQL} SELECT partition, \"offset\", sensor_id, temperature, humidity, ts AS timestamp "
     "FROM decoded WHERE is_object AND sensor_id IS NOT NULL AND ts IS NOT NULL"
 )
+
+SENSOR_LATE_ARRIVALS_SQL = f"""
+WITH {_DECODED_SQL}
+SELECT sensor_id, count(*) AS late_readings, max(epoch(arrival) - epoch(ts)) AS max_delay_seconds
+FROM decoded
+WHERE is_object AND sensor_id IS NOT NULL AND ts IS NOT NULL AND epoch(arrival) - epoch(ts) > 600
+GROUP BY sensor_id
+"""

@@ -14,6 +14,7 @@ CASES = [
     (s.sensor_decode, s.SENSOR_DECODE_SQL),
     (s.sensor_message_quarantine, s.SENSOR_MESSAGE_QUARANTINE_SQL),
     (s.sensor_window_means, s.SENSOR_WINDOW_MEANS_SQL),
+    (s.sensor_late_arrivals, s.SENSOR_LATE_ARRIVALS_SQL),
     (streams.sensor_landing_stream, s.SENSOR_LANDING_STREAM_SQL),
 ]
 
