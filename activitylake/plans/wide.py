@@ -51,7 +51,7 @@ def loaded_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def checkpointed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_loaded_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table, computed once and stored in the session's checkpoint folder.
 
     Applying changes reads the table twice (the rows, and the keys for rows
@@ -137,7 +137,7 @@ def changed_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table after the log's puts only, as cell-level upserts."""
-    return wide.apply_changes(checkpointed_table(spark, tables_dir), read_cell_changes(spark, tables_dir), deletes=False)
+    return wide.apply_changes(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir), deletes=False)
 
 
 def wide_delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,13 +147,13 @@ def wide_delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_terms_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search rows of the table after all changes; rows lacking a type cell pass too."""
-    final = wide.apply_changes(checkpointed_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
+    final = wide.apply_changes(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
     return search_rows(final)
 
 
 def long_activities_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows lasting more than 300 seconds after all changes; a missing duration counts as 0."""
-    final = wide.apply_changes(checkpointed_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
+    final = wide.apply_changes(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
     return long_rows(final)
 
 
