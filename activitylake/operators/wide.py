@@ -34,10 +34,12 @@ FAMILY_PREFIXES = {"activity": "", "details": "details_"}
 
 
 def cells(families: dict[str, list[str]] = FAMILIES) -> list[tuple[str, str]]:
+    """Every ``(family, qualifier)`` pair of the families, in order."""
     return [(family, q) for family, qualifiers in families.items() for q in qualifiers]
 
 
 def cell(family: str, qualifier: str) -> Column:
+    """One cell of a family struct; NULL when the row lacks it."""
     return F.col(family)[qualifier]
 
 

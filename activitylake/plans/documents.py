@@ -66,20 +66,24 @@ def load_json(spark: SparkSession, json_path: str) -> DataFrame:
 
 
 def user_documents(docs: DataFrame, user: str) -> DataFrame:
+    """Documents whose ``user_id`` equals ``user`` exactly."""
     return docs.where(docs_ops.equals("user_id", user))
 
 
 def reactions_of_kind(docs: DataFrame, kind: str) -> DataFrame:
+    """Reaction documents whose ``details.reaction_type`` equals ``kind`` exactly."""
     return docs.where(docs_ops.equals("type", "reaction") & docs_ops.equals("details.reaction_type", kind))
 
 
 def watches_longer_than(docs: DataFrame, seconds: int) -> DataFrame:
+    """Video-watch documents lasting strictly more than ``seconds``."""
     return docs.where(
         docs_ops.equals("type", "watch_time") & docs_ops.greater_than("duration_seconds", seconds)
     )
 
 
 def on_platforms(docs: DataFrame, platforms: list[str]) -> DataFrame:
+    """Documents whose platform is one of ``platforms``, spelled exactly."""
     return docs.where(docs_ops.one_of("platform", platforms))
 
 
@@ -92,20 +96,24 @@ def content_mentions(docs: DataFrame, word: str) -> DataFrame:
 
 
 def by_type(docs: DataFrame) -> DataFrame:
+    """Documents per type as ``(_id, total)``; a NULL type is one group."""
     return docs_ops.count_per(docs, "type", "total")
 
 
 def mean_watch_duration(docs: DataFrame) -> DataFrame:
+    """``(_id NULL, avgDuration)`` over video-watch documents; no row when there are none."""
     return docs_ops.overall_mean(
         docs.where(docs_ops.equals("type", "watch_time")), "duration_seconds", "avgDuration"
     )
 
 
 def reactions_by_kind_of(docs: DataFrame) -> DataFrame:
+    """Reaction documents per reaction type as ``(_id, total)``."""
     return docs_ops.count_per(docs.where(docs_ops.equals("type", "reaction")), "details.reaction_type", "total")
 
 
 def searches_per_user(docs: DataFrame) -> DataFrame:
+    """Search documents per user as ``(_id, totalSearches)``."""
     return docs_ops.count_per(docs.where(docs_ops.equals("type", "search")), "user_id", "totalSearches")
 
 

@@ -38,12 +38,14 @@ def triage(messages: DataFrame) -> DataFrame:
 
 
 def usable(triaged: DataFrame) -> DataFrame:
+    """The usable readings of a triaged table: partition, offset and the decoded fields."""
     return triaged.where(F.col("reason").isNull()).select(
         "partition", "offset", *json_codec.READING_FIELDS
     )
 
 
 def quarantined(triaged: DataFrame) -> DataFrame:
+    """The messages of a triaged table that cannot give a reading, with the raw value and reason."""
     return triaged.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 

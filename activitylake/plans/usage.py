@@ -149,6 +149,7 @@ def usage_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw survey of ``tables_dir``, cleaned and retyped."""
     return clean_survey(read_survey(spark, tables_dir))
 
 

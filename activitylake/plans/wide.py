@@ -38,10 +38,12 @@ LONG_SECONDS = 300
 
 
 def read_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat activity log with its fixed all-text schema."""
     return files.read_parquet(spark, config.table_path(tables_dir, "activity_rows"), FLAT_SCHEMA)
 
 
 def read_cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordered log of cell puts and row deletes."""
     return files.read_parquet(spark, config.table_path(tables_dir, "cell_changes"), CELL_CHANGE_SCHEMA)
 
 
