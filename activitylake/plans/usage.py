@@ -31,6 +31,11 @@ def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_parquet(spark, config.table_path(tables_dir, "usage_survey"), SURVEY_SCHEMA)
 
 
+def read_survey_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The raw survey from CSV files with a header, every column read as text."""
+    return files.read_csv(spark, csv_path, schema=SURVEY_SCHEMA)
+
+
 def retype_survey(df: DataFrame) -> DataFrame:
     """Flags to boolean / double and measures to double; other columns keep their text."""
     return cleaning.retype(df, FLAGS, FLAG_NUMBERS, NUMBERS)

@@ -40,22 +40,31 @@ def read_csv(
     """Read CSV text with a header line.
 
     With ``schema`` the columns are read with those types and nothing is
-    inferred. With ``infer=True`` Spark samples the file to infer each column's
+    inferred; the header must name the schema's columns in the same order, so
+    a file with reordered columns fails instead of being read into the wrong
+    ones. With ``infer=True`` Spark samples the file to infer each column's
     type, which costs an extra pass over the data; a production job should pass
     a schema instead. Otherwise every column is read as text.
     """
     reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a table as CSV text with a header to a new folder."""
+    """Write a table as CSV text with a header to a new folder, keeping white space around values."""
     _refuse_own_input(df, path)
-    (df.write.option("header", "true").option("escape", '"').mode("errorifexists").csv(path))
+    (
+        df.write.option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .mode("errorifexists")
+        .csv(path)
+    )
     return path
 
 

@@ -219,3 +219,22 @@ def test_documents_load_from_json_lines(spark, scratch):
         f.write(lines[0])
     with pytest.raises(DuplicateKeyError):
         doc_jobs.load_json(spark, folder)
+
+
+def test_survey_reads_from_csv_and_checks_the_header(spark, scratch):
+    from activitylake.plans import usage
+
+    raw = usage.read_survey(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    folder = os.path.join(fresh(scratch, "surveycsv"), "survey")
+    files.write_csv(raw, folder)
+    back = usage.read_survey_csv(spark, folder)
+    assert back.columns == usage.SURVEY_COLUMNS and back.count() == raw.count()
+    # CSV cannot tell an empty field from a missing one; everything else survives.
+    def norm(rows):
+        return sorted(tuple(v if v != "" else None for v in r) for r in rows)
+
+    assert norm(back.collect()) == norm(raw.collect())
+    shuffled = os.path.join(fresh(scratch, "surveycsv"), "survey")
+    files.write_csv(raw.select(*reversed(usage.SURVEY_COLUMNS)), shuffled)
+    with pytest.raises(Exception):
+        usage.read_survey_csv(spark, shuffled).collect()
