@@ -24,12 +24,12 @@ change a maximum, so those need no dedup pass.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from activitylake.operators.ordered import add_seq_bucket
+
 MIN_SEQ = -(2**63)
 
 # The paths the activity change log sets.
@@ -212,19 +212,10 @@ def change_outcomes(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Da
     than about sqrt(n) rows of one key.
     """
     records = changes.select("seq", "op", "doc_id").dropDuplicates(["seq"])
-    stats = records.agg(
-        F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    n = stats["n"] or 0
-    if n == 0:
+    bucketed = add_seq_bucket(records)
+    if bucketed is None:
         return records.select("seq", "op", "doc_id", F.lit(False).alias("existed"))
-    buckets = max(1, math.isqrt(n))
-    width = max(1.0, (float(stats["hi"]) - float(stats["lo"]) + 1.0) / buckets)
     is_turn = F.col("op").isin("insert", "delete")
-    # Buckets only need to rise with seq; computing them in doubles cannot
-    # overflow, however wide the seq range.
-    position = (F.col("seq").cast("double") - F.lit(float(stats["lo"]))) / F.lit(width)
-    bucketed = records.withColumn("_bucket", F.floor(position))
 
     summary = bucketed.groupBy("doc_id", "_bucket").agg(
         F.max(F.when(is_turn, F.struct(F.col("seq"), F.col("op")))).alias("_last")
