@@ -21,11 +21,12 @@ Applying an ordered log of puts and deletes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activitylake.functions.numbers import parse_whole
 from activitylake.operators.cleaning import column
+from activitylake.operators.ordered import add_seq_bucket
 
 ACTIVITY_CELLS = ["user_id", "platform", "type", "date", "duration_seconds", "search_term"]
 DETAILS_CELLS = ["video_id", "title", "post_id", "content", "reaction_type"]
@@ -268,3 +269,57 @@ def delete_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
     """
     gone = changes.where(F.col("op") == "delete").select("row_key").distinct()
     return table.join(gone, "row_key", "left_anti")
+
+
+def key_history(
+    table: DataFrame, changes: DataFrame, families: dict[str, list[str]] = FAMILIES
+) -> DataFrame:
+    """Every change record once (per ``seq``) with ``cells_after``, the cells its row holds right after it.
+
+    A cell is present after a record when its last write up to that record
+    came after the row's last delete, or when the row was loaded with that
+    cell and never deleted. Those are running maxima per key, taken over
+    ``(key, seq bucket)`` windows with the maxima of earlier buckets carried in
+    (see ``operators.ordered``), so a key with a huge number of changes is
+    spread over many tasks.
+    """
+    pairs = cells(families)
+    records = changes.select("seq", "op", "row_key", *families).dropDuplicates(["seq"])
+    bucketed = add_seq_bucket(records)
+    if bucketed is None:
+        return records.select("row_key", "seq", "op", F.lit(0).alias("cells_after"))
+    is_put = F.col("op") == "put"
+    marks = {"_del": F.when(F.col("op") == "delete", F.col("seq"))}
+    for f, q in pairs:
+        marks["_w_" + _slot(f, q)] = F.when(is_put & cell(f, q).isNotNull(), F.col("seq"))
+
+    up_to_here = Window.partitionBy("row_key", "_bucket").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    running = bucketed.select(
+        "row_key", "_bucket", "seq", "op", *[F.max(m).over(up_to_here).alias(n) for n, m in marks.items()]
+    )
+    summary = bucketed.groupBy("row_key", "_bucket").agg(*[F.max(m).alias(n) for n, m in marks.items()])
+    earlier_buckets = Window.partitionBy("row_key").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    loaded = table.select(
+        "row_key", *[cell(f, q).isNotNull().alias("_l_" + _slot(f, q)) for f, q in pairs]
+    )
+    carry = summary.select(
+        "row_key", "_bucket", *[F.max(n).over(earlier_buckets).alias("_c" + n) for n in marks]
+    ).join(loaded, "row_key", "left")
+    joined = running.join(carry, ["row_key", "_bucket"], "left")
+
+    last_delete = F.greatest(F.col("_del"), F.col("_c_del"))
+    present = []
+    for f, q in pairs:
+        name = "_w_" + _slot(f, q)
+        last_write = F.greatest(F.col(name), F.col("_c" + name))
+        written = last_write.isNotNull() & (last_delete.isNull() | (last_write > last_delete))
+        kept = F.coalesce(F.col("_l_" + _slot(f, q)), F.lit(False)) & last_delete.isNull()
+        present.append(F.when(written | kept, 1).otherwise(0))
+    total = present[0]
+    for p in present[1:]:
+        total = total + p
+    return joined.select("row_key", "seq", "op", total.cast("int").alias("cells_after"))

@@ -164,6 +164,11 @@ def activity_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.key_conflicts(read_flat(spark, tables_dir), "activity_id")
 
 
+def wide_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change record with the number of cells its row holds right after it."""
+    return wide.key_history(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
+
+
 def wide_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace and load the wide table, apply the ordered puts and deletes, save the result.
 
@@ -294,3 +299,28 @@ LONG_ACTIVITIES_AFTER_CHANGES_SQL = (
     + "SELECT row_key, activity.duration_seconds AS duration_seconds FROM final "
     + f"WHERE {_whole_above(_DURATION_OR_ZERO, LONG_SECONDS)}"
 )
+
+
+def _history_sql() -> str:
+    marks = ["max(CASE WHEN op = 'delete' THEN seq END) OVER w AS d"] + [
+        f"max(CASE WHEN op = 'put' AND {f}.{q} IS NOT NULL THEN seq END) OVER w AS w_{f}_{q}"
+        for f, q in _CELLS
+    ]
+    present = " + ".join(
+        f"CASE WHEN (w_{f}_{q} IS NOT NULL AND (d IS NULL OR w_{f}_{q} > d)) OR (loaded AND d IS NULL) "
+        "THEN 1 ELSE 0 END"
+        for f, q in _CELLS
+    )
+    return f"""
+WITH {_LOADED_SQL},
+records AS (SELECT DISTINCT seq, op, row_key, activity, details FROM cell_changes),
+marked AS (
+  SELECT row_key, seq, op, {", ".join(marks)}
+  FROM records
+  WINDOW w AS (PARTITION BY row_key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+joined AS (SELECT m.*, m.row_key IN (SELECT row_key FROM loaded) AS loaded FROM marked m)
+SELECT row_key, seq, op, CAST({present} AS INTEGER) AS cells_after FROM joined
+"""
+
+
+WIDE_KEY_HISTORY_SQL = _history_sql()

@@ -30,3 +30,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql,used", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, scale, job, sql, used):
     assert_same_rows(job(spark, tables(scale)), sql, tables(scale), used)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_key_history_matches_sql(spark, scale):
+    assert_same_rows(w.wide_key_history(spark, tables(scale)), w.WIDE_KEY_HISTORY_SQL, tables(scale), BOTH)
