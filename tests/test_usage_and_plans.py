@@ -196,3 +196,10 @@ def test_key_lookups_on_saved_collections_reach_the_scan(spark):
     assert f"EqualTo(_id,{first})" in plan
     ids = [r["_id"] for r in saved.select("_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_key_history_windows_over_key_buckets(spark):
+    plan = plan_text(wide.wide_key_history(spark, tables("sf0.001")))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(row_key" in line]
+    assert windows and all("_bucket" in line for line in windows)
+    assert any(re.search(r"windowspecdefinition\(row_key#\d+, _bucket#\d+L?, seq#", line) for line in windows)
