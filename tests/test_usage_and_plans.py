@@ -203,3 +203,14 @@ def test_key_history_windows_over_key_buckets(spark):
     windows = [line for line in plan.splitlines() if "windowspecdefinition(row_key" in line]
     assert windows and all("_bucket" in line for line in windows)
     assert any(re.search(r"windowspecdefinition\(row_key#\d+, _bucket#\d+L?, seq#", line) for line in windows)
+
+
+def test_report_set_saves_each_report_in_its_own_folder(spark):
+    saved = usage.usage_report_set(spark, tables("sf0.001"))
+    folders = {re.search(r"/report=([^/]+)/", f).group(1) for f in saved.inputFiles()}
+    assert folders == {
+        "users_by_platform", "users_by_location", "top_platform",
+        "productivity_loss_by_platform", "time_spent_by_platform",
+    }
+    top = saved.where("report = 'top_platform'").collect()
+    assert len(top) == 1
