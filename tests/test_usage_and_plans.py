@@ -214,3 +214,15 @@ def test_report_set_saves_each_report_in_its_own_folder(spark):
     }
     top = saved.where("report = 'top_platform'").collect()
     assert len(top) == 1
+
+
+def test_wide_load_reports_the_ids_it_sets_aside(spark):
+    from activitylake.sources import files
+
+    loaded = wide.wide_bulk_load(spark, tables("sf0.001"))
+    set_aside = files.current_table(spark, "activity_wide_set_aside")
+    conflicts = wide.activity_key_conflicts(spark, tables("sf0.001"))
+    assert sorted(tuple(r) for r in set_aside.collect()) == sorted(
+        (r["activity_id"], r["rows"]) for r in conflicts.collect()
+    )
+    assert loaded.join(set_aside, loaded["row_key"] == set_aside["activity_id"]).count() == 0
