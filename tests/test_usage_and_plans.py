@@ -226,3 +226,12 @@ def test_wide_load_reports_the_ids_it_sets_aside(spark):
         (r["activity_id"], r["rows"]) for r in conflicts.collect()
     )
     assert loaded.join(set_aside, loaded["row_key"] == set_aside["activity_id"]).count() == 0
+
+
+def test_document_build_saves_its_rejects(spark):
+    from activitylake.sources import files
+
+    documents.doc_activity_build(spark, tables("sf0.001"))
+    saved = files.current_table(spark, "doc_change_rejects").collect()
+    expected = documents.doc_change_rejects(spark, tables("sf0.001")).collect()
+    assert sorted(tuple(r) for r in saved) == sorted(tuple(r) for r in expected) and saved
