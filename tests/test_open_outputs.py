@@ -55,3 +55,25 @@ def test_encoded_messages_decode_to_the_same_readings(spark, scale):
     expected = decoded.where("timestamp IS NOT NULL")
     assert encoded.count() == expected.count()
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_clean_load_saves_the_raw_profile(spark):
+    from activitylake.sources import files
+
+    cleaned = usage.usage_clean_load(spark, tables("sf0.001"))
+    profile = files.current_table(spark, "usage_profile")
+    assert sorted(r["column_name"] for r in profile.collect()) == sorted(usage.SURVEY_COLUMNS)
+    expected = usage.clean_survey(usage.read_survey(spark, tables("sf0.001")))
+    assert cleaned.exceptAll(expected).count() == 0 and expected.exceptAll(cleaned).count() == 0
+
+
+def test_landing_stream_quarantines_what_the_batch_job_lists(spark):
+    from pyspark.sql import functions as F
+
+    readings = streams.sensor_landing_stream(spark, tables("sf0.001"))
+    folder = readings.inputFiles()[0].rsplit("/readings/", 1)[0]
+    quarantine = spark.read.parquet(folder + "/quarantine")
+    expected = sensors.sensor_message_quarantine(spark, tables("sf0.001"))
+    assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0
+    total = readings.count() + quarantine.count()
+    assert total == sensors.read_sensor_messages(spark, tables("sf0.001")).select(F.count("*")).first()[0]
