@@ -149,10 +149,10 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage in a single pass: a reliable ``checkpoint()`` without a
     cache would compute the plan twice (once for its action, once to write).
-    The folder is new for each call.
+    The folder is new for each call, so the plan cannot read it.
     """
     path = f"{config.checkpoint_root(spark)}/tables/{name}/{config.new_version()}"
-    write_parquet(df, path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
