@@ -220,6 +220,23 @@ def near_duplicate_groups(
     return marked.join(groups, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest document id.
+
+    Rows are numbered and written once, so that repeated rows and rows without an
+    id count on their own; of a group without any id, one row stays as well.
+    """
+    spark = docs.sparkSession
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    numbered = docs.select(row.alias("row"), F.monotonically_increasing_id().alias("place"))
+    numbered = files.materialize(spark, numbered, "numbered_documents")
+    name = F.col("row")[doc_id]
+    order = F.struct(name.isNull().alias("unnamed"), name.alias("name"), F.col("place").alias("place"))
+    groups = near_duplicate_groups(numbered.select(order.alias("doc_id"), F.col("row")[text].alias("text")))
+    kept = groups.where(F.col("doc_id.place") == F.col("component_id.place")).select("doc_id.place")
+    return numbered.join(kept, "place", "left_semi").select("row.*")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     docs = files.read_parquet(spark, config.table_path(tables_dir, "documents"))
