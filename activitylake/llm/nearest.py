@@ -26,8 +26,10 @@ from activitylake.sources import files
 PROJECTED = 8  # even, so that the chi-square distribution has a closed form
 CONFIDENCE = 0.97
 LEAF = 128
+FIRST_LEAVES = 8
 BLOCK_VECTORS = 1 << 13
 QUERY_BLOCK = 1 << 12
+QUERIES_AT_ONCE = 1 << 8
 
 
 def chi_square(x: np.ndarray, degrees: int = PROJECTED) -> np.ndarray:
@@ -66,35 +68,44 @@ class Block:
         self.reach = float(np.sqrt(squares.max()))
         self.axes = np.random.RandomState(11).standard_normal((vectors.shape[1] + 1, PROJECTED))
         last = np.sqrt(np.maximum(self.reach**2 - squares, 0))
-        self.points = np.column_stack([self.vectors, last]) @ self.axes
-        self.leaves = leaves(self.points)
-        self.low = np.array([self.points[leaf].min(axis=0) for leaf in self.leaves])
-        self.high = np.array([self.points[leaf].max(axis=0) for leaf in self.leaves])
-
-    def search(self, own: int, query: np.ndarray, most: int, confidence: float) -> list[tuple[int, float]]:
-        """The best (id, inner product) for ``query``, without the id ``own``."""
-        scale = self.reach / np.sqrt((query**2).sum())  # the order of inner products stays
-        target = (query * scale) @ self.axes[:-1]
-        gap = np.maximum(np.maximum(self.low - target, target - self.high), 0)
-        ahead = (gap**2).sum(axis=1)  # squared projected distance that a leaf has at least
-        order = np.argsort(ahead)
-        places, scores = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 2
-        while at < len(order):
-            part = np.concatenate([self.leaves[k] for k in order[at : at + step]])
-            places, scores = np.append(places, part), np.append(scores, self.vectors[part] @ query)
-            at, step = at + step, step * 2
-            if len(scores) > most + 1:
-                kept = np.argpartition(-scores, most)
-                limit = scores[kept[most]]
-                kept = np.flatnonzero(scores >= limit)
-                places, scores = places[kept], scores[kept]
-                if at < len(order):
-                    far = 2 * self.reach**2 - 2 * limit * scale  # squared distance of the last neighbour
-                    if far <= 0 or chi_square(ahead[order[at]] / far) >= confidence:
-                        break
-        found = [(int(i), float(s)) for p, s in zip(places, scores, strict=True) for i in self.ids[p] if i != own]
-        return sorted(found, key=lambda x: (-x[1], x[0]))[:most]
+        points = np.column_stack([self.vectors, last]) @ self.axes
+        parts = leaves(points)
+        order = np.concatenate(parts)  # a leaf's vectors lie next to each other
+        self.vectors, self.ids = self.vectors[order], [self.ids[k] for k in order]
+        self.ends = np.cumsum([len(part) for part in parts])
+        self.starts = self.ends - [len(part) for part in parts]
+        self.low = np.array([points[part].min(axis=0) for part in parts])
+        self.high = np.array([points[part].max(axis=0) for part in parts])
+
+    def search(self, own: np.ndarray, queries: np.ndarray, most: int, confidence: float) -> Iterator[tuple[int, int, float]]:
+        """(query, id, inner product) of the best for each query, without the query's ``own`` id."""
+        scale = self.reach / np.sqrt((queries**2).sum(axis=1))  # the order of inner products stays
+        target = (queries * scale[:, None]) @ self.axes[:-1]
+        gap = np.maximum(np.maximum(self.low - target[:, None], target[:, None] - self.high), 0)
+        ahead = (gap**2).sum(axis=2)  # squared projected distance that a leaf has at least
+        order = np.argsort(ahead, axis=1)
+        scores = np.full((len(queries), len(self.vectors)), -np.inf)
+        limit = np.full(len(queries), -np.inf)
+        active, at, step = np.arange(len(queries)), 0, FIRST_LEAVES
+        while at < len(self.ends) and len(active):
+            wanted = np.zeros((len(queries), len(self.ends)), bool)
+            wanted[active[:, None], order[active, at : at + step]] = True
+            for leaf in np.flatnonzero(wanted.any(axis=0)):  # all queries that verify a leaf now, together
+                asking = np.flatnonzero(wanted[:, leaf])
+                part = slice(self.starts[leaf], self.ends[leaf])
+                scores[asking, part] = queries[asking] @ self.vectors[part].T
+            at, step = at + step, step * 3
+            if len(self.vectors) > most:  # one of the best may be the query itself
+                limit[active] = np.partition(scores[active], -most - 1, axis=1)[:, -most - 1]
+                if at < len(self.ends):
+                    far = 2 * (self.reach**2 - limit[active] * scale[active])  # squared distance of the last neighbour
+                    ratio = ahead[active, order[active, at]] / np.maximum(far, 1e-300)
+                    active = active[chi_square(ratio) < confidence]
+        for query, row, least, name in zip(queries, scores, limit, own.tolist(), strict=True):
+            places = np.flatnonzero((row >= least) & (row > -np.inf))
+            exact = (self.vectors[places] * query).sum(axis=1).tolist()
+            found = [(-score, int(i)) for p, score in zip(places, exact, strict=True) for i in self.ids[p] if i != name]
+            yield from ((name, i, -score) for score, i in sorted(found)[:most])
 
 
 def usable(vector: Column, dimensions: int) -> Column:
@@ -152,7 +163,9 @@ def nearest(
             def answers() -> pa.RecordBatch:
                 block = Block(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]), most)
                 held.clear()
-                hits = [(int(q), i, s) for q, v in zip(*asked.value, strict=True) for i, s in block.search(q, v, most, confidence)]
+                own, asking = asked.value
+                batches = [slice(k, k + QUERIES_AT_ONCE) for k in range(0, len(own), QUERIES_AT_ONCE)]
+                hits = [hit for b in batches for hit in block.search(own[b], asking[b], most, confidence)]
                 query, near, score = zip(*hits, strict=True) if hits else ([], [], [])
                 return pa.RecordBatch.from_arrays(
                     [pa.array(query, pa.int64()), pa.array(near, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"]
