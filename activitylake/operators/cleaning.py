@@ -60,35 +60,6 @@ def retype(
     )
 
 
-def clean(
-    df: DataFrame,
-    flags: list[str] = (),
-    flag_numbers: list[str] = (),
-    numbers: list[str] = (),
-) -> DataFrame:
-    """Dedup whole rows, drop rows with any NULL, then retype the given columns."""
-    return retype(drop_null_rows(dedup_rows(df)), flags, flag_numbers, numbers)
-
-
-def preview_clean_rows(df: DataFrame, rows: int = 20, max_prefix: int = 1 << 20) -> DataFrame:
-    """Up to ``rows`` distinct rows without NULLs: rows the dedup-then-drop cleaning keeps.
-
-    Cleaning keeps exactly one copy of each distinct row that has no NULL, so
-    a preview does not need the whole-table dedup: it takes a bounded prefix
-    of complete rows, dedups only that prefix, and widens the prefix until it
-    holds ``rows`` distinct rows or covers every complete row. A limit runs
-    its rows through one task, so the prefix stops growing at ``max_prefix``;
-    a table whose first ``max_prefix`` complete rows are mostly copies of each
-    other is previewed from the distributed dedup instead, which combines
-    copies map-side before its shuffle.
-    """
-    complete = drop_null_rows(df)
-    prefix = max(rows * 4, 64)
-    while prefix <= max_prefix:
-        candidate = complete.limit(prefix)
-        distinct = candidate.distinct()
-        found = distinct.limit(rows).count()
-        if found >= rows or candidate.count() < prefix:
-            return distinct.limit(rows)
-        prefix *= 4
-    return dedup_rows(complete).limit(rows)
+def preview_clean_rows(df: DataFrame, rows: int = 20) -> DataFrame:
+    """Any ``rows`` distinct rows without NULLs, or all of them if there are fewer."""
+    return dedup_rows(drop_null_rows(df)).limit(rows)

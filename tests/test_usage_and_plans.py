@@ -96,6 +96,17 @@ def test_exact_quantiles_match_brute_force(spark, seed):
     assert not any(k[0] == "nan" for k in got)
 
 
+def test_exact_quantiles_of_extreme_values_take_few_passes(spark, monkeypatch):
+    inf = float("inf")
+    values = [-inf, -1e300, -5e-324, 0.0, 5e-324, 1e-300, 1.0, 1.0 + 2**-52, 1.0 + 2**-51, 3.0, 1e15, 1e300, 1.5e308, inf, inf]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, x double")
+    passes, histogram = [], quantiles.histogram
+    monkeypatch.setattr(quantiles, "histogram", lambda *a: passes.append(1) or histogram(*a))
+    probs = [(k + 0.5) / len(values) for k in range(len(values))]
+    got = [r["quantile"] for r in quantiles.exact_quantiles(df, "g", "x", probs).orderBy("p").collect()]
+    assert got == values and len(passes) <= 8
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -143,14 +154,12 @@ def test_preview_rows_come_from_the_cleaned_table(spark, scale):
         assert preview.count(r) <= cleaned.count(r)
 
 
-def test_preview_widens_past_repeated_rows(spark):
+def test_preview_skips_repeated_rows(spark):
     rows = [row()] * 300 + [row(user_id=str(i)) for i in range(2, 30)] + [row(user_id="x", age=None)]
     preview = cleaning.preview_clean_rows(survey(spark, rows), 20).collect()
     assert len(preview) == 20 and len(set(preview)) == 20
     few = cleaning.preview_clean_rows(survey(spark, [row(), row(), row(user_id="2", age=None)]), 20).collect()
     assert len(few) == 1
-    capped = cleaning.preview_clean_rows(survey(spark, rows), 20, max_prefix=100).collect()
-    assert len(capped) == 20 and len(set(capped)) == 20
 
 
 def test_change_scans_window_over_key_buckets(spark):
