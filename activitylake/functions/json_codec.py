@@ -53,20 +53,24 @@ def value_text(value: Column | str) -> Column:
 # Standard JSON only: no single-quoted strings, no NaN or Infinity tokens.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Parsing against a schema of just the corrupt-record column validates the
-# whole text without converting any field, so a field of an unexpected kind
-# cannot make a well-formed object look broken.
-_CHECK_SCHEMA = T.StructType([T.StructField("_corrupt", T.StringType(), True)])
+# The text is put into an array and into an object and both are parsed. Only one
+# whole value fits in both places, so text after the object, such as a second
+# object or a stray brace, breaks one of them. No field of the text is converted.
+_CHECK_SCHEMA = "list array<string>, object struct<last:int>, last int, _corrupt string"
 
 
 def object_probe(text: Column) -> Column:
-    """A strict parse of the text that only records whether it is well-formed JSON."""
-    return F.from_json(text, _CHECK_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+    """A strict parse of the text that only records whether it is one well-formed JSON value."""
+    framed = F.concat(
+        F.lit('{"list":['), text, F.lit(',1],"object":{"value":'), text, F.lit(',"last":1},"last":1}')
+    )
+    return F.from_json(framed, _CHECK_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
 
 
 def probe_is_object(probe: Column, text: Column) -> Column:
-    """Whether a probed text is one JSON object: it parsed as a record, cleanly, and ends with its brace."""
-    return F.coalesce(probe.isNotNull() & probe["_corrupt"].isNull() & text.rlike(r"\}\s*$"), F.lit(False))
+    """Whether a probed text is exactly one JSON object, outer white space aside."""
+    whole = (F.size(probe["list"]) == 2) & (probe["object"]["last"] == 1) & (probe["last"] == 1)
+    return F.coalesce(probe["_corrupt"].isNull() & whole & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
@@ -74,25 +78,6 @@ def is_json_object(text: Column) -> Column:
     return probe_is_object(object_probe(text), text)
 
 
-def decode_reading(value: Column | str) -> Column:
-    """Decode message bytes into ``struct<sensor_id, temperature, humidity, timestamp>``.
-
-    ``timestamp`` is a ``TimestampType`` built from whole epoch seconds. The
-    struct itself is never NULL; a malformed message yields NULL fields. As a
-    single expression this re-parses the text for every field it feeds; to
-    decode a whole table use ``with_reading``, which parses each message once.
-    """
-    text = value_text(value)
-    ok = is_json_object(text)
-    parsed = F.from_json(F.when(ok, text), WIRE_SCHEMA, STRICT_JSON)
-    return F.struct(
-        parsed["sensor_id"].alias("sensor_id"),
-        parsed["temperature"].alias("temperature"),
-        parsed["humidity"].alias("humidity"),
-        epoch_seconds_to_time(parsed["timestamp"]).alias("timestamp"),
-    )
-
-
 def with_reading(df: DataFrame, value: str = "value", problem: bool = False) -> DataFrame:
     """Add the decoded reading columns (and, with ``problem``, a ``reason`` column) to ``df``.
 
