@@ -3,7 +3,8 @@
 Jobs never invent machine-local folders. Output tables go under the
 *workspace root*, read from the session setting ``spark.activitylake.root``
 or, when unset, a folder under ``spark.sql.warehouse.dir`` (the location a
-cluster already shares for managed tables). Lineage checkpoints go under
+cluster already shares for managed tables). If that is still Spark's default, which
+lies on the local disk, the checkpoint folder is preferred. Lineage checkpoints go under
 ``spark.checkpoint.dir``; when a session has none (a local test session),
 one is placed under the workspace root. A stream keeps its checkpoint inside
 its own output folder, so output and progress always move together.
@@ -12,6 +13,7 @@ its own output folder, so output and progress always move together.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 
@@ -29,18 +31,25 @@ def workspace_root(spark: SparkSession) -> str:
     """Folder under which jobs create their output tables."""
     root = spark.conf.get(ROOT_SETTING, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = _strip_slash(warehouse) + "/activitylake"
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if re.fullmatch(r"(file:)?/.*/spark-warehouse/?", shared):  # the default, on this machine's own disk
+            shared = _session_checkpoint_dir(spark) or shared
+        root = _strip_slash(shared) + "/activitylake"
     return _strip_slash(root)
 
 
+def _session_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The configured checkpoint folder, or the one that the running session was given."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; one under the workspace root only when unset.
 
     Returns the configured folder itself. (Spark's own lineage checkpoints add
     a per-application subfolder beneath it.)
     """
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    configured = _session_checkpoint_dir(spark)
     root = _strip_slash(configured) if configured else workspace_root(spark) + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -11,19 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activitylake import config
 from activitylake.functions import json_codec
 from activitylake.sources import topic
 
-TOPIC_DUMP_FILE = "sensor_messages.parquet"
+TOPIC_DUMP = "sensor_messages"
 TOPIC_NAME = "sensor_data"
 WINDOW = "1 minute"
 
 
 def read_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic dump, spread over at least the session's default parallelism."""
-    return topic.read_messages(
-        spark, tables_dir, TOPIC_DUMP_FILE, min_partitions=spark.sparkContext.defaultParallelism
-    )
+    """The topic dump among the tables."""
+    return topic.read_messages(spark, config.table_path(tables_dir, TOPIC_DUMP))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -85,8 +84,8 @@ def late_arrivals(messages: DataFrame, lateness_seconds: int = 600) -> DataFrame
     """Per sensor: usable readings that reached the topic more than ``lateness_seconds``
     after their event time, and the largest such delay in seconds.
 
-    A stream with that watermark lateness would drop them (or, in complete mode,
-    revise old windows for them). One aggregate with a map-side partial step.
+    This is the delay of each reading on its way. A stream's watermark instead follows
+    the latest event time it has seen, so it may keep some of these readings. One aggregate with a map-side partial step.
     """
     triaged = json_codec.with_reading(
         messages.select("partition", "offset", F.col("timestamp").alias("arrival"), "value"), problem=True

@@ -32,8 +32,8 @@ def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_survey_csv(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The raw survey from CSV files with a header, every column read as text."""
-    return files.read_csv(spark, csv_path, schema=SURVEY_SCHEMA)
+    """The raw survey from CSV files with a header, every column read as text; answers may hold line breaks."""
+    return files.read_csv(spark, csv_path, schema=SURVEY_SCHEMA, line_breaks=True)
 
 
 def retype_survey(df: DataFrame) -> DataFrame:
@@ -120,20 +120,28 @@ def usage_profile_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
-    """Any ``rows`` rows of the cleaned survey, to eyeball the result, without cleaning it all."""
+    """Any ``rows`` rows of the cleaned survey, to eyeball the result."""
     return retype_survey(cleaning.preview_clean_rows(read_survey(spark, tables_dir), rows))
 
 
 def usage_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the raw survey, clean and retype it, and save the cleaned table.
 
-    The profile and the cleaned table are each saved as a new version of a
-    catalog table (``usage_profile``, ``usage_clean``); a destination holding
-    the input is refused. Returns the saved cleaned table.
+    Each run overwrites the folder ``usage_clean_load`` under the workspace root,
+    which must not hold the input. Returns the saved cleaned table.
     """
-    raw = read_survey(spark, tables_dir)
-    files.save_table(spark, profiling.profile(raw), "usage_profile")
-    return files.save_table(spark, clean_survey(raw), "usage_clean")
+    return save_cleaned(spark, read_survey(spark, tables_dir), f"{config.workspace_root(spark)}/usage_clean_load")
+
+
+def usage_csv_clean_load(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The same for a survey in CSV files, saved in the folder ``usage_csv_clean_load``."""
+    return save_cleaned(spark, read_survey_csv(spark, csv_path), f"{config.workspace_root(spark)}/usage_csv_clean_load")
+
+
+def save_cleaned(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+    """Save the profile and the cleaned rows of a raw survey in ``folder``, replacing an earlier run's."""
+    files.write_parquet(profiling.profile(raw), f"{folder}/profile", mode="overwrite")
+    return spark.read.parquet(files.write_parquet(clean_survey(raw), f"{folder}/cleaned", mode="overwrite"))
 
 
 def usage_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:

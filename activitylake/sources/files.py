@@ -1,9 +1,9 @@
 """File readers and writers, and catalog tables that a rerun replaces.
 
-Writers never delete: each write lands in a fresh folder, and "replacing" a
-table re-points its catalog entry to the new folder. A writer refuses a
-destination that holds any file its own plan reads, because overwriting a
-Parquet folder that the same plan scans empties it before the scan runs.
+Most writes land in a fresh folder, and "replacing" a table re-points its catalog
+entry to it. A writer refuses a destination that holds a table its own plan reads,
+because overwriting a Parquet folder that the same plan scans empties it before the
+scan runs.
 """
 
 from __future__ import annotations
@@ -36,9 +36,13 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     infer: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV text with a header line.
 
+    ``line_breaks`` allows line breaks inside quoted fields; each file is then
+    read by one task, so leave it off for large files without them.
+
     With ``schema`` the columns are read with those types and nothing is
     inferred; the header must name the schema's columns in the same order, so
     a file with reordered columns fails instead of being read into the wrong
@@ -46,7 +50,8 @@ def read_csv(
     type, which costs an extra pass over the data; a production job should pass
     a schema instead. Otherwise every column is read as text.
     """
-    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+    reader = spark.read.option("header", "true").option("escape", '"')
+    reader = reader.option("multiLine", str(line_breaks).lower())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
@@ -56,7 +61,6 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a table as CSV text with a header to a new folder, keeping white space around values."""
-    _refuse_own_input(df, path)
     (
         df.write.option("header", "true")
         .option("escape", '"')
@@ -90,14 +94,24 @@ def _normalise(path: str) -> str:
     return path.rstrip("/")
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """The files and folders that were named when the plan's tables were read; no folder is listed."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and hasattr(leaf.relation(), "location"):
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(k).toString() for k in range(paths.size())]
+    return roots
+
+
 def _refuse_own_input(df: DataFrame, destination: str) -> None:
     dest = _normalise(destination)
-    for f in df.inputFiles():
-        src = _normalise(f)
+    for root in input_roots(df):
+        src = _normalise(root)
         if src == dest or src.startswith(dest + "/") or dest.startswith(src + "/"):
-            raise ValueError(
-                f"refusing to write to {destination}: the table being written reads {f}"
-            )
+            raise ValueError(f"refusing to write to {destination}: the table being written reads {root}")
 
 
 def write_parquet(
@@ -108,9 +122,10 @@ def write_parquet(
 ) -> str:
     """Write ``df`` as Parquet; ``mode='overwrite'`` replaces the folder's contents.
 
-    A destination that holds any input file of ``df`` is refused in every mode.
+    Changing a folder that ``df`` reads is refused. By default the folder must be new.
     """
-    _refuse_own_input(df, path)
+    if mode != "errorifexists":
+        _refuse_own_input(df, path)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -126,12 +141,18 @@ def new_location(spark: SparkSession, name: str) -> str:
 def replace_table(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> DataFrame:
     """Point catalog table ``database.name`` at the Parquet folder ``path``.
 
-    An existing entry is dropped first, so a rerun replaces the table. The drop
-    only forgets the entry; the files of earlier versions stay where they are.
+    An existing entry with the same columns is moved to the new folder in one step,
+    so readers always find a table. One with other columns is dropped first. The
+    files of earlier versions stay where they are.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
+        if spark.table(qualified).schema == spark.read.parquet(path).schema:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(qualified)
+            return spark.table(qualified)
         spark.sql(f"DROP TABLE {qualified}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     return spark.table(qualified)

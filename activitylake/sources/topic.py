@@ -36,37 +36,26 @@ def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest")
     }
 
 
-def read_messages(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
-    min_partitions: int | None = None,
-) -> DataFrame:
-    """A topic dump stored as Parquet files in ``folder`` (batch).
-
-    ``min_partitions`` plays the part of the Kafka reader's option of that
-    name: when the scan yields fewer partitions (a few large row groups), the
-    messages are spread round-robin over that many tasks so decoding uses the
-    whole cluster. A scan that already has enough partitions is left as is,
-    so large dumps are never reshuffled.
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A topic dump stored as a Parquet file or a folder of them (batch)."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+
+
+def stream_messages(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
+    """A topic dump as a stream, at most ``files_per_batch`` files at a time; files added later are picked up.
+
+    A stream only takes folders or patterns, so a pattern that fits just ``path``
+    is read: it serves a single file and a folder of part files alike.
     """
-    messages = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
-    if min_partitions and messages.rdd.getNumPartitions() < min_partitions:
-        messages = messages.repartition(min_partitions)
-    return messages
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def stream_messages(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """A topic dump in ``folder`` as a stream; new files that land there are picked up."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+def first_file(spark: SparkSession, path: str) -> str:
+    """Name, size and time of the oldest file of a topic dump: stays when files are added, changes with a new dump."""
+    found = spark.read.format("binaryFile").load(path).select("modificationTime", "path", "length")
+    return "|".join(map(str, found.orderBy("modificationTime", "path").first() or ()))
 
 
 def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
@@ -86,11 +75,6 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def as_messages(values: DataFrame, topic: str) -> DataFrame:
-    """Shape rows holding a binary ``value`` into unkeyed topic records."""
-    return values.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
-
-
 def write_messages(values: DataFrame, folder: str, topic: str) -> str:
     """Append rows holding a binary ``value`` to a topic dump folder, in the reader's layout.
 

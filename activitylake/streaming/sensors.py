@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activitylake import config
+from activitylake.functions import json_codec
 from activitylake.plans import sensors
 from activitylake.sources import files, topic
 
 LATENESS = "10 minutes"
+TOLERANCE = "1 hour"
 
 
 def _start(writer, path: str | None, available_now: bool):
@@ -82,16 +84,35 @@ def watermark_means(
     lateness: str = LATENESS,
     width: str = sensors.WINDOW,
     available_now: bool = True,
+    ahead_path: str | None = None,
+    tolerance: str = TOLERANCE,
 ):
-    """Start the window-means sink: append mode, bounded state, late rows beyond ``lateness`` dropped."""
-    readings = sensors.decode(messages).where(F.col("timestamp").isNotNull())
-    means = sensors.window_means(readings.withWatermark("timestamp", lateness), width)
+    """Start the window-means sink: append mode, bounded state, late rows beyond ``lateness`` dropped.
+
+    Readings dated more than ``tolerance`` after their arrival would move the
+    watermark past everything that follows. They are kept out of the windows and
+    saved in ``ahead_path`` (by default next to the output).
+    """
+    arrived = messages.select("partition", "offset", F.col("timestamp").alias("arrival"), "value")
+    readings = json_codec.with_reading(arrived).where(F.col("timestamp").isNotNull()).drop("value")
+    ahead = F.col("timestamp") > F.col("arrival") + F.expr(f"INTERVAL {tolerance}")
+    set_aside = (
+        readings.where(ahead)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir + "/ahead")
+        .outputMode("append")
+    )
+    means = sensors.window_means(readings.where(~ahead).withWatermark("timestamp", lateness), width)
     writer = (
         means.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir + "/window_means")
         .outputMode("append")
     )
-    return _finish((_start(writer, output_path, available_now),), available_now)[0]
+    queries = (
+        _start(writer, output_path, available_now),
+        _start(set_aside, ahead_path or output_path.rstrip("/") + "_ahead", available_now),
+    )
+    return _finish(queries, available_now)
 
 
 def complete_means(
@@ -130,9 +151,10 @@ def _landing_folders(spark: SparkSession, tables_dir: str, name: str) -> tuple[s
 
     Keeping the checkpoint with the output means a restart resumes exactly
     where the output it resumes stands; an output moved or removed takes its
-    progress with it.
+    progress with it. A dump that was replaced starts a new stream.
     """
-    tag = config.source_tag(tables_dir, sensors.TOPIC_DUMP_FILE, name)
+    dump = config.table_path(tables_dir, sensors.TOPIC_DUMP)
+    tag = config.source_tag(dump, topic.first_file(spark, dump), name)
     out = f"{config.workspace_root(spark)}/{name}/{tag}"
     return out, out + "/_checkpoints"
 
@@ -144,7 +166,7 @@ def sensor_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     source resumes the same stream and lands nothing twice.
     """
     out, checkpoints = _landing_folders(spark, tables_dir, "sensor_landing")
-    messages = topic.stream_messages(spark, tables_dir, sensors.TOPIC_DUMP_FILE)
+    messages = topic.stream_messages(spark, config.table_path(tables_dir, sensors.TOPIC_DUMP))
     land(messages, out + "/readings", out + "/quarantine", checkpoints)
     return spark.read.parquet(out + "/readings")
 
@@ -152,7 +174,7 @@ def sensor_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_watermark_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream one-minute window means per sensor with a 10-minute watermark; return what was emitted."""
     out, checkpoints = _landing_folders(spark, tables_dir, "sensor_window_means")
-    messages = topic.stream_messages(spark, tables_dir, sensors.TOPIC_DUMP_FILE)
+    messages = topic.stream_messages(spark, config.table_path(tables_dir, sensors.TOPIC_DUMP))
     watermark_means(messages, out + "/means", checkpoints)
     return spark.read.parquet(out + "/means")
 
@@ -163,8 +185,8 @@ def sensor_complete_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     Like a consumer started without stored offsets, each run reads the topic
     from the start with a fresh checkpoint, so the result covers every reading.
     """
-    tag = config.source_tag(tables_dir, sensors.TOPIC_DUMP_FILE, "sensor_complete_means")
+    tag = config.source_tag(tables_dir, "sensor_complete_means")
     checkpoints = f"{config.workspace_root(spark)}/sensor_complete_means/_checkpoints/{config.new_version()}"
     table = f"sensor_complete_means_{tag}"
-    complete_means(topic.stream_messages(spark, tables_dir, sensors.TOPIC_DUMP_FILE), table, checkpoints)
+    complete_means(topic.stream_messages(spark, config.table_path(tables_dir, sensors.TOPIC_DUMP)), table, checkpoints)
     return files.current_table(spark, table)
