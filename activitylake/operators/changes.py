@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from activitylake.operators.ordered import add_seq_bucket
+from activitylake.operators.ordered import in_seq_ranges
 
 MIN_SEQ = -(2**63)
 
@@ -166,11 +166,11 @@ def apply_changes(
     fields = [f.name for f in schema.fields if f.name != key]
     if outcomes is None:
         outcomes = change_outcomes(docs, changes, key)
-    accepted = outcomes.where((F.col("op") == "insert") & ~F.col("existed")).select(
-        "seq", F.lit(True).alias("_accepted")
-    )
-    flagged = changes.join(accepted, "seq", "left")
-    state = flagged.groupBy("doc_id").agg(
+    accepted = outcomes.where((F.col("op") == "insert") & ~F.col("existed")).select("seq")
+    # Only inserts meet the accepted ones; all other records go straight to the aggregate.
+    inserted = changes.where(F.col("op") == "insert").join(accepted, "seq", "left_semi")
+    marked = changes.withColumn("_accepted", F.lit(False)).unionByName(inserted.withColumn("_accepted", F.lit(True)))
+    state = marked.groupBy("doc_id").agg(
         F.max(
             F.when(F.col("op").isin("insert", "delete"), F.struct(F.col("seq"), F.col("op")))
         ).alias("_last_turn"),
@@ -205,16 +205,12 @@ def change_outcomes(docs: DataFrame, changes: DataFrame, key: str = "_id") -> Da
 
     Finding each record's latest earlier insert or delete is an ordered scan
     per key. To keep a key with a huge number of records from landing in one
-    task, the ``seq`` range is cut into about sqrt(n) buckets: a window over
-    ``(key, bucket)`` finds the latest earlier record inside a bucket, and a
-    window over the per-bucket summaries (at most one row per bucket and key)
-    carries in the state left by earlier buckets. No window ever holds more
-    than about sqrt(n) rows of one key.
+    task, the log is cut into even ranges of ``seq``: a window over ``(key, bucket)``
+    finds the latest earlier record inside a range, and a window over the per-range
+    summaries (at most one row per range and key) carries in the state left by
+    earlier ones. No window ever holds more than an even share of the log.
     """
-    records = changes.select("seq", "op", "doc_id").dropDuplicates(["seq"])
-    bucketed = add_seq_bucket(records)
-    if bucketed is None:
-        return records.select("seq", "op", "doc_id", F.lit(False).alias("existed"))
+    bucketed = in_seq_ranges(changes.select("seq", "op", "doc_id"))
     is_turn = F.col("op").isin("insert", "delete")
 
     summary = bucketed.groupBy("doc_id", "_bucket").agg(

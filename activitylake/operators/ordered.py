@@ -2,33 +2,27 @@
 
 A running state per key (the last insert, the last write of a cell) needs the
 key's records in sequence order. A window partitioned by the key alone would
-put all records of a hot key into one task. Instead the sequence range is cut
-into about sqrt(n) equal-width buckets: windows run over ``(key, bucket)``
-groups, and the state left by earlier buckets is carried in from per-bucket
-summaries, of which there is at most one per bucket and key.
+put all records of a hot key into one task. Instead the records are dealt by
+ranges of their sequence number that hold about equally many of them: windows run
+over ``(key, range)`` groups, and the state left by earlier ranges is carried in
+from per-range summaries, of which there is at most one per range and key.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from activitylake.sources import files
+
 
-def add_seq_bucket(records: DataFrame, seq: str = "seq", bucket: str = "_bucket") -> DataFrame | None:
-    """``records`` with a ``bucket`` column that rises with ``seq``; ``None`` when there are no records.
+def in_seq_ranges(records: DataFrame, seq: str = "seq", bucket: str = "_bucket") -> DataFrame:
+    """``records``, one per ``seq``, with a ``bucket`` column that rises with ``seq``.
 
-    Runs one small aggregate (count, min and max of ``seq``) to size the buckets.
+    Spark samples the log to cut it into as many even ranges as there are shuffle
+    partitions. The result is written once, so that every later step sees the same cuts.
     """
-    stats = records.agg(
-        F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    n = stats["n"] or 0
-    if n == 0:
-        return None
-    buckets = max(1, math.isqrt(n))
-    width = max(1.0, (float(stats["hi"]) - float(stats["lo"]) + 1.0) / buckets)
-    # Buckets only need to rise with seq; doubles cannot overflow however wide the range.
-    position = (F.col(seq).cast("double") - F.lit(float(stats["lo"]))) / F.lit(width)
-    return records.withColumn(bucket, F.floor(position))
+    spark = records.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = records.repartitionByRange(ranges, seq).dropDuplicates([seq])
+    return files.materialize(spark, dealt.withColumn(bucket, F.spark_partition_id()), "seq_ranges")

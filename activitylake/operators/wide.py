@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from activitylake.functions.numbers import parse_whole
 from activitylake.operators.cleaning import column
-from activitylake.operators.ordered import add_seq_bucket
+from activitylake.operators.ordered import in_seq_ranges
 
 ACTIVITY_CELLS = ["user_id", "platform", "type", "date", "duration_seconds", "search_term"]
 DETAILS_CELLS = ["video_id", "title", "post_id", "content", "reaction_type"]
@@ -111,30 +111,30 @@ def load(
 ) -> tuple[DataFrame, DataFrame]:
     """Load a flat log into a wide table; returns ``(table, set_aside)``.
 
-    A key loads when all its rows are identical, that is when it has one
-    distinct row; ``set_aside`` lists ``(key, rows)`` for the other keys.
+    A key loads when all its rows are identical, that is when the smallest of them
+    equals the largest; ``set_aside`` lists ``(key, rows)`` for the other keys. One
+    aggregate by key does both, and copies collapse before its shuffle.
     """
-    distinct = distinct_rows(flat)
-    return split_variants(distinct, variants_per_key(distinct, key), key, families, prefixes, missing_as)
+    return split_agreeing(rows_per_key(flat, key), key, families, prefixes, missing_as)
 
 
-def split_variants(
-    distinct: DataFrame,
+def rows_per_key(flat: DataFrame, key: str) -> DataFrame:
+    """Per key: its number of ``rows`` and its smallest (``_least``) and largest (``_most``) row."""
+    row = F.struct(*[column(c) for c in flat.columns if c != key])
+    return flat.groupBy(column(key).alias(key)).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("_least"), F.max(row).alias("_most"))
+
+
+def split_agreeing(
     per_key: DataFrame,
     key: str,
     families: dict[str, list[str]] = FAMILIES,
     prefixes: dict[str, str] = FAMILY_PREFIXES,
     missing_as: str | None = "nan",
 ) -> tuple[DataFrame, DataFrame]:
-    """``(table, set_aside)`` from ``distinct_rows`` and ``variants_per_key``.
-
-    The single distinct row of each agreeing key is found with a semi join,
-    which streams the rows and keeps no group in memory.
-    """
-    agreeing = per_key.where(F.col("variants") == 1).select(key)
-    table = pack(distinct.join(agreeing, key, "left_semi"), key, families, prefixes, missing_as)
-    set_aside = per_key.where(F.col("variants") > 1).select(key, "rows")
-    return table, set_aside
+    """``(table, set_aside)`` from ``rows_per_key``."""
+    agree = F.col("_least") == F.col("_most")
+    table = pack(per_key.where(agree).select(key, "_least.*"), key, families, prefixes, missing_as)
+    return table, per_key.where(~agree).select(key, "rows")
 
 
 def key_conflicts(flat: DataFrame, key: str) -> DataFrame:
@@ -219,27 +219,17 @@ def apply_changes(
 ) -> DataFrame:
     """The table after the log's puts (and deletes, unless ``deletes=False``) in ``seq`` order.
 
-    The per-key change state is joined to the table: when the log touches few
-    keys the state is small enough for Spark to broadcast and the table is
-    streamed without a shuffle; otherwise both sides are shuffled once by key.
-    New keys come from an anti join that only reads the table's key column.
-    ``table`` is read twice, so it should be a stored table or a checkpoint
-    rather than an expensive plan.
+    The per-key change state meets the table in one full outer join by key. A
+    table that was just loaded is already partitioned by its key, so it is neither
+    stored nor shuffled again.
     """
     state = change_state(changes, families, deletes)
-    updated = table.join(state, "row_key", "left").select(
+    merged = table.join(state, "row_key", "full_outer").select(
         "row_key",
         *[cell(f, q).alias("_old_" + _slot(f, q)) for f, q in cells(families)],
         "_last_delete",
         *[_slot(f, q) for f, q in cells(families)],
     )
-    created = state.join(table.select("row_key"), "row_key", "left_anti").select(
-        "row_key",
-        *[F.lit(None).cast("string").alias("_old_" + _slot(f, q)) for f, q in cells(families)],
-        "_last_delete",
-        *[_slot(f, q) for f, q in cells(families)],
-    )
-    merged = updated.unionByName(created)
     never_deleted = F.col("_last_delete").isNull()
     values = {}
     for f, q in cells(families):
@@ -284,10 +274,7 @@ def key_history(
     spread over many tasks.
     """
     pairs = cells(families)
-    records = changes.select("seq", "op", "row_key", *families).dropDuplicates(["seq"])
-    bucketed = add_seq_bucket(records)
-    if bucketed is None:
-        return records.select("row_key", "seq", "op", F.lit(0).alias("cells_after"))
+    bucketed = in_seq_ranges(changes.select("seq", "op", "row_key", *families))
     is_put = F.col("op") == "put"
     marks = {"_del": F.when(F.col("op") == "delete", F.col("seq"))}
     for f, q in pairs:

@@ -53,15 +53,6 @@ def loaded_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def stored_loaded_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loaded table, computed once and stored in the session's checkpoint folder.
-
-    Applying changes reads the table twice (the rows, and the keys for rows
-    the log creates); storing it keeps the load from running twice.
-    """
-    return files.materialize(spark, loaded_table(spark, tables_dir), "activity_wide_loaded")
-
-
 def search_rows(table: DataFrame) -> DataFrame:
     """Rows whose type cell is exactly ``search``, or that lack a type cell."""
     return wide.project_cells(
@@ -86,13 +77,14 @@ def long_rows(table: DataFrame, seconds: int = LONG_SECONDS) -> DataFrame:
     )
 
 
-def load_csv(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame]:
+def load_csv(spark: SparkSession, csv_path: str, line_breaks: bool = False) -> tuple[DataFrame, DataFrame]:
     """Load a flat activity log exported as CSV with a header: ``(table, set_aside)``.
 
     Every column is read as text with the fixed flat schema, so dates and
     durations keep their exact text; empty fields read as NULL and load as ``nan``.
+    Set ``line_breaks`` if fields may hold some.
     """
-    return wide.load(files.read_csv(spark, csv_path, schema=FLAT_SCHEMA), "activity_id")
+    return wide.load(files.read_csv(spark, csv_path, schema=FLAT_SCHEMA, line_breaks=line_breaks), "activity_id")
 
 
 # --- jobs ---------------------------------------------------------------------------------------
@@ -102,11 +94,8 @@ def wide_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the flat log into the wide table, replacing any earlier table.
 
     Ids whose rows disagree are left out and saved as ``activity_wide_set_aside``.
-    The distinct rows feed both saves, so they are stored once in the
-    session's checkpoint folder.
     """
-    distinct = files.materialize(spark, wide.distinct_rows(read_flat(spark, tables_dir)), "activity_distinct_rows")
-    table, set_aside = wide.split_variants(distinct, wide.variants_per_key(distinct, "activity_id"), "activity_id")
+    table, set_aside = wide.load(read_flat(spark, tables_dir), "activity_id")
     files.save_table(spark, set_aside, "activity_wide_set_aside")
     return files.save_table(spark, table, "activity_wide", sort_within=["row_key"])
 
@@ -139,7 +128,7 @@ def changed_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table after the log's puts only, as cell-level upserts."""
-    return wide.apply_changes(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir), deletes=False)
+    return wide.apply_changes(loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir), deletes=False)
 
 
 def wide_delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,13 +138,13 @@ def wide_delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_terms_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search rows of the table after all changes; rows lacking a type cell pass too."""
-    final = wide.apply_changes(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
+    final = wide.apply_changes(loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
     return search_rows(final)
 
 
 def long_activities_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows lasting more than 300 seconds after all changes; a missing duration counts as 0."""
-    final = wide.apply_changes(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
+    final = wide.apply_changes(loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
     return long_rows(final)
 
 
@@ -166,7 +155,7 @@ def activity_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change record with the number of cells its row holds right after it."""
-    return wide.key_history(stored_loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
+    return wide.key_history(loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
 
 
 def wide_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
