@@ -10,8 +10,9 @@ from per-range summaries, of which there is at most one per range and key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from activitylake.sources import files
 
@@ -26,3 +27,21 @@ def in_seq_ranges(records: DataFrame, seq: str = "seq", bucket: str = "_bucket")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = records.repartitionByRange(ranges, seq).dropDuplicates([seq])
     return files.materialize(spark, dealt.withColumn(bucket, F.spark_partition_id()), "seq_ranges")
+
+
+def with_last(rows: DataFrame, key: str, time: str, value: Column, out: str, including: bool = False) -> DataFrame:
+    """``rows`` with ``out``: the latest non-NULL ``value`` of the same key before the row's time.
+
+    With ``including`` the row's own value counts too. Times must be unique per key
+    and not NULL. Rows are ordered within each hour of a key, and what earlier hours
+    left behind is carried in, so a key with very many rows is spread over its hours.
+    """
+    hourly = rows.withColumn("_hour", F.col(time).cast("string").substr(1, 13)).withColumn("_value", value)
+    so_far = Window.partitionBy(key, "_hour").orderBy(time).rowsBetween(Window.unboundedPreceding, 0 if including else -1)
+    latest = F.max(F.when(F.col("_value").isNotNull(), F.struct(F.col(time).alias("t"), F.col("_value").alias("v"))))
+    hours = hourly.groupBy(key, "_hour").agg(latest.alias("_latest"))
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(key, "_hour", F.last("_latest.v", ignorenulls=True).over(earlier).alias("_carried"))
+    inside = hourly.withColumn("_inside", F.last("_value", ignorenulls=True).over(so_far))
+    joined = inside.join(carried, [key, "_hour"])
+    return joined.withColumn(out, F.coalesce("_inside", "_carried")).drop("_hour", "_value", "_inside", "_carried")

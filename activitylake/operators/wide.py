@@ -132,9 +132,14 @@ def split_agreeing(
     missing_as: str | None = "nan",
 ) -> tuple[DataFrame, DataFrame]:
     """``(table, set_aside)`` from ``rows_per_key``."""
+    agreeing, set_aside = split_rows(per_key, key)
+    return pack(agreeing, key, families, prefixes, missing_as), set_aside
+
+
+def split_rows(per_key: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The one row of each agreeing key, and ``(key, rows)`` of the others, from ``rows_per_key``."""
     agree = F.col("_least") == F.col("_most")
-    table = pack(per_key.where(agree).select(key, "_least.*"), key, families, prefixes, missing_as)
-    return table, per_key.where(~agree).select(key, "rows")
+    return per_key.where(agree).select(key, "_least.*"), per_key.where(~agree).select(key, "rows")
 
 
 def key_conflicts(flat: DataFrame, key: str) -> DataFrame:

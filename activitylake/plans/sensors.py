@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from activitylake import config
 from activitylake.functions import json_codec
-from activitylake.sources import topic
+from activitylake.operators.ordered import with_last
+from activitylake.sources import files, topic
 
 TOPIC_DUMP = "sensor_messages"
 TOPIC_NAME = "sensor_data"
 WINDOW = "1 minute"
+NORMAL_TEMPERATURE = (20, 30)
+NORMAL_HUMIDITY = (30, 70)
 
 
 def read_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +130,34 @@ def sensor_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(read_sensor_messages(spark, tables_dir))
 
 
+def sensor_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every reading with an event time to a new topic folder, then read that topic back."""
+    folder = files.new_location(spark, "published_readings")
+    topic.write_messages(sensor_encode(spark, tables_dir), folder, TOPIC_NAME)
+    published = topic.read_messages(spark, folder).select("key", "value")
+    return json_codec.with_reading(published).select("key", *json_codec.READING_FIELDS)
+
+
+def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: messages, distinct readings, readings out of range, and the longest silence in seconds."""
+    readings = decode(read_sensor_messages(spark, tables_dir)).where("sensor_id is not null and timestamp is not null")
+    distinct = readings.groupBy("sensor_id", "timestamp", "temperature", "humidity").agg(F.count("*").alias("n"))
+    outside = ~F.coalesce(F.col("temperature").between(*NORMAL_TEMPERATURE), F.lit(True))
+    outside |= ~F.coalesce(F.col("humidity").between(*NORMAL_HUMIDITY), F.lit(True))
+    moments = distinct.groupBy("sensor_id", "timestamp").agg(
+        F.sum("n").alias("n"), F.count("*").alias("readings"), F.sum(outside.cast("bigint")).alias("outside")
+    )
+    moments = with_last(moments, "sensor_id", "timestamp", F.unix_seconds("timestamp"), "before")
+    return moments.groupBy("sensor_id").agg(
+        F.sum("n").alias("messages"),
+        F.sum("readings").alias("readings"),
+        F.sum("outside").alias("out_of_range"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.max(F.unix_seconds("timestamp") - F.col("before")).alias("longest_silence"),
+    )
+
+
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
 _TEXT = "try(decode(value))"
@@ -184,3 +215,22 @@ FROM decoded
 WHERE is_object AND sensor_id IS NOT NULL AND ts IS NOT NULL AND epoch(arrival) - epoch(ts) > 600
 GROUP BY sensor_id
 """
+
+SENSOR_TOPIC_PUBLISH_SQL = (
+    f"WITH {_DECODED_SQL} SELECT NULL, sensor_id, temperature, humidity, ts FROM decoded WHERE ts IS NOT NULL"
+)
+
+SENSOR_LATEST_SQL = f"""
+WITH {_DECODED_SQL}
+SELECT sensor_id, temperature, humidity, ts FROM decoded WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC, arrival DESC, partition DESC, "offset" DESC) = 1
+"""
+
+SENSOR_HEALTH_REPORT_SQL = f"""
+WITH {_DECODED_SQL},
+r AS (SELECT sensor_id, ts, temperature, humidity, count(*) AS n FROM decoded
+      WHERE sensor_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, epoch(ts) - epoch(lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts)) AS gap FROM r)
+SELECT sensor_id, sum(n)::BIGINT, count(*), count(*) FILTER (temperature NOT BETWEEN 20 AND 30 OR humidity NOT BETWEEN 30 AND 70),
+  min(ts), max(ts), CAST(CASE WHEN count(DISTINCT ts) > 1 THEN max(gap) END AS BIGINT) FROM g GROUP BY sensor_id
+"""

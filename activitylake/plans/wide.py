@@ -9,6 +9,7 @@ deletes against that table. Cells are text, so numeric filters parse them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from activitylake import config
@@ -168,6 +169,18 @@ def wide_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.save_table(spark, final, "activity_wide_final", sort_within=["row_key"])
 
 
+def changed_rows_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole row, after all changes, of every key named in the change log.
+
+    Only the named keys' rows are loaded and changed.
+    """
+    changes = read_cell_changes(spark, tables_dir)
+    keys = changes.select("row_key").distinct()
+    named = read_flat(spark, tables_dir).join(keys, F.col("activity_id") == F.col("row_key"), "left_semi")
+    final = wide.apply_changes(wide.load(named, "activity_id")[0], changes).withColumn("found", F.lit(True))
+    return keys.join(final, "row_key", "left").select("row_key", F.coalesce("found", F.lit(False)).alias("found"), "activity", "details")
+
+
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
 _CELLS = [(f, q) for f, qs in wide.FAMILIES.items() for q in qs]
@@ -275,6 +288,12 @@ WIDE_UPSERT_CELLS_SQL = "WITH " + _final_sql(False) + "SELECT * FROM final"
 
 WIDE_ACTIVITY_BUILD_SQL = "WITH " + _final_sql(True) + "SELECT * FROM final"
 
+CHANGED_ROWS_LOOKUP_SQL = (
+    "WITH " + _final_sql(True)
+    + "SELECT row_key, f.row_key IS NOT NULL, f.activity, f.details "
+    "FROM (SELECT DISTINCT row_key FROM cell_changes) LEFT JOIN final f USING (row_key)"
+)
+
 SEARCH_TERMS_AFTER_CHANGES_SQL = (
     "WITH " + _final_sql(True)
     + "SELECT row_key, activity.search_term AS search_term FROM final "

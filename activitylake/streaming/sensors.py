@@ -179,6 +179,34 @@ def sensor_watermark_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out + "/means")
 
 
+def latest_readings(messages: DataFrame, table_path: str, checkpoint_dir: str, available_now: bool = True):
+    """Keep the reading with the latest event time of every sensor, one row each.
+
+    Every batch saves the whole table as a new ``version`` under ``table_path``, so a
+    replayed batch writes the same version again. State is one row per sensor.
+    """
+    arrived = messages.select("partition", "offset", F.col("timestamp").alias("arrival"), "value")
+    readings = json_codec.with_reading(arrived).where("sensor_id is not null and timestamp is not null")
+    order = F.struct("timestamp", "arrival", "partition", "offset", "temperature", "humidity")
+    latest = readings.groupBy("sensor_id").agg(F.max(order).alias("latest"))
+    latest = latest.select("sensor_id", "latest.temperature", "latest.humidity", "latest.timestamp")
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
+
+    writer = latest.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint_dir)
+    return _finish((_start(writer, None, available_now),), available_now)[0]
+
+
+def sensor_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's current reading, kept by a stream that goes on where its last run stopped."""
+    out, checkpoints = _landing_folders(spark, tables_dir, "sensor_latest")
+    latest_readings(topic.stream_messages(spark, config.table_path(tables_dir, sensors.TOPIC_DUMP)), out + "/table", checkpoints)
+    versions = spark.read.parquet(out + "/table")
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+
+
 def sensor_complete_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the whole topic dump in complete mode and return the final window means.
 
