@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activitylake import config
+from activitylake.functions.numbers import parse_decimal
 from activitylake.operators import cleaning, profile as profiling, ranking
+from activitylake.operators.correlation import rank_correlations
 from activitylake.sources import files
 
 SURVEY_COLUMNS = [
@@ -24,6 +26,8 @@ FLAGS = ["owns_property"]
 FLAG_NUMBERS = ["debt"]
 NUMBERS = ["income", "total_time_spent", "productivity_loss"]
 
+MEASURES = ["age", "income", "number_of_sessions", "productivity_loss", "total_time_spent"]
+
 SURVEY_SCHEMA = files.all_text_schema(SURVEY_COLUMNS)
 
 def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,6 +209,12 @@ def infer_survey_schema(spark: SparkSession, csv_path: str) -> DataFrame:
     return files.schema_report(spark, files.read_csv(spark, csv_path, infer=True))
 
 
+def usage_rank_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which survey measures rise and fall together, over complete rows without repeats."""
+    complete = cleaning.drop_null_rows(cleaning.dedup_rows(read_survey(spark, tables_dir)))
+    return rank_correlations(complete, {m: parse_decimal(m) for m in MEASURES})
+
+
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
 _NUMBER = r"'^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$'"
@@ -301,3 +311,19 @@ PRODUCTIVITY_LOSS_BY_PLATFORM_SQL = (
 TIME_SPENT_BY_PLATFORM_SQL = (
     f"WITH {_CLEANED} SELECT platform, avg(total_time_spent) AS avg_time_spent FROM cleaned GROUP BY platform"
 )
+
+
+def _pair_sql(a: str, b: str) -> str:
+    number = lambda c: f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+    rank = lambda c: f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0"
+    return f"""SELECT '{a}', '{b}', count(*), CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(rx, ry) END
+FROM (SELECT x, y, {rank('x')} AS rx, {rank('y')} AS ry FROM (SELECT {number(a)} AS x, {number(b)} AS y FROM complete)
+      WHERE x IS NOT NULL AND y IS NOT NULL)"""
+
+
+USAGE_RANK_CORRELATIONS_SQL = (
+    "WITH complete AS (SELECT DISTINCT * FROM usage_survey WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in SURVEY_COLUMNS)
+    + ")\n"
+    + "\nUNION ALL ".join(_pair_sql(a, b) for k, a in enumerate(MEASURES) for b in MEASURES[k + 1 :])
+)

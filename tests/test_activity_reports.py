@@ -6,6 +6,7 @@ import pytest
 
 from activitylake.plans import activities as a
 from activitylake.plans import sensors as s
+from activitylake.plans import usage as u
 from activitylake.plans import wide as w
 from activitylake.streaming import sensors as streams
 from tests.conftest import assert_same_rows, tables
@@ -15,6 +16,7 @@ CASES = [
     (a.daily_active_users, a.DAILY_ACTIVE_USERS_SQL, ["activity_docs"]),
     (a.user_sessions, a.USER_SESSIONS_SQL, ["activity_docs"]),
     (a.top_search_terms, a.TOP_SEARCH_TERMS_SQL, ["activity_docs"]),
+    (u.usage_rank_correlations, u.USAGE_RANK_CORRELATIONS_SQL, ["usage_survey"]),
     (w.changed_rows_lookup, w.CHANGED_ROWS_LOOKUP_SQL, ["activity_rows", "cell_changes"]),
     (s.sensor_topic_publish, s.SENSOR_TOPIC_PUBLISH_SQL, ["sensor_messages"]),
     (s.sensor_health_report, s.SENSOR_HEALTH_REPORT_SQL, ["sensor_messages"]),
