@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from activitylake import config
 from activitylake.plans import sensors, usage
 from activitylake.streaming import sensors as streams
 from tests.conftest import tables
@@ -57,11 +58,13 @@ def test_encoded_messages_decode_to_the_same_readings(spark, scale):
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
 
 
-def test_clean_load_saves_the_raw_profile(spark):
-    from activitylake.sources import files
-
+def test_clean_load_replaces_its_own_folder_but_never_its_input(spark):
+    folder = f"{config.workspace_root(spark)}/usage_clean_load"
+    usage.usage_clean_load(spark, tables("odd"))
     cleaned = usage.usage_clean_load(spark, tables("sf0.001"))
-    profile = files.current_table(spark, "usage_profile")
+    profile = spark.read.parquet(f"{folder}/profile")
+    with pytest.raises(ValueError, match="refusing"):
+        usage.save_cleaned(spark, spark.read.schema(usage.SURVEY_SCHEMA).parquet(f"{folder}/cleaned"), folder)
     assert sorted(r["column_name"] for r in profile.collect()) == sorted(usage.SURVEY_COLUMNS)
     expected = usage.clean_survey(usage.read_survey(spark, tables("sf0.001")))
     assert cleaned.exceptAll(expected).count() == 0 and expected.exceptAll(cleaned).count() == 0
