@@ -144,6 +144,7 @@ def usage_csv_clean_load(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def save_cleaned(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Save the profile and the cleaned rows of a raw survey in ``folder``, replacing an earlier run's."""
+    files.refuse_own_input(raw, folder)
     files.write_parquet(profiling.profile(raw), f"{folder}/profile", mode="overwrite")
     return spark.read.parquet(files.write_parquet(clean_survey(raw), f"{folder}/cleaned", mode="overwrite"))
 

@@ -106,7 +106,8 @@ def input_roots(df: DataFrame) -> list[str]:
     return roots
 
 
-def _refuse_own_input(df: DataFrame, destination: str) -> None:
+def refuse_own_input(df: DataFrame, destination: str) -> None:
+    """Raise if writing to ``destination`` could change a table that ``df`` reads."""
     dest = _normalise(destination)
     for root in input_roots(df):
         src = _normalise(root)
@@ -125,7 +126,7 @@ def write_parquet(
     Changing a folder that ``df`` reads is refused. By default the folder must be new.
     """
     if mode != "errorifexists":
-        _refuse_own_input(df, path)
+        refuse_own_input(df, path)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
