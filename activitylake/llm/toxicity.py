@@ -21,9 +21,10 @@ from activitylake.sources import files
 
 BITS = 20
 TRAINING_TEXTS = 20_000
-PASSES = 3
+PASSES = 5
+TOXIC_WEIGHT = 3  # how much more a toxic text counts in learning, as such texts are rare
 RATE, SMOOTHING = 1.0, 1.0
-L1, L2 = 4.0, 0.0
+L1, L2 = 8.0, 0.0
 BIAS = 0  # every text has feature 0
 
 
@@ -66,7 +67,7 @@ class Ftrl:
 
     def learn(self, at: np.ndarray, label: int) -> None:
         w = self.weights(at)
-        slope = probability(w.sum()) - label
+        slope = (probability(w.sum()) - label) * (TOXIC_WEIGHT if label else 1)
         n = self.n[at]
         self.z[at] += slope - (np.sqrt(n + slope**2) - np.sqrt(n)) / RATE * w
         self.n[at] = n + slope**2
