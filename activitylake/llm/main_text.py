@@ -2,7 +2,8 @@
 
 A page is read as a sequence of words and tags. Words score for content or
 against it, tags score against it, and one linear scan finds the contiguous
-stretch with the highest total. The weights come from pages that mark their own
+stretch with the highest total. Boilerplate within an article neither adds to it
+nor breaks it in two. The weights come from pages that mark their own
 content with a single ``article`` element: how often words below each element, and
 each tag, lie inside it. Known boilerplate inside the stretch, such as a form or
 reader comments, is left out of the text.
@@ -25,6 +26,7 @@ from activitylake.sources import files
 
 TRAINING_PAGES = 2000
 UNKNOWN_TAG = 0.8  # weight of a tag that no labelled page has
+OUTSIDE, ARTICLE, PASSED_OVER = range(3)  # where an element lies; the last is boilerplate within an article
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -59,6 +61,7 @@ class Piece:
     block: bool = False  # whether the tag separates words
     text: str = ""
     inside: tuple[str, ...] = field(default=())
+    passed_over: bool = False  # whether it belongs to boilerplate within an article
 
 
 def signature(name: str, attributes: str) -> str:
@@ -75,24 +78,26 @@ def is_boilerplate(element: str) -> bool:
 def pieces(html: str) -> Iterator[Piece]:
     """The page's texts and tags in order; scripts, styles and comments are skipped."""
     opened: list[str] = []
+    zones = [OUTSIDE]  # of the page and of each open element
     at = 0
 
     def shut(name: str, within: int = 0) -> None:
         for k in range(len(opened) - 1, within - 1, -1):
             if opened[k].split(".", 1)[0] == name:
-                del opened[k:]
+                del opened[k:], zones[k + 1 :]
                 return
 
     for m in TOKEN.finditer(html):
         if m.start() > at:
-            yield Piece(text=html[at : m.start()], inside=tuple(opened))
+            yield Piece(text=html[at : m.start()], inside=tuple(opened), passed_over=zones[-1] == PASSED_OVER)
         at = m.end()
         if not m["name"]:
             continue
         name = m["name"].lower()
         if m["close"]:
+            over = zones[-1] == PASSED_OVER
             shut(name)
-            yield Piece(tag="/" + name, block=name not in INLINE)
+            yield Piece(tag="/" + name, block=name not in INLINE, passed_over=over)
             continue
         element = signature(name, m["attributes"]) if m["attributes"].strip(" /") else name
         if name in ENDS_PARAGRAPH:
@@ -100,11 +105,17 @@ def pieces(html: str) -> Iterator[Piece]:
         elif name in CLOSES_ITSELF:
             lists = [k for k, e in enumerate(opened) if e.split(".", 1)[0] in ("ul", "ol", "dl", "table")]
             shut(CLOSES_ITSELF[name], lists[-1] if lists else 0)
-        yield Piece(tag=element, block=name not in INLINE)
+        zone = zones[-1]
+        if zone == ARTICLE and is_boilerplate(element):
+            zone = PASSED_OVER
+        elif zone == OUTSIDE and name in ("article", "main"):
+            zone = ARTICLE
+        yield Piece(tag=element, block=name not in INLINE, passed_over=zone == PASSED_OVER)
         if name not in EMPTY:
             opened.append(element)
+            zones.append(zone)
     if at < len(html):
-        yield Piece(text=html[at:], inside=tuple(opened))
+        yield Piece(text=html[at:], inside=tuple(opened), passed_over=zones[-1] == PASSED_OVER)
 
 
 def count_page(html: str) -> Counter:
@@ -152,7 +163,9 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     best = total = 0.0
     start = first = last = 0
     for k, piece in enumerate(page):
-        if piece.tag:  # a tag never speaks for content: at best it costs nothing
+        if piece.passed_over:
+            score = 0.0
+        elif piece.tag:  # a tag never speaks for content: at best it costs nothing
             score = min(0.0, weights.get(piece.tag, UNKNOWN_TAG) - 1) / 2
         else:
             known = min([weights.get(">" + e, 0.0) for e in piece.inside], default=0.0)

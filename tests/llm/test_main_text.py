@@ -36,6 +36,14 @@ def test_boilerplate_of_many_kinds():
         assert main_text.main_text(PAGE.format(wrapped + comments), weights) == TEXT
 
 
+def test_long_boilerplate_within_an_article():
+    # A made-up reader comment and link list, both longer than the text around them.
+    for between in ('<div class="comments"><p>' + "A reader writes much. " * 50 + "</p></div>", "<aside><ul>" + "<li><a href=x>Other</a>" * 300 + "</ul></aside>"):
+        for name in ("article", "main"):
+            page = PAGE.format(f"<{name}><p>The first part.</p>{between}<p>The second part.</p></{name}>")
+            assert main_text.main_text(page, {}) == "The first part. The second part."
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain words"), (4, "<p>never <b>closed"), (5, "a < b <"), (6, '<p title="x>y'), (None, PAGE.format("")), (4, "<p>never <b>closed")]
     frame = spark.createDataFrame([(i, h, "x") for i, h in pages], "page_id long, html string, text string")
