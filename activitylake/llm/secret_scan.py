@@ -3,8 +3,8 @@
 Each text is scanned for assigned secrets, access keys and long hexadecimal
 strings. Parts that look URL-encoded, Unicode-escaped or base64-encoded are then
 decoded, unpacked if they are compressed, and scanned again, and so on until no
-new layer turns up; a layer that was already seen is not followed twice. What is
-found in a layer is reported at the characters of the text that encode it.
+new layer turns up; a layer that was already seen at the same place is not followed
+twice. What is found in a layer is reported at the characters of the text that encode it.
 """
 
 from __future__ import annotations
@@ -148,11 +148,12 @@ def find_secrets(text: str | None) -> list[dict]:
     if not text:
         return []
     plain = set(matches(text))
-    found, todo, seen = set(plain), [Layer(text)], {text}
+    found, todo, seen = set(plain), [Layer(text)], {(text, 0, len(text))}
     while todo:
         for below in _decoded(todo.pop()):
-            if below.text not in seen:
-                seen.add(below.text)
+            place = (below.text, *below.outer(0, len(below.text)))
+            if place not in seen:
+                seen.add(place)
                 todo.append(below)
                 found |= {(*below.outer(start, end), kind) for start, end, kind in matches(below.text)}
     ordered = sorted(found, key=lambda s: (s[0], s[2], s[1]))

@@ -64,6 +64,15 @@ def test_spans_of_decoded_secrets_are_narrow():
     assert len(part) <= 13 and text.index(part) > 20
 
 
+@pytest.mark.parametrize("encoded", [PACKED, base64.b64encode(HIDDEN.encode()).decode()])
+def test_every_copy_of_an_encoded_secret_is_found(encoded):
+    text = f"one {encoded} two {encoded} three {encoded}"
+    starts = [m.start() for m in re.finditer(re.escape(encoded), text)]
+    found = secret_scan.find_secrets(text)
+    for start in starts:
+        assert {s["kind"] for s in found if start <= s["start"] < s["end"] <= start + len(encoded)} >= {"assign", "access"}
+
+
 def test_layers_that_repeat_end():
     text = "%2525252541" * 50 + " " + base64.b64encode(b"A" * 300).decode()
     assert secret_scan.find_secrets(text) == []
