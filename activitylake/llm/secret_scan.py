@@ -1,8 +1,8 @@
 """Find credentials in texts, also inside encoded and compressed parts.
 
 Each text is scanned for assigned secrets, access keys and long hexadecimal
-strings. Parts that look URL-encoded, Unicode-escaped or base64-encoded are then
-decoded, unpacked if they are compressed, and scanned again, and so on until no
+strings. Parts that look URL-encoded, Unicode-escaped or base64-encoded, the latter
+also if wrapped into lines or glued to other characters, are then decoded, unpacked if they are compressed, and scanned again, and so on until no
 new layer turns up; a layer that was already seen at the same place is not followed
 twice. What is found in a layer is reported at the characters of the text that encode it.
 """
@@ -10,7 +10,6 @@ twice. What is found in a layer is reported at the characters of the text that e
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -35,8 +34,13 @@ SHORTEST_ASSIGNED = 6
 
 URL_PART = re.compile(r"%[0-9A-Fa-f]{2}")
 UNICODE_PART = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-READABLE = re.compile(rb"[\x09\x0A\x0D\x20-\x7E\x80-\xFF]*")
+BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)*+={0,2}")  # may be wrapped into lines
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+STANDARD = str.maketrans("-_", "+/")
+PACKED_START = re.compile(r"H4s|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r])|Qlpo|/Td6WFoA")  # gzip, zlib, bzip2 and xz data in base64
+PRINTED = re.compile(rb"[\x20-\x7E]{12}")  # no secret, encoded or not, is shorter
+TEXT = re.compile(rb"[\x80-\xBF]{0,3}(?:[\x09\x0A\x0D\x20-\x7E]|[\xC2-\xF4][\x80-\xBF]{1,3})*+(?:[\xC2-\xF4][\x80-\xBF]{0,2})?")  # UTF-8, perhaps cut at its ends
+OWN_SECRET = re.compile(rb"[\"']?(?:(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16})", re.IGNORECASE)
 LARGEST_LAYER = 64 << 20  # a compressed part that unpacks to more bytes is left as it is
 
 SPANS = "array<struct<kind:string,start:int,end:int,plain:boolean>>"
@@ -99,21 +103,66 @@ def _unicode_character(m: re.Match) -> str | None:
     return chr(code) if code < 0x110000 else None
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data; None for other data."""
+def _unpacked(data: bytes) -> tuple[bytes, int] | None:
+    """The content of gzip, zlib, bzip2 or xz data and the number of bytes that hold it; None for other data."""
     try:
         if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0):
-            unpack = zlib.decompressobj(47).decompress
+            unpacker = zlib.decompressobj(47)
         elif data[:3] == b"BZh":
-            unpack = bz2.BZ2Decompressor().decompress
+            unpacker = bz2.BZ2Decompressor()
         elif data[:6] == b"\xfd7zXZ\x00":
-            unpack = lzma.LZMADecompressor(memlimit=LARGEST_LAYER * 2).decompress
+            unpacker = lzma.LZMADecompressor(memlimit=LARGEST_LAYER * 2)
         else:
             return None
-        content = unpack(data, LARGEST_LAYER + 1)
+        content = unpacker.decompress(data, LARGEST_LAYER + 1)
     except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
         return None
-    return content if len(content) <= LARGEST_LAYER else None
+    return (content, len(data) - len(unpacker.unused_data)) if len(content) <= LARGEST_LAYER else None
+
+
+def _bytes_of(run: str) -> bytes:
+    """What base64 text without padding stands for; a single character left over is ignored."""
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _unpacked_parts(run: str) -> Iterator[tuple[bytes, int, int]]:
+    """(content, start, end) of the compressed parts of a base64 run, wherever they start in it."""
+    at = 0
+    while m := PACKED_START.search(run, at):
+        at = m.start() + 1
+        if len(run) - m.start() > 4096 and _unpacked(_bytes_of(run[m.start() : m.start() + 4096])) is None:
+            continue  # a chance match: its first bytes show that without decoding the rest
+        if (unpacked := _unpacked(_bytes_of(run[m.start() :]))) is None:
+            continue
+        content, used = unpacked
+        while (unpacked := _unpacked(content)) is not None and unpacked[0] != content:
+            content = unpacked[0]
+        if PRINTED.search(content):
+            at = min(m.start() + (used * 8 + 5) // 6, len(run))
+            yield content, m.start(), at
+
+
+def _readable_parts(run: str, lines: list[int]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """(bytes, starts, ends) of the readable parts of a base64 run, whichever of its first four characters it begins at.
+
+    ``lines`` are the places in the run where a new line begins. A line that does not
+    go on with readable text, or that begins with a secret of its own, begins a new part.
+    """
+    for shift in range(4):
+        data = _bytes_of(run[shift:])
+        if not PRINTED.search(data):
+            continue
+        begin, parts = 0, []
+        for line, following in zip(lines, [*lines[1:], len(run)]):
+            before, after = max(line - shift, 0) * 3 // 4, (max(line - shift, 0) * 3 + 3) // 4
+            if not TEXT.fullmatch(data, after, max(following - shift, 0) * 3 // 4) or OWN_SECRET.match(data, after):
+                parts.append((begin, before))
+                begin = after
+        for begin, end in [*parts, (begin, len(data))]:
+            if PRINTED.search(data, begin, end):
+                place = np.arange(begin, end) * 8  # a byte is spread over two characters of six bits
+                yield data[begin:end], shift + place // 6, shift + (place + 7) // 6
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
@@ -124,23 +173,17 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
     if ("\\" in text or "&#" in text) and (below := layer.replaced(UNICODE_PART, _unicode_character)):
         yield below
     for m in BASE64_PART.finditer(text):
-        body = m[0].rstrip("=")
-        body = body[: len(body) - (len(body) % 4 == 1)].replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except (binascii.Error, ValueError):
-            continue
-        packed = False
-        while (content := _unpacked(data)) is not None and content != data:
-            data, packed = content, True
-        if not data or not (packed or READABLE.fullmatch(data)):
-            continue
-        if packed:
-            starts, ends = np.full(len(data), m.start()), np.full(len(data), m.end())
-        else:  # a byte is spread over two characters of six bits
-            place = np.arange(len(data)) * 8
-            starts, ends = m.start() + place // 6, m.start() + (place + 7) // 6 + 1
-        yield layer.inner(data.decode("latin-1"), starts, ends)
+        pieces = [(p.start(), p.end()) for p in BASE64_LINE.finditer(text, m.start(), m.end())]
+        run = "".join(text[start:end] for start, end in pieces).translate(STANDARD)
+        lines = np.cumsum([end - start for start, end in pieces])[:-1].tolist()
+        places = None
+        for data, start, end in _unpacked_parts(run):
+            places = np.concatenate([np.arange(*p) for p in pieces]) if places is None else places
+            last = m.end() if end == len(run) else places[end - 1] + 1  # padding belongs to the part before it
+            yield layer.inner(data.decode("latin-1"), np.full(len(data), places[start]), np.full(len(data), last))
+        for data, starts, ends in _readable_parts(run, lines):
+            places = np.concatenate([np.arange(*p) for p in pieces]) if places is None else places
+            yield layer.inner(data.decode("latin-1"), places[starts], places[ends] + 1)
 
 
 def find_secrets(text: str | None) -> list[dict]:

@@ -73,6 +73,42 @@ def test_every_copy_of_an_encoded_secret_is_found(encoded):
         assert {s["kind"] for s in found if start <= s["start"] < s["end"] <= start + len(encoded)} >= {"assign", "access"}
 
 
+def wrapped(encoded: str, width: int, end: str = "\n") -> str:
+    return end.join(encoded[i : i + width] for i in range(0, len(encoded), width))
+
+
+@pytest.mark.parametrize("width,end", [(76, "\n"), (64, "\r\n"), (20, "\n  ")])
+@pytest.mark.parametrize("packed", [False, True])
+def test_secrets_in_wrapped_base64_are_whole(width, end, packed):
+    value = "".join(hashlib.sha256(bytes([i])).hexdigest().upper() for i in range(4))
+    content = f"some words first, password={value} and {KEY} last".encode()
+    encoded = wrapped(base64.b64encode(gzip.compress(content) if packed else content).decode(), width, end)
+    text = f"before\n{encoded}\n\nafter"
+    found = secret_scan.find_secrets(text)
+    assert [s["kind"] for s in found] == ["assign", "access"]
+    if packed:
+        assert {text[s["start"] : s["end"]] for s in found} == {encoded}
+    else:
+        hidden = "".join(text[found[0]["start"] : found[0]["end"]].split())
+        assert len(value) * 4 / 3 <= len(hidden) <= len(value) * 4 / 3 + 2
+
+
+@pytest.mark.parametrize("before", ["k_", "key", "key_", "path/", "/a/long/path/to/", "x" * 33])
+@pytest.mark.parametrize("encoded", [PACKED, base64.b64encode(HIDDEN.encode()).decode()])
+def test_base64_behind_characters_of_its_alphabet(before, encoded):
+    found = secret_scan.find_secrets(f"see {before}{encoded} there")
+    start = 4 + len(before)
+    assert {s["kind"] for s in found} == {"assign", "access"}
+    assert all(start <= s["start"] < s["end"] <= start + len(encoded) for s in found)
+
+
+def test_lines_after_base64_stay_apart():
+    lines = [base64.b64encode(f"token={c * 12}".encode()).decode() for c in "pqr"]
+    text = "\n".join([*lines, "Regards", "Someone"])
+    spans = [text[s["start"] : s["end"]] for s in secret_scan.find_secrets(text)]
+    assert spans == [line[8:] for line in lines]
+
+
 def test_layers_that_repeat_end():
     text = "%2525252541" * 50 + " " + base64.b64encode(b"A" * 300).decode()
     assert secret_scan.find_secrets(text) == []
