@@ -26,6 +26,8 @@ from activitylake.sources import files
 
 TRAINING_PAGES = 2000
 UNKNOWN_TAG = 0.8  # weight of a tag that no labelled page has
+RARE_IN_CONTENT = -0.5  # weight of an element with three times the share of words outside the content that it has inside
+ALL_WORDS = ">"
 OUTSIDE, ARTICLE, PASSED_OVER = range(3)  # where an element lies; the last is boilerplate within an article
 
 TOKEN = re.compile(
@@ -119,7 +121,7 @@ def pieces(html: str) -> Iterator[Piece]:
 
 
 def count_page(html: str) -> Counter:
-    """(signature, lies in the article) counts of tags, and of words below each element (marked ``>``)."""
+    """(signature, lies in the article) counts of tags, and of words below each element (marked ``>``) and in all."""
     counts: Counter = Counter()
     content = False
     for piece in pieces(html):
@@ -128,13 +130,15 @@ def count_page(html: str) -> Counter:
             edge = piece.tag.lstrip("/").split(".", 1)[0] == "article"
             counts[piece.tag, content and not edge] += 1
         elif words := len(piece.text.split()):
+            labelled = "article" in {e.split(".", 1)[0] for e in piece.inside}
+            counts[ALL_WORDS, labelled] += words
             for element in set(piece.inside):
-                counts[">" + element, "article" in {e.split(".", 1)[0] for e in piece.inside}] += words
+                counts[">" + element, labelled] += words
     return counts
 
 
 def learned_weights(pages: DataFrame, page_id: str, html: str, most: int = TRAINING_PAGES) -> dict[str, float]:
-    """For each signature, the share of its occurrences inside the content, from -1 (none) to 1 (all).
+    """For each signature, how much it speaks for content, from -1 (never inside it) to 1 (never outside).
 
     Learned from at most ``most`` pages with a single ``article`` element, picked
     by a hash of their id.
@@ -154,7 +158,23 @@ def learned_weights(pages: DataFrame, page_id: str, html: str, most: int = TRAIN
 
     counts = chosen.mapInArrow(count, "signature string, inside boolean, n bigint")
     shares = counts.groupBy("signature").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"))
-    return {r.signature: (2 * r.inside - r.n) / r.n for r in shares.collect()}
+    return weights_of({r.signature: (r.inside, r.n - r.inside) for r in shares.collect()})
+
+
+def weights_of(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """Weights from how often each signature occurs inside and outside the content.
+
+    Words below an element count as shares of all words inside and of all outside. So
+    elements around the whole page weigh nothing, however much boilerplate it has.
+    """
+    inside, outside = counts.get(ALL_WORDS, (0, 0))
+    weights = {}
+    for name, (within, without) in counts.items():
+        if not name.startswith(">"):
+            weights[name] = (within - without) / (within + without)
+        elif name != ALL_WORDS and inside and outside:
+            weights[name] = (within * outside - without * inside) / (within * outside + without * inside)
+    return weights
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
@@ -169,7 +189,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
             score = min(0.0, weights.get(piece.tag, UNKNOWN_TAG) - 1) / 2
         else:
             known = min([weights.get(">" + e, 0.0) for e in piece.inside], default=0.0)
-            content = known >= 0 and not any(map(is_boilerplate, piece.inside))
+            content = known > RARE_IN_CONTENT and not any(map(is_boilerplate, piece.inside))
             score = len(piece.text.split()) * (1.0 if content else min(known, -0.5))
         if total <= 0:
             total, start = 0.0, k

@@ -44,6 +44,17 @@ def test_long_boilerplate_within_an_article():
             assert main_text.main_text(page, {}) == "The first part. The second part."
 
 
+def test_labelled_pages_with_more_boilerplate_than_content(spark):
+    # Made-up pages: the comments and the menu hold most of the words.
+    rest = '<div class="talk"><p>' + "A reader says this. " * 60 + "</p></div>"
+    page = "<html><body><div class=page><ul class=top>" + "<li><a href=x>Other page</a>" * 40 + "</ul>{}" + rest + "</div></body></html>"
+    text = " ".join(f"Sentence {i} of the text." for i in range(20))
+    pages = [(i, page.format(f"<article><h1>Title {i}</h1><p>{text}</p></article>")) for i in range(5)]
+    frame = spark.createDataFrame(pages, "page_id long, html string")
+    weights = main_text.learned_weights(frame, "page_id", "html")
+    assert [main_text.main_text(html, weights) for _, html in pages] == [f"Title {i} {text}" for i in range(5)]
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain words"), (4, "<p>never <b>closed"), (5, "a < b <"), (6, '<p title="x>y'), (None, PAGE.format("")), (4, "<p>never <b>closed")]
     frame = spark.createDataFrame([(i, h, "x") for i, h in pages], "page_id long, html string, text string")
