@@ -6,7 +6,7 @@ stretch with the highest total. Boilerplate within an article neither adds to it
 nor breaks it in two. The weights come from pages that mark their own
 content with a single ``article`` element: how often words below each element, and
 each tag, lie inside it. Known boilerplate inside the stretch, such as a form or
-reader comments, is left out of the text.
+reader comments, is left out of the text, unless it is what holds the article.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,6 @@ TRAINING_PAGES = 2000
 UNKNOWN_TAG = 0.8  # weight of a tag that no labelled page has
 RARE_IN_CONTENT = -0.5  # weight of an element with three times the share of words outside the content that it has inside
 ALL_WORDS = ">"
-OUTSIDE, ARTICLE, PASSED_OVER = range(3)  # where an element lies; the last is boilerplate within an article
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -53,6 +53,7 @@ BOILERPLATE_NAMES = set(
     "disqus footer form gdpr header menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = set("comment comments disqus replies respond".split())
 
 
 @dataclass
@@ -63,7 +64,23 @@ class Piece:
     block: bool = False  # whether the tag separates words
     text: str = ""
     inside: tuple[str, ...] = field(default=())
-    passed_over: bool = False  # whether it belongs to boilerplate within an article
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element and the range of the page's pieces that it covers."""
+
+    signature: str
+    around: Element | None  # its parent
+    begin: int
+    end: int = 0
+    suspect: bool = False  # whether it looks like boilerplate
+    suspects: int = 0  # how many elements around it do
+    in_article: bool = False
+
+    @property
+    def name(self) -> str:
+        return self.signature.split(".", 1)[0]
 
 
 def signature(name: str, attributes: str) -> str:
@@ -77,54 +94,102 @@ def is_boilerplate(element: str) -> bool:
     return name in BOILERPLATE_ELEMENTS or (name not in ("html", "body", "article", "main") and not BOILERPLATE_NAMES.isdisjoint(words))
 
 
-def pieces(html: str) -> Iterator[Piece]:
-    """The page's texts and tags in order; scripts, styles and comments are skipped."""
-    opened: list[str] = []
-    zones = [OUTSIDE]  # of the page and of each open element
+def read_page(html: str) -> tuple[list[Piece], list[Element]]:
+    """The page's texts and tags in order, and its elements; scripts, styles and comments are skipped."""
+    pieces: list[Piece] = []
+    elements: list[Element] = []
+    opened: list[Element] = []
+    names: list[str] = []  # signatures of the open elements
     at = 0
 
-    def shut(name: str, within: int = 0) -> None:
+    def shut(name: str, within: int = 0, closing_tag: int = 0) -> None:
         for k in range(len(opened) - 1, within - 1, -1):
-            if opened[k].split(".", 1)[0] == name:
-                del opened[k:], zones[k + 1 :]
+            if opened[k].name == name:
+                for element in opened[k:]:
+                    element.end = len(pieces) + closing_tag
+                del opened[k:], names[k:]
                 return
 
     for m in TOKEN.finditer(html):
         if m.start() > at:
-            yield Piece(text=html[at : m.start()], inside=tuple(opened), passed_over=zones[-1] == PASSED_OVER)
+            pieces.append(Piece(text=html[at : m.start()], inside=tuple(names)))
         at = m.end()
         if not m["name"]:
             continue
         name = m["name"].lower()
         if m["close"]:
-            over = zones[-1] == PASSED_OVER
-            shut(name)
-            yield Piece(tag="/" + name, block=name not in INLINE, passed_over=over)
+            shut(name, closing_tag=1)
+            pieces.append(Piece(tag="/" + name, block=name not in INLINE))
             continue
-        element = signature(name, m["attributes"]) if m["attributes"].strip(" /") else name
+        tag = signature(name, m["attributes"]) if m["attributes"].strip(" /") else name
         if name in ENDS_PARAGRAPH:
             shut("p")
         elif name in CLOSES_ITSELF:
-            lists = [k for k, e in enumerate(opened) if e.split(".", 1)[0] in ("ul", "ol", "dl", "table")]
+            lists = [k for k, e in enumerate(names) if e.split(".", 1)[0] in ("ul", "ol", "dl", "table")]
             shut(CLOSES_ITSELF[name], lists[-1] if lists else 0)
-        zone = zones[-1]
-        if zone == ARTICLE and is_boilerplate(element):
-            zone = PASSED_OVER
-        elif zone == OUTSIDE and name in ("article", "main"):
-            zone = ARTICLE
-        yield Piece(tag=element, block=name not in INLINE, passed_over=zone == PASSED_OVER)
+        element = Element(tag, opened[-1] if opened else None, len(pieces), len(pieces) + 1, is_boilerplate(tag))
+        if around := element.around:
+            element.suspects = around.suspects + around.suspect
+            element.in_article = around.in_article or around.name in ("article", "main")
+        elements.append(element)
+        pieces.append(Piece(tag=tag, block=name not in INLINE))
         if name not in EMPTY:
             opened.append(element)
-            zones.append(zone)
+            names.append(tag)
     if at < len(html):
-        yield Piece(text=html[at:], inside=tuple(opened), passed_over=zones[-1] == PASSED_OVER)
+        pieces.append(Piece(text=html[at:], inside=tuple(names)))
+    for element in opened:
+        element.end = len(pieces)
+    return pieces, elements
+
+
+def _outermost(elements: list[Element], wrappers: set[Element]) -> list[Element]:
+    """Elements that look like boilerplate and are neither wrappers nor within another such element."""
+    found: list[Element] = []
+    for element in elements:
+        if element.suspect and element not in wrappers and (not found or element.begin >= found[-1].end):
+            found.append(element)
+    return found
+
+
+def content_wrappers(elements: list[Element], before: list[int]) -> set[Element]:
+    """Elements that look like boilerplate but hold the page's content, such as a form around everything.
+
+    These are the ones around the page's article or main element, or else those with
+    most of its words, if next to nothing is left outside all boilerplate. ``before``
+    has the number of words before each piece.
+    """
+    size = lambda e: before[e.end] - before[e.begin]
+    free = lambda outermost: before[-1] - sum(map(size, outermost))
+    is_comments = lambda e: not COMMENT_NAMES.isdisjoint(e.signature.split("."))
+    may_wrap = lambda e: e.name == "form" or e.name not in BOILERPLATE_ELEMENTS
+    wrappers: set[Element] = set()
+    outermost = _outermost(elements, wrappers)
+    articles = [e for e in elements if e.name in ("article", "main")]
+    if articles:
+        article = min(articles, key=lambda e: (e.suspects, -size(e)))
+        if not article.suspects:
+            return wrappers
+        around, element = [], article
+        while element := element.around:
+            around += [element] if element.suspect else []
+        left = free(outermost)
+        if size(article) > left and all(may_wrap(e) and not (left and is_comments(e)) for e in around):
+            return set(around)
+    while possible := [e for e in outermost if may_wrap(e) and not is_comments(e)]:
+        largest = max(possible, key=size)
+        if size(largest) * 2 <= before[-1] or free(outermost) * 10 >= size(largest):
+            break
+        wrappers.add(largest)
+        outermost = _outermost(elements, wrappers)
+    return wrappers
 
 
 def count_page(html: str) -> Counter:
     """(signature, lies in the article) counts of tags, and of words below each element (marked ``>``) and in all."""
     counts: Counter = Counter()
     content = False
-    for piece in pieces(html):
+    for piece in read_page(html)[0]:
         if piece.tag:
             content = piece.tag.split(".", 1)[0] == "article" or (content and piece.tag != "/article")
             edge = piece.tag.lstrip("/").split(".", 1)[0] == "article"
@@ -179,29 +244,38 @@ def weights_of(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The words of the page's best-scoring stretch, joined by single spaces."""
-    page = list(pieces(html or ""))
+    page, elements = read_page(html or "")
+    words = [len(piece.text.split()) for piece in page]
+    wrappers = content_wrappers(elements, [0, *accumulate(words)])
+    wrapping = {e.signature for e in wrappers}
+    boilerplate, passed_over = bytearray(len(page)), bytearray(len(page))
+    for element in _outermost(elements, wrappers):
+        covered = slice(element.begin, element.end)
+        boilerplate[covered] = b"\1" * (element.end - element.begin)
+        if element.in_article:
+            passed_over[covered] = boilerplate[covered]
     best = total = 0.0
     start = first = last = 0
     for k, piece in enumerate(page):
-        if piece.passed_over:
+        if passed_over[k]:
             score = 0.0
         elif piece.tag:  # a tag never speaks for content: at best it costs nothing
             score = min(0.0, weights.get(piece.tag, UNKNOWN_TAG) - 1) / 2
         else:
-            known = min([weights.get(">" + e, 0.0) for e in piece.inside], default=0.0)
-            content = known > RARE_IN_CONTENT and not any(map(is_boilerplate, piece.inside))
-            score = len(piece.text.split()) * (1.0 if content else min(known, -0.5))
+            known = min([weights.get(">" + e, 0.0) for e in piece.inside if e not in wrapping], default=0.0)
+            content = known > RARE_IN_CONTENT and not boilerplate[k]
+            score = words[k] * (1.0 if content else min(known, -0.5))
         if total <= 0:
             total, start = 0.0, k
         total += score
         if total > best:
             best, first, last = total, start, k + 1
     out = []
-    for piece in page[first:last]:
-        if piece.tag:
-            out.append(" " if piece.block else "")
-        elif not any(map(is_boilerplate, piece.inside)):
-            out.append(unescape(piece.text))
+    for k in range(first, last):
+        if page[k].tag:
+            out.append(" " if page[k].block else "")
+        elif not boilerplate[k]:
+            out.append(unescape(page[k].text))
     return " ".join("".join(out).split())
 
 

@@ -44,6 +44,23 @@ def test_long_boilerplate_within_an_article():
             assert main_text.main_text(page, {}) == "The first part. The second part."
 
 
+def test_content_within_elements_that_look_like_boilerplate():
+    head, body = PAGE.split("<body>")
+    body = body.replace("</body></html>", "")
+    for wrapper in ('<form id="aspnetForm">{}</form>', '<div class="layout with-sidebar">{}</div>', '<form><div class="has-menu">{}</div></form>'):
+        for inner in ("<article>{}</article>", "<main>{}</main>", '<div class="post">{}</div>'):
+            html = head.format() + "<body>" + wrapper.format(body.format(inner.format(ARTICLE.replace("<form>", "<aside>").replace("</form>", "</aside>"))))
+            for weights in ({}, {">form": -1.0, ">div.layout.sidebar.with": -1.0}):
+                assert main_text.main_text(html, weights) == TEXT, (wrapper, inner)
+
+
+def test_articles_within_comments_are_no_content():
+    # Made-up reader comments, each in an article element of its own.
+    comments = '<section id="comments">' + "<article><p>A reader says many more words than the text has.</p></article>" * 9 + "</section>"
+    for inner in ("<article>{}</article>", '<div class="post">{}</div>'):
+        assert main_text.main_text(PAGE.format(inner.format(ARTICLE) + comments), {}) == TEXT
+
+
 def test_labelled_pages_with_more_boilerplate_than_content(spark):
     # Made-up pages: the comments and the menu hold most of the words.
     rest = '<div class="talk"><p>' + "A reader says this. " * 60 + "</p></div>"
