@@ -2,8 +2,8 @@
 
 A page is read as a sequence of words and tags. Words score for content or
 against it, tags score against it, and one linear scan finds the contiguous
-stretch with the highest total. Boilerplate within an article neither adds to it
-nor breaks it in two. The weights come from pages that mark their own
+stretch with the highest total. Boilerplate within an article, or between two parts
+of a text, neither adds to it nor breaks it in two. The weights come from pages that mark their own
 content with a single ``article`` element: how often words below each element, and
 each tag, lie inside it. Known boilerplate inside the stretch, such as a form or
 reader comments, is left out of the text, unless it is what holds the article.
@@ -53,6 +53,7 @@ BOILERPLATE_NAMES = set(
     "disqus footer form gdpr header menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+FRAME_NAMES = set("footer menu nav navbar navigation".split())
 COMMENT_NAMES = set("comment comments disqus replies respond".split())
 
 
@@ -77,6 +78,7 @@ class Element:
     suspect: bool = False  # whether it looks like boilerplate
     suspects: int = 0  # how many elements around it do
     in_article: bool = False
+    frame: bool = False  # whether it is the page itself, with a menu or footer of its own, and not a text
 
     @property
     def name(self) -> str:
@@ -131,6 +133,7 @@ def read_page(html: str) -> tuple[list[Piece], list[Element]]:
         if around := element.around:
             element.suspects = around.suspects + around.suspect
             element.in_article = around.in_article or around.name in ("article", "main")
+            around.frame |= element.suspect and not FRAME_NAMES.isdisjoint(tag.split("."))
         elements.append(element)
         pieces.append(Piece(tag=tag, block=name not in INLINE))
         if name not in EMPTY:
@@ -242,18 +245,30 @@ def weights_of(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     return weights
 
 
+def divides_text(element: Element, before: list[int]) -> bool:
+    """Whether content stands on both sides of an element in its parent; ``before`` counts the content before each piece."""
+    around = element.around
+    if around is None or around.frame or around.name in ("html", "body"):
+        return False
+    return before[around.begin] < before[element.begin] and before[element.end] < before[around.end]
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The words of the page's best-scoring stretch, joined by single spaces."""
     page, elements = read_page(html or "")
     words = [len(piece.text.split()) for piece in page]
     wrappers = content_wrappers(elements, [0, *accumulate(words)])
     wrapping = {e.signature for e in wrappers}
+    outermost = _outermost(elements, wrappers)
     boilerplate, passed_over = bytearray(len(page)), bytearray(len(page))
-    for element in _outermost(elements, wrappers):
-        covered = slice(element.begin, element.end)
-        boilerplate[covered] = b"\1" * (element.end - element.begin)
-        if element.in_article:
-            passed_over[covered] = boilerplate[covered]
+    for element in outermost:
+        boilerplate[element.begin : element.end] = b"\1" * (element.end - element.begin)
+    known = [min([weights.get(">" + e, 0.0) for e in piece.inside if e not in wrapping], default=0.0) for piece in page]
+    content = [bool(n) and w > RARE_IN_CONTENT and not b for n, w, b in zip(words, known, boilerplate)]
+    before = [0, *accumulate(content)]
+    for element in outermost:
+        if element.in_article or divides_text(element, before):
+            passed_over[element.begin : element.end] = b"\1" * (element.end - element.begin)
     best = total = 0.0
     start = first = last = 0
     for k, piece in enumerate(page):
@@ -262,9 +277,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
         elif piece.tag:  # a tag never speaks for content: at best it costs nothing
             score = min(0.0, weights.get(piece.tag, UNKNOWN_TAG) - 1) / 2
         else:
-            known = min([weights.get(">" + e, 0.0) for e in piece.inside if e not in wrapping], default=0.0)
-            content = known > RARE_IN_CONTENT and not boilerplate[k]
-            score = words[k] * (1.0 if content else min(known, -0.5))
+            score = words[k] * (1.0 if content[k] else min(known[k], -0.5))
         if total <= 0:
             total, start = 0.0, k
         total += score

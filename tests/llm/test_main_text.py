@@ -39,7 +39,7 @@ def test_boilerplate_of_many_kinds():
 def test_long_boilerplate_within_an_article():
     # A made-up reader comment and link list, both longer than the text around them.
     for between in ('<div class="comments"><p>' + "A reader writes much. " * 50 + "</p></div>", "<aside><ul>" + "<li><a href=x>Other</a>" * 300 + "</ul></aside>"):
-        for name in ("article", "main"):
+        for name in ("article", "main", "div", "section"):
             page = PAGE.format(f"<{name}><p>The first part.</p>{between}<p>The second part.</p></{name}>")
             assert main_text.main_text(page, {}) == "The first part. The second part."
 
@@ -54,6 +54,13 @@ def test_content_within_elements_that_look_like_boilerplate():
                 assert main_text.main_text(html, weights) == TEXT, (wrapper, inner)
 
 
+def test_text_after_comments_is_not_joined_to_the_article():
+    # A made-up reader comment, longer than the text before it.
+    comments = '<div id="comments"><p>' + "A reader writes much. " * 50 + "</p></div>"
+    page = PAGE.format(f'<div class="post">{ARTICLE}</div>{comments}<div class="last">Made with care.</div>')
+    assert main_text.main_text(page, {}) == TEXT
+
+
 def test_articles_within_comments_are_no_content():
     # Made-up reader comments, each in an article element of its own.
     comments = '<section id="comments">' + "<article><p>A reader says many more words than the text has.</p></article>" * 9 + "</section>"
