@@ -1,15 +1,16 @@
 """Link the tool calls of chats to their results, order, validate and serialise them.
 
-Calls and results meet in a hash join on conversation and call id. A call whose
-arguments use another call's result comes after it, which gives every call a level.
+Calls and results meet in a hash join on conversation, call id and occurrence, as a
+chat may use an id again. A call whose arguments use another call's result comes
+after it, which gives every call a level.
 Arguments are checked against the tools' parameters, and each linked call becomes
 one canonical JSON text with sorted keys. Everything runs as DataFrame operations,
-and no step gathers a whole conversation.
+and no step gathers more of a conversation than what shares a call id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activitylake.sources import files
@@ -17,43 +18,78 @@ from activitylake.sources import files
 CALLS = "array<struct<id:string,name:string,arguments:string>>"
 RESULT_OF = r'"\$result_of"\s*:\s*"((?:[^"\\]|\\.)*)"'
 KEY = ["conv_id", "call_id"]
+CALL = [*KEY, "nth"]  # nth: which call with this id in the conversation
 
 
 def calls_of(turns: DataFrame) -> DataFrame:
-    """One row per call id of a conversation, from the turns' ``tool_calls``; of repeated ids the first counts."""
+    """One row per call, from the turns' ``tool_calls``; calls that share an id are numbered in order."""
     called = turns.where("tool_calls is not null").select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", CALLS)))
-    called = called.where("col.id is not null").select(
-        "conv_id", F.col("col.id").alias("call_id"), F.struct("turn", F.col("pos").alias("place"), "col.name", "col.arguments").alias("call")
+    called = called.where("col.id is not null").select("conv_id", F.col("col.id").alias("call_id"), "turn", F.col("pos").alias("place"), "col.name", "col.arguments")
+    return called.withColumn("nth", F.row_number().over(Window.partitionBy(KEY).orderBy("turn", "place", "name", "arguments")))
+
+
+def results_of(turns: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row per result, from the turns that carry a ``tool_call_id``, with the number of the call that it answers.
+
+    Each result answers the first call before it that has none yet. Results ahead of
+    all calls go to calls that are left without one. ``nth`` is null for surplus
+    results, and ``known`` tells whether the conversation has a call with their id.
+    """
+    answers = turns.where("tool_call_id is not null").select("conv_id", F.col("tool_call_id").alias("call_id"), "turn", F.lit(1).alias("answer"), "text")
+    events = answers.union(calls.select(*KEY, "turn", F.lit(0), F.lit(None).cast("string")))
+    whole = Window.partitionBy(KEY)
+    ordered = whole.orderBy("turn", "answer", "text")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.withColumns({"answers": F.sum("answer").over(so_far), "calls": F.sum(1 - F.col("answer")).over(so_far)})
+    events = events.withColumn("surplus", F.greatest(F.lit(0), F.max(F.col("answers") - F.col("calls")).over(so_far)))
+    events = events.withColumn("surplus_before", F.coalesce(F.lag("surplus").over(ordered), F.lit(0)))
+    events = events.withColumns({"linked": F.max(F.col("answers") - F.col("surplus")).over(whole), "all_calls": F.max("calls").over(whole)})
+    early = F.col("linked") + F.col("answers")
+    nth = (
+        F.when(F.col("surplus") == F.col("surplus_before"), F.col("answers") - F.col("surplus"))
+        .when((F.col("calls") == 0) & (early <= F.col("all_calls")), early)
     )
-    return called.groupBy(KEY).agg(F.min("call").alias("call")).select(*KEY, "call.*")
+    return events.where("answer = 1").select(
+        *KEY, nth.cast("int").alias("nth"), F.col("turn").alias("result_turn"), F.col("text").alias("result"), (F.col("all_calls") > 0).alias("known")
+    )
+
 
+def uses_of(calls: DataFrame) -> DataFrame:
+    """(call, used, used_nth): the calls whose results each call's arguments use.
 
-def results_of(turns: DataFrame) -> DataFrame:
-    """One row per answered call id, from the turns that carry a ``tool_call_id``; the first answer counts."""
-    answers = turns.where("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
-    first = answers.agg(F.min(F.struct("turn", "text")).alias("answer"))
-    return first.select(*KEY, F.col("answer.turn").alias("result_turn"), F.col("answer.text").alias("result"))
+    Of calls that share the used id, it is the last one up to the same turn, or else
+    the first. A call that uses its own id means the call before it.
+    """
+    named = calls.select(*CALL, "turn", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(RESULT_OF), 1))).alias("used"))
+    none = F.lit(None)
+    rows = named.select("conv_id", "used", "turn", "call_id", "nth", none.cast("int").alias("made")).union(
+        calls.select("conv_id", "call_id", "turn", none.cast("string"), none.cast("int"), "nth")
+    )
+    whole = Window.partitionBy("conv_id", "used")
+    up_to_turn = whole.orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({"last": F.coalesce(F.max("made").over(up_to_turn), F.lit(1)), "any": F.max("made").over(whole)})
+    used_nth = F.when(F.col("used") == F.col("call_id"), F.greatest(F.col("nth") - 1, F.lit(1))).otherwise(F.col("last"))
+    return rows.where("call_id is not null and any is not null").select(*CALL, "used", used_nth.alias("used_nth"))
 
 
 def levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level): 0 for calls that use no other call of the conversation, else one above the highest used.
+    """(conv_id, call_id, nth, level): 0 for calls that use no other call of the conversation, else one above the highest used.
 
     Calls on a cycle, and those that need one, get no row. Each round settles one
     level, so there are as many rounds as calls in the longest chain.
     """
     spark = calls.sparkSession
-    uses = calls.select(*KEY, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(RESULT_OF), 1))).alias("used"))
-    known = calls.select("conv_id", F.col("call_id").alias("used"))
-    waiting = files.materialize(spark, uses.join(known, ["conv_id", "used"]), "tool_call_uses")
-    settled = calls.join(waiting, KEY, "left_anti").select(*KEY, F.lit(0).alias("level"))
+    used = ["conv_id", "used", "used_nth"]
+    waiting = files.materialize(spark, uses_of(calls), "tool_call_uses")
+    settled = calls.join(waiting, CALL, "left_anti").select(*CALL, F.lit(0).alias("level"))
     done, level = files.materialize(spark, settled, "tool_call_levels"), 0
     fresh = done
     while not waiting.isEmpty() and not fresh.isEmpty():
         level += 1
-        met = fresh.select("conv_id", F.col("call_id").alias("used"))
-        left = files.materialize(spark, waiting.join(met, ["conv_id", "used"], "left_anti"), "tool_call_uses")
-        ready = waiting.select(KEY).distinct().join(left, KEY, "left_anti")
-        fresh = files.materialize(spark, ready.select(*KEY, F.lit(level).alias("level")), "tool_call_levels")
+        met = fresh.select("conv_id", F.col("call_id").alias("used"), F.col("nth").alias("used_nth"))
+        left = files.materialize(spark, waiting.join(met, used, "left_anti"), "tool_call_uses")
+        ready = waiting.select(CALL).distinct().join(left, CALL, "left_anti")
+        fresh = files.materialize(spark, ready.select(*CALL, F.lit(level).alias("level")), "tool_call_levels")
         done, waiting = done.union(fresh), left
     return done
 
@@ -112,16 +148,17 @@ def linked_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     call that a tool's turn answers, or null). Sorted by ``level``, ``turn`` and
     ``place``, the calls of a conversation come after those whose results they use.
     ``level`` is null for calls on or behind a cycle. ``status`` is ``linked``,
-    ``unanswered``, ``early`` (the answer comes before the call) or ``uncalled`` (a
-    result without a call). ``message`` is the canonical JSON of a call and its result.
+    ``unanswered``, ``early`` (the answer comes before the call), ``uncalled`` (a
+    result whose id no call has) or ``repeated`` (one more result than there are calls
+    for it). ``message`` is the canonical JSON of a call and its result.
     Rows without a conversation, and calls without an id, are left out.
     """
     turns = turns.where("conv_id is not null")
     calls = files.materialize(turns.sparkSession, calls_of(turns), "tool_calls")
-    checked = problems(calls, tools).join(levels(calls), KEY, "left")
-    both = checked.withColumn("called", F.lit(True)).join(results_of(turns), KEY, "full_outer")
+    checked = problems(calls, tools).join(levels(calls), CALL, "left")
+    both = checked.withColumn("called", F.lit(True)).join(results_of(turns, calls), CALL, "full_outer")
     status = (
-        F.when(F.col("called").isNull(), "uncalled")
+        F.when(F.col("called").isNull(), F.when(F.col("known"), "repeated").otherwise("uncalled"))
         .when(F.col("result_turn").isNull(), "unanswered")
         .when(F.col("result_turn") < F.col("turn"), "early")
         .otherwise("linked")

@@ -19,9 +19,14 @@ def call(call_id: str, name: str, **arguments) -> dict:
 
 
 def run(spark, turns: list[tuple]) -> dict:
+    """Rows by conversation and call id; those of an id that occurs again have their number as a third part."""
     rows = [(c, t, "any", text, calls if calls is None or isinstance(calls, str) else json.dumps(calls), answers, "x") for c, t, text, calls, answers in turns]
     got = tool_calls.linked_calls(spark.createDataFrame(rows, TURN_SCHEMA).repartition(3), spark.createDataFrame(TOOLS, TOOL_SCHEMA)).collect()
-    found = {(r.conv_id, r.call_id): r for r in got}
+    found: dict = {}
+    for r in sorted(got, key=lambda r: (r.turn is None, r.turn or 0, r.place or 0, r.result_turn or 0)):
+        key = (r.conv_id, r.call_id)
+        n = sum(k[:2] == key for k in found)
+        found[(*key, n + 1) if n else key] = r
     assert len(found) == len(got)
     return found
 
@@ -37,13 +42,32 @@ def test_links_levels_and_messages(spark):
     ]
     got = run(spark, turns)
     assert {k: (r.level, r.status, r.problems) for k, r in got.items()} == {
-        (1, "a"): (0, "linked", []), (1, "b"): (1, "linked", []), (1, "c"): (2, "unanswered", []), (2, "a"): (None, "uncalled", []),
+        (1, "a"): (0, "linked", []), (1, "a", 2): (0, "unanswered", []), (1, "a", 3): (None, "repeated", []), (1, "b"): (1, "linked", []), (1, "c"): (2, "unanswered", []), (2, "a"): (None, "uncalled", []),
         (2, "x"): (None, "linked", []), (2, "y"): (None, "unanswered", []), (2, "z"): (None, "unanswered", []), (3, "late"): (0, "early", []),
     }
     first = {"arguments": {"boost": 1, "limit": 3, "query": 'é "x"\n'}, "id": "a", "name": "search", "result": 'found\t"1"'}
     assert got[1, "a"].message == json.dumps(first, ensure_ascii=False, separators=(",", ":"))
     assert got[1, "c"].arguments == '{"options":{"$result_of":"b"},"values":[3,{"a":[null,2.5],"z":1}]}'
-    assert all(json.loads(r.message)["id"] == i for (_, i), r in got.items())
+    assert all(json.loads(r.message)["id"] == i for (_, i, *_), r in got.items())
+
+
+def test_ids_that_start_again_in_each_turn(spark):
+    after = {"$result_of": "call_0"}
+    turns = []
+    for turn in (10, 20, 30):
+        turns.append((1, turn, None, [call("call_0", "search", query=f"q{turn}"), call("call_1", "sum", values=after)], None))
+        turns += [(1, turn + 1, f"first {turn}", None, "call_0"), (1, turn + 2, f"second {turn}", None, "call_1")]
+    turns += [(1, 13, "once more", None, "call_0"), (2, 1, "a", None, "x"), (2, 2, "b", None, "x")]
+    turns += [(3, 1, None, [call("y", "search", query="1"), call("y", "search", query="2")], None), (3, 2, "one", None, "y"), (3, 3, "two", None, "y")]
+    turns += [(4, 1, None, [call("z", "search", query="1")], None), (4, 2, None, [call("z", "sum", values={"$result_of": "z"})], None)]
+    got = run(spark, turns).values()
+    linked = {(r.conv_id, r.turn, r.place): (r.level, r.status, r.result) for r in got if r.turn is not None}
+    assert linked == {
+        **{(1, t, p): (p, "linked", f"{w} {t}") for t in (10, 20, 30) for p, w in enumerate(["first", "second"])},
+        (3, 1, 0): (0, "linked", "one"), (3, 1, 1): (0, "linked", "two"), (4, 1, 0): (0, "unanswered", None), (4, 2, 0): (1, "unanswered", None),
+    }
+    rest = sorted((r.conv_id, r.status, r.result) for r in got if r.turn is None)
+    assert rest == [(1, "repeated", "once more"), (2, "uncalled", "a"), (2, "uncalled", "b")]
 
 
 def test_arguments_are_checked(spark):
@@ -52,7 +76,9 @@ def test_arguments_are_checked(spark):
         {"id": "5", "name": "sum"}, {"name": "sum"}, call("6", "sum", values=[1], exact=None),
     ]
     got = run(spark, [(1, 1, None, bad, None), (1, 2, None, "not json", None), (1, 3, None, "[]", None), (None, 1, None, bad, None), (1, 1, None, bad, None)])
-    assert {i: r.problems for (_, i), r in got.items()} == {
+    assert len(got) == 12  # the first turn stands twice
+    assert all(r.problems == got[k[:2]].problems for k, r in got.items())
+    assert {k[1]: r.problems for k, r in got.items()} == {
         "1": ["missing query", "not integer: limit", "unknown other"], "2": ["not number: boost", "not string: query"], "3": ["unknown tool"],
         "4": ["arguments are no object"], "5": ["arguments are no object"], "6": ["not boolean: exact"],
     }
