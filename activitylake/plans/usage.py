@@ -35,9 +35,12 @@ def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_parquet(spark, config.table_path(tables_dir, "usage_survey"), SURVEY_SCHEMA)
 
 
-def read_survey_csv(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The raw survey from CSV files with a header, every column read as text; answers may hold line breaks."""
-    return files.read_csv(spark, csv_path, schema=SURVEY_SCHEMA, line_breaks=True)
+def read_survey_csv(spark: SparkSession, csv_path: str, line_breaks: bool = False) -> DataFrame:
+    """The raw survey from CSV files with a header, every column read as text.
+
+    Set ``line_breaks`` if answers may hold some; each file is then read by one task.
+    """
+    return files.read_csv(spark, csv_path, schema=SURVEY_SCHEMA, line_breaks=line_breaks)
 
 
 def retype_survey(df: DataFrame) -> DataFrame:
@@ -137,9 +140,9 @@ def usage_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_cleaned(spark, read_survey(spark, tables_dir), f"{config.workspace_root(spark)}/usage_clean_load")
 
 
-def usage_csv_clean_load(spark: SparkSession, csv_path: str) -> DataFrame:
+def usage_csv_clean_load(spark: SparkSession, csv_path: str, line_breaks: bool = False) -> DataFrame:
     """The same for a survey in CSV files, saved in the folder ``usage_csv_clean_load``."""
-    return save_cleaned(spark, read_survey_csv(spark, csv_path), f"{config.workspace_root(spark)}/usage_csv_clean_load")
+    return save_cleaned(spark, read_survey_csv(spark, csv_path, line_breaks), f"{config.workspace_root(spark)}/usage_csv_clean_load")
 
 
 def save_cleaned(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:

@@ -244,3 +244,10 @@ def test_document_build_saves_its_rejects(spark):
     saved = files.current_table(spark, "doc_change_rejects").collect()
     expected = documents.doc_change_rejects(spark, tables("sf0.001")).collect()
     assert sorted(tuple(r) for r in saved) == sorted(tuple(r) for r in expected) and saved
+
+
+def test_a_large_survey_file_is_read_by_several_tasks(spark, tmp_path):
+    line = ",".join(["1"] * len(COLS)) + "\n"
+    (tmp_path / "survey.csv").write_text(",".join(COLS) + "\n" + line * 400_000)
+    raw = usage.read_survey_csv(spark, str(tmp_path / "survey.csv"))
+    assert raw.rdd.getNumPartitions() > 1 and raw.count() == 400_000
