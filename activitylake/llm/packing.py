@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,8 @@ ATTENTION_SHARE = 1 / 2048  # cost of one token attending to another, in costs o
 END_OF_TEXT = "<|endoftext|>"
 DOCUMENT_END = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -44,9 +47,21 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Token ids of a text and the id that ends a document."""
-    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, DOCUMENT_END).astype("<u4")
+    """Token ids of a text and the id that ends a document.
+
+    The encoder's pattern fails on very long runs of white space. They are encoded as
+    the one piece that the pattern would make of them, all but the last character,
+    which it leaves to the word that follows.
+    """
+    text, parts, at = text or "", [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+        last = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() if last else run.end() - 1
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : end])))
+        at = end
+    parts.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate([*parts, [DOCUMENT_END]]).astype("<u4")
 
 
 def assign(lengths: np.ndarray, capacity: int, attention: float = ATTENTION_SHARE) -> list[tuple[int, int, int, int, int]]:

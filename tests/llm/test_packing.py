@@ -34,6 +34,13 @@ def check_round_trip(rows, expected: dict) -> None:
         assert at <= 2048
 
 
+def test_very_long_white_space(spark, tokenizer):
+    texts = [c * 2_000_000 for c in " \t\n"] + ["a" + " " * 1_500_000 + "b\t", "\u3000" * 200_000 + "x" + "\n " * 60_000 + "<|endoftext|> y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    check_round_trip(packing.pack(docs).collect(), expected)
+
+
 def test_every_id_lies_in_one_piece(spark, tokenizer):
     texts = [None, "", "a", "word " * 9000, "é日本 \n\n x" * 700, "<|endoftext|> in a text<|endoftext|>", " " * 5000, "ab" * 9000, "it's  100%"]
     texts += [f"text {i} " * (i * 7 % 400) for i in range(300)]
