@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
 
@@ -48,23 +48,30 @@ ENDS_PARAGRAPH = set(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
 BOILERPLATE_ELEMENTS = set("aside button dialog footer form head header menu nav".split())
+#: Elements whose class, id or role can mark them as boilerplate; a heading's id often repeats its words.
+CONTAINERS = set("div section ul ol dl table fieldset center details figure".split())
 BOILERPLATE_NAMES = set(
-    "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
+    "ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
     "disqus footer form gdpr header menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name, as in related-posts or site-footer-wrapper.
+LAYOUT_WORDS = set(
+    "area articles bar block bottom box buttons container content global group has inner items layout left links list main outer page "
+    "panel post posts primary right secondary section site stories top with wrap wrapper".split()
+)
 FRAME_NAMES = set("footer menu nav navbar navigation".split())
 COMMENT_NAMES = set("comment comments disqus replies respond".split())
 
 
 @dataclass
 class Piece:
-    """A tag, or the text between two tags with the elements that it lies in."""
+    """A tag, or the text between two tags with the innermost element that it lies in."""
 
     tag: str = ""  # the element's signature, with a slash in front of a closing tag
     block: bool = False  # whether the tag separates words
     text: str = ""
-    inside: tuple[str, ...] = field(default=())
+    inside: Element | None = None
 
 
 @dataclass(eq=False, slots=True)
@@ -77,23 +84,37 @@ class Element:
     end: int = 0
     suspect: bool = False  # whether it looks like boilerplate
     suspects: int = 0  # how many elements around it do
-    in_article: bool = False
+    in_article: bool = False  # whether an article or main element is around it
+    in_article_element: bool = False
     frame: bool = False  # whether it is the page itself, with a menu or footer of its own, and not a text
+    repeated: bool = False  # whether an element around it has the same signature
 
     @property
     def name(self) -> str:
         return self.signature.split(".", 1)[0]
 
 
+def labels(attributes: str) -> list[str]:
+    """The class names, id and role of an element, in lower case."""
+    return [label for m in NAMES.finditer(attributes) for label in (m[1] or m[2] or m[3] or "").lower().split()]
+
+
 def signature(name: str, attributes: str) -> str:
     """The element's name and the words of its class, id and role."""
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
+    words = {w for label in labels(attributes) for w in re.split(r"[^a-z]+", label) if w}
     return ".".join([name, *sorted(words)])
 
 
-def is_boilerplate(element: str) -> bool:
-    name, *words = element.split(".")
-    return name in BOILERPLATE_ELEMENTS or (name not in ("html", "body", "article", "main") and not BOILERPLATE_NAMES.isdisjoint(words))
+def is_boilerplate(name: str, attributes: str) -> bool:
+    """Whether an element is boilerplate by its kind, or a container with a name made of nothing but words for boilerplate."""
+    if name in BOILERPLATE_ELEMENTS:
+        return True
+    if name in CONTAINERS:
+        for label in labels(attributes):
+            words = {w for w in re.split(r"[^a-z]+", label) if w}
+            if not BOILERPLATE_NAMES.isdisjoint(words) and words <= BOILERPLATE_NAMES | LAYOUT_WORDS:
+                return True
+    return False
 
 
 def read_page(html: str) -> tuple[list[Piece], list[Element]]:
@@ -101,20 +122,28 @@ def read_page(html: str) -> tuple[list[Piece], list[Element]]:
     pieces: list[Piece] = []
     elements: list[Element] = []
     opened: list[Element] = []
-    names: list[str] = []  # signatures of the open elements
+    lists: list[int] = []  # places of the open lists and tables
+    open_names: Counter = Counter()
+    open_signatures: Counter = Counter()
     at = 0
 
     def shut(name: str, within: int = 0, closing_tag: int = 0) -> None:
+        if not open_names[name]:
+            return
         for k in range(len(opened) - 1, within - 1, -1):
             if opened[k].name == name:
                 for element in opened[k:]:
                     element.end = len(pieces) + closing_tag
-                del opened[k:], names[k:]
+                    open_names[element.name] -= 1
+                    open_signatures[element.signature] -= 1
+                del opened[k:]
+                while lists and lists[-1] >= k:
+                    lists.pop()
                 return
 
     for m in TOKEN.finditer(html):
         if m.start() > at:
-            pieces.append(Piece(text=html[at : m.start()], inside=tuple(names)))
+            pieces.append(Piece(text=html[at : m.start()], inside=opened[-1] if opened else None))
         at = m.end()
         if not m["name"]:
             continue
@@ -127,20 +156,24 @@ def read_page(html: str) -> tuple[list[Piece], list[Element]]:
         if name in ENDS_PARAGRAPH:
             shut("p")
         elif name in CLOSES_ITSELF:
-            lists = [k for k, e in enumerate(names) if e.split(".", 1)[0] in ("ul", "ol", "dl", "table")]
             shut(CLOSES_ITSELF[name], lists[-1] if lists else 0)
-        element = Element(tag, opened[-1] if opened else None, len(pieces), len(pieces) + 1, is_boilerplate(tag))
+        element = Element(tag, opened[-1] if opened else None, len(pieces), len(pieces) + 1, is_boilerplate(name, m["attributes"]))
+        element.repeated = open_signatures[tag] > 0
         if around := element.around:
             element.suspects = around.suspects + around.suspect
             element.in_article = around.in_article or around.name in ("article", "main")
+            element.in_article_element = around.in_article_element or around.name == "article"
             around.frame |= element.suspect and not FRAME_NAMES.isdisjoint(tag.split("."))
         elements.append(element)
         pieces.append(Piece(tag=tag, block=name not in INLINE))
         if name not in EMPTY:
+            if name in ("ul", "ol", "dl", "table"):
+                lists.append(len(opened))
             opened.append(element)
-            names.append(tag)
+            open_names[name] += 1
+            open_signatures[tag] += 1
     if at < len(html):
-        pieces.append(Piece(text=html[at:], inside=tuple(names)))
+        pieces.append(Piece(text=html[at:], inside=opened[-1] if opened else None))
     for element in opened:
         element.end = len(pieces)
     return pieces, elements
@@ -191,18 +224,23 @@ def content_wrappers(elements: list[Element], before: list[int]) -> set[Element]
 def count_page(html: str) -> Counter:
     """(signature, lies in the article) counts of tags, and of words below each element (marked ``>``) and in all."""
     counts: Counter = Counter()
+    pieces, elements = read_page(html)
     content = False
-    for piece in read_page(html)[0]:
+    words, labelled = [0], [0]  # up to each piece, in all and in the article
+    for piece in pieces:
+        n = len(piece.text.split())
+        words.append(words[-1] + n)
+        labelled.append(labelled[-1] + n * (piece.inside is not None and (piece.inside.in_article_element or piece.inside.name == "article")))
         if piece.tag:
             content = piece.tag.split(".", 1)[0] == "article" or (content and piece.tag != "/article")
             edge = piece.tag.lstrip("/").split(".", 1)[0] == "article"
             counts[piece.tag, content and not edge] += 1
-        elif words := len(piece.text.split()):
-            labelled = "article" in {e.split(".", 1)[0] for e in piece.inside}
-            counts[ALL_WORDS, labelled] += words
-            for element in set(piece.inside):
-                counts[">" + element, labelled] += words
-    return counts
+    spans = [(">" + e.signature, e.begin, e.end) for e in elements if not e.repeated]
+    for name, begin, end in [(ALL_WORDS, 0, len(pieces)), *spans]:
+        within = labelled[end] - labelled[begin]
+        counts[name, True] += within
+        counts[name, False] += words[end] - words[begin] - within
+    return +counts
 
 
 def learned_weights(pages: DataFrame, page_id: str, html: str, most: int = TRAINING_PAGES) -> dict[str, float]:
@@ -263,7 +301,13 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     boilerplate, passed_over = bytearray(len(page)), bytearray(len(page))
     for element in outermost:
         boilerplate[element.begin : element.end] = b"\1" * (element.end - element.begin)
-    known = [min([weights.get(">" + e, 0.0) for e in piece.inside if e not in wrapping], default=0.0) for piece in page]
+    lowest: dict[Element, float] = {}  # weight of each element or of one around it
+    for e in elements:
+        above = [lowest[e.around]] if e.around in lowest else []
+        own = [] if e.signature in wrapping else [weights.get(">" + e.signature, 0.0)]
+        if above or own:
+            lowest[e] = min(above + own)
+    known = [lowest.get(piece.inside, 0.0) for piece in page]
     content = [bool(n) and w > RARE_IN_CONTENT and not b for n, w, b in zip(words, known, boilerplate)]
     before = [0, *accumulate(content)]
     for element in outermost:

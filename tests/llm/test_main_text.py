@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from html import unescape
 
 from activitylake.llm import main_text
@@ -54,6 +55,23 @@ def test_content_within_elements_that_look_like_boilerplate():
                 assert main_text.main_text(html, weights) == TEXT, (wrapper, inner)
 
 
+def test_parts_of_an_article_with_telling_names_stay():
+    parts = ['<h2 id="related-work">Related work</h2>', '<h2 id="sharing-data">Sharing data</h2>', '<p id="menu-of-the-day">Soup.</p>']
+    parts += ['<section class="social-history"><p>Long ago.</p></section>', '<div class="alert alert-info">Mind the step.</div>']
+    gone = '<div class="related-posts">Other posts</div><ul id="share_buttons"><li>Share</ul><div class="cookie-notice box">Cookies!</div>'
+    for name in ("article", 'div class="post"'):
+        page = PAGE.format(f"<{name}><p>First part.</p>{''.join(parts)}{gone}<p>Last part.</p></{name.split()[0]}>")
+        assert main_text.main_text(page, {}) == "First part. Related work Sharing data Soup. Long ago. Mind the step. Last part."
+
+
+def test_tags_that_are_never_closed_take_no_longer():
+    for tags in ("<font>some words<br>", "<div>some words</b>", "<li><font>some words", "<table><div>some words"):
+        start = time.process_time()
+        assert main_text.main_text(tags * 50_000, {}).count("some words") == 50_000
+        main_text.count_page(tags * 50_000)
+        assert time.process_time() - start < 20, tags
+
+
 def test_text_after_comments_is_not_joined_to_the_article():
     # A made-up reader comment, longer than the text before it.
     comments = '<div id="comments"><p>' + "A reader writes much. " * 50 + "</p></div>"
