@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from activitylake.functions.numbers import parse_decimal
 from activitylake.operators.cleaning import column
 from activitylake.operators.quantiles import exact_quantiles
+from activitylake.sources import files
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -24,11 +25,11 @@ PROFILE_COLUMNS = [
 
 
 def _parsed(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Each column as text plus its parsed number, named ``t{i}`` and ``x{i}``."""
+    """Whether each column has a value (else NULL), and its number, named ``t{i}`` and ``x{i}``."""
     cols = []
     for i, name in enumerate(columns):
         text = column(name).cast("string")
-        cols.append(text.alias(f"t{i}"))
+        cols.append(F.when(text.isNotNull(), F.lit(True)).alias(f"t{i}"))
         cols.append(parse_decimal(text).alias(f"x{i}"))
     return df.select(*cols)
 
@@ -82,11 +83,12 @@ def profile(df: DataFrame, columns: list[str] | None = None, accuracy: int = 100
 def profile_exact(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Profile with exact quartiles: the smallest v with at least p * numeric values at or below it.
 
-    Counts, mean and spread take one pass; the quartiles take a few narrowing
-    histogram passes (see ``operators.quantiles``), never a per-column sort.
+    Texts are parsed once and their numbers stored. Counts, mean and spread take one
+    pass over these; the quartiles take a few narrowing histogram passes (see
+    ``operators.quantiles``), never a per-column sort.
     """
     columns = list(columns or df.columns)
-    parsed = _parsed(df, columns)
+    parsed = files.materialize(df.sparkSession, _parsed(df, columns), "profiled_numbers")
     stats = _stats(parsed, columns, False, 0).drop("p25", "p50", "p75")
     # One row per column: the counts and extremes also seed the quantile search.
     rows = stats.collect()

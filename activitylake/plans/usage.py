@@ -29,6 +29,8 @@ NUMBERS = ["income", "total_time_spent", "productivity_loss"]
 MEASURES = ["age", "income", "number_of_sessions", "productivity_loss", "total_time_spent"]
 
 SURVEY_SCHEMA = files.all_text_schema(SURVEY_COLUMNS)
+REPORT_SCHEMA = "report string, grp string, value double"
+
 
 def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw survey with its fixed all-text schema."""
@@ -164,9 +166,9 @@ def usage_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = files.save_table(spark, clean_survey(read_survey(spark, tables_dir)), "usage_clean")
     folder = files.new_location(spark, "usage_reports")
     files.write_parquet(grouped_reports(cleaned), folder, partition_by=["report"])
-    top = top_platform(spark.read.parquet(folder)).drop("report")
-    files.write_parquet(top, folder + "/report=top_platform")
-    return spark.read.parquet(folder).select("report", "grp", "value")
+    reports = spark.read.schema(REPORT_SCHEMA)  # a survey without complete rows leaves no file to infer it from
+    files.write_parquet(top_platform(reports.parquet(folder)).drop("report"), folder + "/report=top_platform")
+    return reports.parquet(folder).select("report", "grp", "value")
 
 
 def cleaned_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
