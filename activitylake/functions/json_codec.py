@@ -30,6 +30,7 @@ READING_FIELDS = ["sensor_id", "temperature", "humidity", "timestamp"]
 
 # The largest epoch second a Spark timestamp can hold (microseconds in a long).
 MAX_EPOCH_SECONDS = 9223372036854
+BEYOND_FLOAT = 1e60  # more than a 32-bit float can hold
 
 
 def epoch_seconds_to_time(seconds: Column) -> Column:
@@ -111,14 +112,20 @@ def with_reading(df: DataFrame, value: str = "value", problem: bool = False) ->
     return out.drop("_object")
 
 
+def _json_number(value: Column) -> Column:
+    """A 32-bit float as a double that is written alike; infinities, which JSON lacks, as a number that overflows again."""
+    beyond = F.signum(value) * BEYOND_FLOAT
+    return F.when(F.abs(value) == float("inf"), beyond).otherwise(value.cast("string").cast("double"))
+
+
 def encode_reading(
     sensor_id: Column, temperature: Column, humidity: Column, event_time: Column
 ) -> Column:
     """UTF-8 JSON bytes of a reading, with the time as whole epoch seconds; NULL fields are left out."""
     payload = F.struct(
         sensor_id.alias("sensor_id"),
-        temperature.alias("temperature"),
-        humidity.alias("humidity"),
+        _json_number(temperature).alias("temperature"),
+        _json_number(humidity).alias("humidity"),
         F.unix_seconds(event_time).alias("timestamp"),
     )
     return F.to_json(payload, {"ignoreNullFields": "true"}).cast("binary")

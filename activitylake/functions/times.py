@@ -15,3 +15,17 @@ def parse_local_time(text: Column) -> Column:
     """
     plain = F.when(text.rlike(LOCAL_TIME), F.regexp_replace(text, LOCAL_TIME, "$1 $2"))
     return plain.try_cast("timestamp_ntz")
+
+
+def local_micros(moment: Column) -> Column:
+    """Microseconds from 1970 to a time without zone."""
+    days = F.datediff(moment, F.lit("1970-01-01").cast("date")).cast("bigint")
+    minutes = days * 1440 + F.hour(moment) * 60 + F.minute(moment)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("bigint")
+
+
+def hour_number(moment: Column, zoned: bool) -> Column:
+    """Whole hours from 1970 to a time with or without zone; rises with the time in any year."""
+    if zoned:
+        return F.floor(F.unix_seconds(moment) / 3600)
+    return F.datediff(moment, F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(moment)

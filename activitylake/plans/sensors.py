@@ -226,6 +226,12 @@ SELECT sensor_id, temperature, humidity, ts FROM decoded WHERE sensor_id IS NOT
 QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC, arrival DESC, partition DESC, "offset" DESC) = 1
 """
 
+SENSOR_SILENCE_ALERTS_SQL = f"""
+WITH {_DECODED_SQL},
+m AS (SELECT sensor_id, arrival, lead(arrival) OVER (PARTITION BY sensor_id ORDER BY arrival) AS back_at, max(arrival) OVER () AS latest FROM decoded)
+SELECT sensor_id, arrival, back_at FROM m WHERE sensor_id IS NOT NULL AND coalesce(back_at, latest) > arrival + INTERVAL 1 HOUR
+"""
+
 SENSOR_HEALTH_REPORT_SQL = f"""
 WITH {_DECODED_SQL},
 r AS (SELECT sensor_id, ts, temperature, humidity, count(*) AS n FROM decoded

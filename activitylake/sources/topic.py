@@ -10,10 +10,13 @@ transport itself needs the Kafka connector on the cluster's classpath.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from activitylake import config
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType(), True),
@@ -52,10 +55,26 @@ def stream_messages(spark: SparkSession, path: str, files_per_batch: int = 100)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def first_file(spark: SparkSession, path: str) -> str:
-    """Name, size and time of the oldest file of a topic dump: stays when files are added, changes with a new dump."""
-    found = spark.read.format("binaryFile").load(path).select("modificationTime", "path", "length")
-    return "|".join(map(str, found.orderBy("modificationTime", "path").first() or ()))
+def stream_folder(spark: SparkSession, path: str, base: str) -> str:
+    """The folder under ``base`` for what a stream makes of a topic dump: that of an earlier run over the same dump, or a new one.
+
+    A dump is the same as long as any file that an earlier run saw is still there
+    unchanged, however many were added or have expired since. A dump that was replaced
+    as a whole gets a new folder, and so a stream that starts from its beginning.
+    """
+    found = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    seen_files = f"{base}/files_seen"
+    seen = spark.createDataFrame([], found.schema).withColumn("run", F.lit(""))
+    try:
+        seen = spark.read.schema(seen.schema).parquet(seen_files)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    latest = seen.join(found, found.columns, "left_semi").agg(F.max("run")).first()[0]
+    run = latest or config.new_version()
+    unseen = found.join(seen.where(F.col("run") == run), found.columns, "left_anti")
+    unseen.withColumn("run", F.lit(run)).write.mode("append").parquet(seen_files)
+    return f"{base}/{run}"
 
 
 def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:

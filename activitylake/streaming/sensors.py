@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from activitylake import config
 from activitylake.functions import json_codec
@@ -28,6 +29,7 @@ from activitylake.sources import files, topic
 
 LATENESS = "10 minutes"
 TOLERANCE = "1 hour"
+SILENCE = "60 minutes"
 
 
 def _start(writer, path: str | None, available_now: bool):
@@ -154,8 +156,7 @@ def _landing_folders(spark: SparkSession, tables_dir: str, name: str) -> tuple[s
     progress with it. A dump that was replaced starts a new stream.
     """
     dump = config.table_path(tables_dir, sensors.TOPIC_DUMP)
-    tag = config.source_tag(dump, topic.first_file(spark, dump), name)
-    out = f"{config.workspace_root(spark)}/{name}/{tag}"
+    out = topic.stream_folder(spark, dump, f"{config.workspace_root(spark)}/{name}/{config.source_tag(dump, name)}")
     return out, out + "/_checkpoints"
 
 
@@ -202,11 +203,59 @@ def sensor_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's current reading, kept by a stream that goes on where its last run stopped."""
     out, checkpoints = _landing_folders(spark, tables_dir, "sensor_latest")
     latest_readings(topic.stream_messages(spark, config.table_path(tables_dir, sensors.TOPIC_DUMP)), out + "/table", checkpoints)
-    versions = spark.read.parquet(out + "/table")
+    return _newest(spark, out + "/table")
+
+
+def silences(spells: DataFrame, silence: str = SILENCE) -> DataFrame:
+    """(sensor_id, silent_since, back_at) of every gap between a sensor's spells (``first``, ``last``) of messages.
+
+    After the last spell, a sensor is silent if any other message came more than
+    ``silence`` later; ``back_at`` is then NULL.
+    """
+    latest = spells.agg(F.unix_micros(F.max("last"))).first()[0]
+    following = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("first"))
+    gaps = spells.where("sensor_id is not null").select("sensor_id", F.col("last").alias("silent_since"), following.alias("back_at"))
+    missed = F.unix_micros(F.col("silent_since") + F.expr(f"INTERVAL {silence}")) < F.lit(latest)
+    return gaps.where(F.col("back_at").isNotNull() | missed)
+
+
+def silence_alerts(messages: DataFrame, folder: str, checkpoint_dir: str, silence: str = SILENCE, available_now: bool = True):
+    """Keep a table of the times when sensors sent nothing for more than ``silence``.
+
+    A sensor's state is its spells of messages that came close to each other. A message
+    that is read late joins or extends spells like any other, so neither the order of
+    reading nor the cut into batches matters. Every batch saves the spells and the alerts
+    that follow from them as a new ``version``; a replayed batch writes the same one again.
+    """
+    arrived = messages.select(F.col("timestamp").alias("arrival"), "value")
+    heard = json_codec.with_reading(arrived).select("sensor_id", "arrival")
+    spell = F.session_window("arrival", f"{silence} 1 microsecond")  # a gap of exactly ``silence`` is none
+    spells = heard.groupBy(spell, "sensor_id").agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        version = f"{folder}/spells/version={batch_id}"
+        batch.select("sensor_id", "first", "last").write.mode("overwrite").parquet(version)
+        alerts = silences(batch.sparkSession.read.parquet(version), silence)
+        alerts.write.mode("overwrite").parquet(f"{folder}/alerts/version={batch_id}")
+
+    writer = spells.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint_dir)
+    return _finish((_start(writer, None, available_now),), available_now)[0]
+
+
+def _newest(spark: SparkSession, folder: str) -> DataFrame:
+    """The last of a table's saved versions."""
+    versions = spark.read.parquet(folder)
     newest = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
 
+def sensor_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sensor sent nothing for over an hour, kept by a stream that goes on where its last run stopped."""
+    out, checkpoints = _landing_folders(spark, tables_dir, "sensor_silences")
+    silence_alerts(topic.stream_messages(spark, config.table_path(tables_dir, sensors.TOPIC_DUMP)), out, checkpoints)
+    return _newest(spark, out + "/alerts")
+
+
 def sensor_complete_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the whole topic dump in complete mode and return the final window means.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import glob
+import os
 import tempfile
 
 import pytest
@@ -79,6 +81,33 @@ def test_a_replaced_dump_starts_a_new_stream_and_added_files_resume(spark, scrat
     assert offsets() == [7]
 
 
+def test_a_stream_goes_on_when_its_oldest_file_has_expired(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="expired-", dir=scratch)
+    dump = f"{folder}/sensor_messages.parquet"
+    offsets = lambda: sorted(r["offset"] for r in streams.sensor_landing_stream(spark, folder).collect())
+    write(spark, dump, [reading(1, 0)])
+    oldest = glob.glob(f"{dump}/*.parquet")
+    write(spark, dump, [reading(2, 1)], first=1)
+    assert offsets() == [0, 1]
+    for file in oldest:
+        os.remove(file)
+    write(spark, dump, [reading(3, 2)], first=2)
+    assert offsets() == [0, 1, 2]
+
+
+def test_silences_do_not_depend_on_the_order_of_reading(spark, scratch):
+    base = tempfile.mkdtemp(prefix="silence-", dir=scratch)
+    minutes = [0, 60, 121, 300, 500, 561]  # of sensor 1; a message of no sensor comes last
+    rows = [(0, m, START + datetime.timedelta(minutes=m), 0, "sensor_data", None, reading(1, 0)) for m in minutes]
+    rows += [(0, 9000, START + datetime.timedelta(minutes=622), 0, "sensor_data", None, b"{}")]
+    for k in (4, 0, 6, 2, 1, 5, 3):  # each file is a batch of its own
+        spark.createDataFrame([rows[k]], topic.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/topic")
+        streams.silence_alerts(topic.stream_messages(spark, f"{base}/topic"), f"{base}/out", f"{base}/cp")
+    alerts = spark.read.parquet(f"{base}/out/alerts").where("version = 6").collect()
+    at = lambda t: t and (t - START).total_seconds() / 60
+    assert sorted((at(r.silent_since), at(r.back_at) or 0) for r in alerts) == [(60, 121), (121, 300), (300, 500), (500, 561), (561, 0)]
+
+
 def test_a_saved_table_is_replaced_without_a_gap(spark, monkeypatch):
     files.save_table(spark, spark.range(3), "gap_probe")
     statements, sql = [], type(spark).sql
