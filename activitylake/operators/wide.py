@@ -119,9 +119,10 @@ def load(
 
 
 def rows_per_key(flat: DataFrame, key: str) -> DataFrame:
-    """Per key: its number of ``rows`` and its smallest (``_least``) and largest (``_most``) row."""
+    """Per key: its number of ``rows`` and, if they are all identical, that row as ``_row``."""
     row = F.struct(*[column(c) for c in flat.columns if c != key])
-    return flat.groupBy(column(key).alias(key)).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("_least"), F.max(row).alias("_most"))
+    extremes = flat.groupBy(column(key).alias(key)).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("_least"), F.max(row).alias("_most"))
+    return extremes.select(key, "rows", F.when(F.col("_least") == F.col("_most"), F.col("_least")).alias("_row"))
 
 
 def split_agreeing(
@@ -138,8 +139,7 @@ def split_agreeing(
 
 def split_rows(per_key: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The one row of each agreeing key, and ``(key, rows)`` of the others, from ``rows_per_key``."""
-    agree = F.col("_least") == F.col("_most")
-    return per_key.where(agree).select(key, "_least.*"), per_key.where(~agree).select(key, "rows")
+    return per_key.where("_row is not null").select(key, "_row.*"), per_key.where("_row is null").select(key, "rows")
 
 
 def key_conflicts(flat: DataFrame, key: str) -> DataFrame:

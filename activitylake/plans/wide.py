@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from activitylake import config
 from activitylake.operators import wide
+from activitylake.operators.row_versions import row_versions
 from activitylake.sources import files
 
 FLAT_COLUMNS = [
@@ -96,7 +97,8 @@ def wide_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Ids whose rows disagree are left out and saved as ``activity_wide_set_aside``.
     """
-    table, set_aside = wide.load(read_flat(spark, tables_dir), "activity_id")
+    per_key = files.materialize(spark, wide.rows_per_key(read_flat(spark, tables_dir), "activity_id"), "rows_per_activity")
+    table, set_aside = wide.split_agreeing(per_key, "activity_id")
     files.save_table(spark, set_aside, "activity_wide_set_aside")
     return files.save_table(spark, table, "activity_wide", sort_within=["row_key"])
 
@@ -181,6 +183,11 @@ def changed_rows_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keys.join(final, "row_key", "left").select("row_key", F.coalesce("found", F.lit(False)).alias("found"), "activity", "details")
 
 
+def wide_row_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each row: as loaded, and after each change that altered it."""
+    return row_versions(loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
 _CELLS = [(f, q) for f, qs in wide.FAMILIES.items() for q in qs]
@@ -332,3 +339,28 @@ SELECT row_key, seq, op, CAST({present} AS INTEGER) AS cells_after FROM joined
 
 
 WIDE_KEY_HISTORY_SQL = _history_sql()
+
+
+def _versions_sql() -> str:
+    """Deletes divide a key's log into lives; within one, each cell keeps its last value."""
+    held = ", ".join(f"last_value({f}.{q} IGNORE NULLS) OVER w AS {f}_{q}" for f, q in _CELLS)
+    whole = "struct_pack(" + ", ".join(f"{f}_{q} := {f}_{q}" for f, q in _CELLS) + ")"
+    nothing = "struct_pack(" + ", ".join(f"{f}_{q} := NULL::VARCHAR" for f, q in _CELLS) + ")"
+    families = []
+    for f, qs in wide.FAMILIES.items():
+        pack = "struct_pack(" + ", ".join(f"{q} := {f}_{q}" for q in qs) + ")"
+        families.append(f"CASE WHEN coalesce({', '.join(f'{f}_{q}' for q in qs)}) IS NOT NULL THEN {pack} END AS {f}")
+    return f"""
+WITH {_LOADED_SQL},
+log AS (SELECT row_key, -1 AS seq, 'put' AS op, activity, details, NULL::TIMESTAMPTZ AS logged_at FROM loaded
+        UNION ALL SELECT DISTINCT row_key, seq, op, activity, details, logged_at FROM cell_changes),
+lives AS (SELECT *, count(*) FILTER (op = 'delete') OVER (PARTITION BY row_key ORDER BY seq) AS life FROM log),
+held AS (SELECT row_key, seq, logged_at, {held} FROM lives WINDOW w AS (PARTITION BY row_key, life ORDER BY seq)),
+whole AS (SELECT *, {whole} AS cells FROM held),
+turns AS (SELECT *, coalesce(lag(cells) OVER (PARTITION BY row_key ORDER BY seq), {nothing}) AS before FROM whole),
+spans AS (SELECT *, lead(seq) OVER (PARTITION BY row_key ORDER BY seq) AS until FROM turns WHERE cells IS DISTINCT FROM before)
+SELECT row_key, nullif(seq, -1) AS from_seq, until, logged_at, {", ".join(families)} FROM spans WHERE cells IS DISTINCT FROM {nothing}
+"""
+
+
+WIDE_ROW_VERSIONS_SQL = _versions_sql()

@@ -16,11 +16,17 @@ CASES = [
     (a.daily_active_users, a.DAILY_ACTIVE_USERS_SQL, ["activity_docs"]),
     (a.user_sessions, a.USER_SESSIONS_SQL, ["activity_docs"]),
     (a.top_search_terms, a.TOP_SEARCH_TERMS_SQL, ["activity_docs"]),
+    (a.search_funnel, a.SEARCH_FUNNEL_SQL, ["activity_docs"]),
+    (a.peak_concurrent_watches, a.PEAK_CONCURRENT_WATCHES_SQL, ["activity_docs"]),
+    (a.user_retention, a.USER_RETENTION_SQL, ["activity_docs"]),
+    (a.also_watched, a.ALSO_WATCHED_SQL, ["activity_docs"]),
     (u.usage_rank_correlations, u.USAGE_RANK_CORRELATIONS_SQL, ["usage_survey"]),
     (w.changed_rows_lookup, w.CHANGED_ROWS_LOOKUP_SQL, ["activity_rows", "cell_changes"]),
+    (w.wide_row_versions, w.WIDE_ROW_VERSIONS_SQL, ["activity_rows", "cell_changes"]),
     (s.sensor_topic_publish, s.SENSOR_TOPIC_PUBLISH_SQL, ["sensor_messages"]),
     (s.sensor_health_report, s.SENSOR_HEALTH_REPORT_SQL, ["sensor_messages"]),
     (streams.sensor_latest_stream, s.SENSOR_LATEST_SQL, ["sensor_messages"]),
+    (streams.sensor_silence_alerts, s.SENSOR_SILENCE_ALERTS_SQL, ["sensor_messages"]),
 ]
 
 
@@ -28,5 +34,5 @@ CASES = [
 @pytest.mark.parametrize("job,sql,used", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, scale, job, sql, used):
     assert_same_rows(job(spark, tables(scale)), sql, tables(scale), used)
-    if job in (a.activity_merge_load, streams.sensor_latest_stream):  # a second run replaces or resumes
+    if job in (a.activity_merge_load, streams.sensor_latest_stream, streams.sensor_silence_alerts):  # a second run replaces or resumes
         assert_same_rows(job(spark, tables(scale)), sql, tables(scale), used)
