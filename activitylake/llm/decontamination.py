@@ -55,30 +55,47 @@ def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Fingerprints and windows of some benchmark items, for lookup by hash."""
+    """Fingerprints and windows of some benchmark items, for lookup by hash.
+
+    The items' words are kept once, as one text. A window is its hash, its place in that
+    text and its item: 28 bytes, however long its words are.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int, words: int) -> None:
         self.window, self.words = window, words
-        self.owners: dict[bytes, set[str]] = defaultdict(set)  # items that hold a window; its words
-        self.phrases: dict[int, dict[int, list[bytes]]] = {}  # by length: windows by hash
-        found: dict[int, dict[int, set[bytes]]] = defaultdict(lambda: defaultdict(set))
-        prints = [np.zeros(0, np.uint64)]
-        for item, text in items:
+        self.items = [item for item, _ in items]
+        found: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)  # by length of the window
+        prints, texts, size = [np.zeros(0, np.uint64)], [], 0
+        for number, (_, text) in enumerate(items):
             for block in word_blocks(pa.array([text], pa.string())):
                 n = len(block.hashes)
                 length = min(n, window)
                 if not n:
                     continue
-                for at, h in enumerate(phrase_hashes(block.hashes, length).tolist()):
-                    phrase = block.phrase(at, length)
-                    found[length][h].add(phrase)
-                    self.owners[phrase] |= {item} - {None}
+                texts.append(block.phrase(0, n) + b" ")
+                ends = size + np.cumsum(block.ends - block.starts + 1) - 1
+                starts = ends - (block.ends - block.starts)
+                size += len(texts[-1])
+                places = starts[: n - length + 1], ends[length - 1 :]
+                found[length].append((phrase_hashes(block.hashes, length), *places, np.full(n - length + 1, number, np.int32)))
                 if n >= window:
                     grams = phrase_hashes(block.hashes, words)
                     prints.append(grams[winnow(grams, window - words + 1)])
+        self.text = b"".join(texts)
         self.prints = np.unique(np.concatenate(prints))
-        self.phrases = {size: {h: sorted(p) for h, p in by.items()} for size, by in found.items()}
-        self.hashes = {size: np.array(sorted(by), np.uint64) for size, by in self.phrases.items()}
+        self.windows: dict[int, tuple[np.ndarray, ...]] = {}  # by length: hashes in order, starts, ends and items
+        while found:
+            length, parts = found.popitem()
+            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            order = np.argsort(columns[0])
+            self.windows[length] = tuple(column[order] for column in columns)
+
+    def holders(self, length: int, h: int, phrase: bytes) -> set[int]:
+        """Numbers of the items that hold a window of exactly these words."""
+        hashes, starts, ends, items = self.windows[length]
+        first, last = (int(np.searchsorted(hashes, np.uint64(h), side)) for side in ("left", "right"))
+        places = zip(starts[first:last].tolist(), ends[first:last].tolist(), items[first:last].tolist(), strict=True)
+        return {item for start, end, item in places if self.text[start:end] == phrase}
 
     @staticmethod
     def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -86,10 +103,10 @@ class ItemIndex:
             return np.zeros(len(values), bool)
         return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
-    def matches(self, block: WordBlock) -> Iterator[tuple[int, int, bytes]]:
-        """(first word, length, words) of every item window in the block's rows."""
+    def matches(self, block: WordBlock) -> Iterator[tuple[int, int, set[int]]]:
+        """(first word, length, numbers of the items) of every item window in the block's rows."""
         last = np.repeat(block.row_ends, block.counts())  # end of the row that a word is in
-        for length, known in self.hashes.items():
+        for length, (known, *_) in self.windows.items():
             if len(block.hashes) < length:
                 continue
             if length == self.window:
@@ -101,9 +118,8 @@ class ItemIndex:
                 at = np.arange(len(hashes))
             hit = self._among(hashes, known) & (at + length <= last[at])
             for word, h in zip(at[hit].tolist(), hashes[hit].tolist(), strict=True):
-                phrase = block.phrase(word, length)
-                if phrase in self.phrases[length][h]:
-                    yield word, length, phrase
+                if holders := self.holders(length, h, block.phrase(word, length)):
+                    yield word, length, holders
 
     def _near_fingerprints(self, block: WordBlock, last: np.ndarray) -> np.ndarray:
         """Every place where a window could start that holds a shared fingerprint."""
@@ -136,13 +152,13 @@ def _matcher(index) -> Column:
             places: list[list] = [[] for _ in range(block.rows)]
             owners: list[set] = [set() for _ in range(block.rows)]
             firsts = block.row_ends - block.counts()
-            for word, length, phrase in index.value.matches(block):
+            for word, length, holders in index.value.matches(block):
                 row = int(np.searchsorted(block.row_ends, word, "right"))
                 start = word - int(firsts[row])
                 places[row].append((start, start + length))
-                owners[row] |= index.value.owners[phrase]
+                owners[row] |= holders
             spans += map(_merged, places)
-            items += map(sorted, owners)
+            items += [sorted({index.value.items[k] for k in held} - {None}) for held in owners]
             counts.append(block.counts())
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.StructArray.from_arrays(
