@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -60,7 +61,11 @@ def matches(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 class Layer:
-    """A text and, for each of its characters, the characters of the whole text that encode it."""
+    """A text and, for each of its characters, the characters of the whole text that encode it.
+
+    ``starts`` and ``ends`` have one place for every character, or a single one for all
+    characters of an unpacked text.
+    """
 
     def __init__(self, text: str, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> None:
         self.text, self.starts, self.ends = text, starts, ends
@@ -68,28 +73,41 @@ class Layer:
     def outer(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
             return start, end
+        if len(self.starts) == 1:
+            return int(self.starts[0]), int(self.ends[0])
         return int(self.starts[start]), int(self.ends[end - 1])
 
+    def unpacked(self, text: str, start: int, end: int) -> Layer:
+        """A text that the characters from ``start`` to ``end`` stand for as a whole."""
+        first, last = self.outer(start, end)
+        return Layer(text, np.array([first]), np.array([last]))
+
     def inner(self, text: str, starts: np.ndarray, ends: np.ndarray) -> Layer:
         """A decoded text whose characters come from the spans ``starts`` to ``ends`` of this one."""
         if self.starts is None:
             return Layer(text, starts, ends)
+        if len(self.starts) == 1:
+            return Layer(text, self.starts, self.ends)
         return Layer(text, self.starts[starts], self.ends[ends - 1])
 
     def replaced(self, pattern: re.Pattern, decoded) -> Layer | None:
         """This layer with every match replaced by the character that it stands for."""
         parts, starts, ends, at = [], [], [], 0
+        one_place = self.starts is not None and len(self.starts) == 1
         for m in pattern.finditer(self.text):
             char = decoded(m)
             if char is not None:
                 parts += [self.text[at : m.start()], char]
-                starts += [np.arange(at, m.start()), [m.start()]]
-                ends += [np.arange(at, m.start()) + 1, [m.end()]]
+                if not one_place:
+                    starts += [np.arange(at, m.start()), [m.start()]]
+                    ends += [np.arange(at, m.start()) + 1, [m.end()]]
                 at = m.end()
         if not parts:
             return None
-        rest = np.arange(at, len(self.text))
         text = "".join(parts) + self.text[at:]
+        if one_place:
+            return Layer(text, self.starts, self.ends)
+        rest = np.arange(at, len(self.text))
         return self.inner(text, np.concatenate([*starts, rest]).astype(np.int64), np.concatenate([*ends, rest + 1]).astype(np.int64))
 
 
@@ -180,25 +198,32 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
         for data, start, end in _unpacked_parts(run):
             places = np.concatenate([np.arange(*p) for p in pieces]) if places is None else places
             last = m.end() if end == len(run) else places[end - 1] + 1  # padding belongs to the part before it
-            yield layer.inner(data.decode("latin-1"), np.full(len(data), places[start]), np.full(len(data), last))
+            yield layer.unpacked(data.decode("latin-1"), int(places[start]), int(last))
         for data, starts, ends in _readable_parts(run, lines):
             places = np.concatenate([np.arange(*p) for p in pieces]) if places is None else places
             yield layer.inner(data.decode("latin-1"), places[starts], places[ends] + 1)
 
 
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
 def find_secrets(text: str | None) -> list[dict]:
     """Every secret of a text by start, kind and end; ``plain`` ones are readable in the text itself."""
     if not text:
         return []
     plain = set(matches(text))
-    found, todo, seen = set(plain), [Layer(text)], {(text, 0, len(text))}
-    while todo:
-        for below in _decoded(todo.pop()):
-            place = (below.text, *below.outer(0, len(below.text)))
-            if place not in seen:
-                seen.add(place)
-                todo.append(below)
-                found |= {(*below.outer(start, end), kind) for start, end, kind in matches(below.text)}
+    found, open_layers, seen = set(plain), [_decoded(Layer(text))], {(_digest(text), 0, len(text))}
+    while open_layers:  # from each layer down to the last below it, so that few are held at once
+        below = next(open_layers[-1], None)
+        if below is None:
+            open_layers.pop()
+            continue
+        place = (_digest(below.text), *below.outer(0, len(below.text)))
+        if place not in seen:
+            seen.add(place)
+            found |= {(*below.outer(start, end), kind) for start, end, kind in matches(below.text)}
+            open_layers.append(_decoded(below))
     ordered = sorted(found, key=lambda s: (s[0], s[2], s[1]))
     return [{"kind": KINDS[k], "start": s, "end": e, "plain": (s, e, k) in plain} for s, e, k in ordered]
 

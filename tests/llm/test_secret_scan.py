@@ -6,6 +6,9 @@ import base64
 import gzip
 import hashlib
 import re
+import subprocess
+import sys
+import zlib
 from urllib.parse import quote
 
 import pytest
@@ -128,3 +131,16 @@ def test_job_and_masks(spark, tmp_path):
     assert cleaned[len(texts) - 1] == "a [secret] b password=[secret] c"
     assert cleaned[0] is None and cleaned[2] == "no secrets" and cleaned[3] == 'é token = "[secret]" é'
     assert secret_scan.document_secrets(spark, str(tmp_path)).limit(0).count() == 0
+
+
+def test_large_layers_are_unpacked_one_after_the_other():
+    # Made-up credentials behind megabytes of filler, packed and encoded.
+    parts = []
+    for k in range(4):
+        packed = zlib.compress(b"filler " * 8_000_000 + f"password=madeup{k}xyz".encode())
+        parts.append(base64.b64encode(packed).decode())
+    text = " and ".join(parts)
+    code = "import resource, sys; from activitylake.llm import secret_scan as s; t = sys.stdin.read(); n = len(s.find_secrets(t));"
+    code += "print(n, resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)"
+    out = subprocess.run([sys.executable, "-c", code], input=text, capture_output=True, text=True, check=True).stdout.split()
+    assert int(out[-2]) == 4 and int(out[-1]) < 1000
