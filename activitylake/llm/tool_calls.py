@@ -75,23 +75,34 @@ def uses_of(calls: DataFrame) -> DataFrame:
 def levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, nth, level): 0 for calls that use no other call of the conversation, else one above the highest used.
 
-    Calls on a cycle, and those that need one, get no row. Each round settles one
-    level, so there are as many rounds as calls in the longest chain.
+    Calls on a cycle, and those that need one, get no row. A call lies some ``steps``
+    above each call that it uses, or above 0. In every round it looks through used calls
+    that are settled or wait for one call only, and takes over what these use. This
+    doubles the steps along a chain, so a chain needs few rounds however long it is.
     """
     spark = calls.sparkSession
-    used = ["conv_id", "used", "used_nth"]
-    waiting = files.materialize(spark, uses_of(calls), "tool_call_uses")
-    settled = calls.join(waiting, CALL, "left_anti").select(*CALL, F.lit(0).alias("level"))
-    done, level = files.materialize(spark, settled, "tool_call_levels"), 0
-    fresh = done
-    while not waiting.isEmpty() and not fresh.isEmpty():
-        level += 1
-        met = fresh.select("conv_id", F.col("call_id").alias("used"), F.col("nth").alias("used_nth"))
-        left = files.materialize(spark, waiting.join(met, used, "left_anti"), "tool_call_uses")
-        ready = waiting.select(CALL).distinct().join(left, CALL, "left_anti")
-        fresh = files.materialize(spark, ready.select(*CALL, F.lit(level).alias("level")), "tool_call_levels")
-        done, waiting = done.union(fresh), left
-    return done
+    used = ["used", "used_nth", "steps"]
+    ground = calls.select(*CALL, F.lit(None).cast("string").alias("used"), F.lit(None).cast("int").alias("used_nth"), F.lit(0).alias("steps"))
+    waiting = files.materialize(spark, ground.union(uses_of(calls).select("*", F.lit(1))), "tool_call_uses")
+    done = None
+    while True:
+        on_ground = F.col("used").isNull()
+        state = waiting.groupBy(CALL).agg(
+            F.count("used").alias("open"), F.max(F.when(on_ground, F.col("steps"))).alias("level"), F.max(F.when(~on_ground, F.struct(used))).alias("next")
+        )
+        state = files.materialize(spark, state, "tool_call_levels")
+        settled = state.where("open = 0").select(*CALL, "level")
+        done = settled if done is None else done.union(settled)
+        if settled.isEmpty():
+            return done
+        known = state.where("open > 0").unionByName(done.withColumn("open", F.lit(0)), allowMissingColumns=True)
+        met = known.select("conv_id", F.col("call_id").alias("used"), F.col("nth").alias("used_nth"), "open", "level", "next")
+        rest = waiting.join(settled, CALL, "left_anti").join(met, ["conv_id", "used", "used_nth"], "left")
+        through = F.struct(F.col("next.used"), F.col("next.used_nth"), (F.col("steps") + F.col("next.steps")).alias("steps"))
+        above = F.struct(F.lit(None).cast("string").alias("used"), F.lit(None).cast("int").alias("used_nth"), (F.col("steps") + F.col("level")).alias("steps"))
+        uses = F.when(F.col("open") == 0, F.array(above)).when(F.col("open") == 1, F.array(through, above)).otherwise(F.array(F.struct(used)))
+        waiting = rest.select(*CALL, F.inline(uses)).groupBy(*CALL, "used", "used_nth").agg(F.max("steps").alias("steps"))
+        waiting = files.materialize(spark, waiting, "tool_call_uses")
 
 
 def kind(value: Column) -> Column:
@@ -132,8 +143,12 @@ def problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
     )
     names = F.transform("expected", lambda p: p["name"])
     unknown = F.transform(F.array_except(F.map_keys("given"), names), lambda n: F.concat(F.lit("unknown "), n))
+    keys = F.json_object_keys("arguments")
+    often = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda other: other == k)) > 1)
+    repeated = F.transform(often, lambda k: F.concat(F.lit("repeated "), k))
     found = (
-        F.when(F.col("expected").isNull(), F.array(F.lit("unknown tool")))
+        F.when(F.size(repeated) > 0, F.array_sort(repeated))
+        .when(F.col("expected").isNull(), F.array(F.lit("unknown tool")))
         .when(F.col("given").isNull(), F.array(F.lit("arguments are no object")))
         .otherwise(F.array_sort(F.concat(missing, wrong, unknown)))
     )

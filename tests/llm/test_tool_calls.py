@@ -70,6 +70,25 @@ def test_ids_that_start_again_in_each_turn(spark):
     assert rest == [(1, "repeated", "once more"), (2, "uncalled", "a"), (2, "uncalled", "b")]
 
 
+def test_long_chains_need_few_rounds(spark, monkeypatch):
+    after = lambda *others: [{"$result_of": other} for other in others]
+    chain = [call(f"c{i}", "sum", values=after(f"c{i - 1}") if i else []) for i in range(1000)]
+    chain += [call("both", "sum", values=after("c7", "c999", "c3")), call("last", "sum", values=after("both", "c0"))]
+    loop = [call("x", "sum", values=after("y")), call("y", "sum", values=after("x", "c5")), call("behind", "sum", values=after("x"))]
+    rounds, store = [], tool_calls.files.materialize
+    monkeypatch.setattr(tool_calls.files, "materialize", lambda spark, df, name: rounds.append(name) or store(spark, df, name))
+    got = run(spark, [(1, 1, None, chain + loop, None)])
+    assert {k[1]: r.level for k, r in got.items()} == {
+        **{f"c{i}": i for i in range(1000)}, "both": 1000, "last": 1001, "x": None, "y": None, "behind": None
+    }
+    assert rounds.count("tool_call_levels") <= 14
+
+
+def test_arguments_that_name_a_field_twice(spark):
+    twice = '[{"id":"1","name":"search","arguments":{"query":"a","limit":1,"query":"b"}}]'
+    assert run(spark, [(1, 1, None, twice, None)])[1, "1"].problems == ["repeated query"]
+
+
 def test_arguments_are_checked(spark):
     bad = [
         call("1", "search", limit="3", other=1), call("2", "search", query=5, boost="x"), call("3", "nothing", a=1), {"id": "4", "name": "sum", "arguments": [1]},
