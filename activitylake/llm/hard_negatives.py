@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from activitylake.llm.vector_blocks import block_count, matrix, meet_in_blocks
 from activitylake.sources import files
 
 POSITIVES = 5
@@ -110,33 +111,6 @@ def _negatives(block: Block, label: int, anchor: np.ndarray, ranges: list[tuple[
     return best
 
 
-def _search(answer: Callable[[Block, int, int, np.ndarray, list], list[tuple[int, ...]]], names: list[str]):
-    """Rows (block, asks, id, label, vector, positives) come sorted: a block's vectors, then all anchors."""
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, current, index = [], None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            block, asks, ids, labels = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(4))
-            vectors = batch.column(4).flatten().to_numpy().reshape(len(ids), -1)
-            cuts = (np.flatnonzero((block[1:] != block[:-1]) | (asks[1:] != asks[:-1])) + 1).tolist()
-            for start, end in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-                if not asks[start]:
-                    if block[start] != current:
-                        held, current, index = [], block[start], None
-                    held.append((ids[start:end], labels[start:end], vectors[start:end]))
-                elif block[start] == current:
-                    index = index or Block(*(np.concatenate(column) for column in zip(*held, strict=True)))
-                    found = []
-                    for k in range(start, end):
-                        found += answer(index, int(ids[k]), int(labels[k]), vectors[k], batch.column(5)[k].as_py())
-                    columns = np.array(found, np.int64).reshape(-1, len(names)).T
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    return of
-
-
 def hard_negatives(
     vectors: DataFrame,
     anchors: Column,
@@ -177,16 +151,21 @@ def hard_negatives(
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     rows = rows.where(F.size("vector") == (common["size"] if common else 0))
 
-    count = common["count"] if common else 0
-    parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(1, -(-count // block_vectors), min(parallel, count // BUCKET_VECTORS))
-    none = F.array().cast("array<struct<id:bigint,score:bigint>>")
-    members = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "label", "vector", none.alias("positives"))
+    blocks = block_count(common["count"] if common else 0, block_vectors, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    none = F.array().cast("array<struct<id:bigint,score:bigint>>").alias("positives")
+    columns = ["id", "label", "vector", "positives"]
+
+    def build(part: pa.Table) -> Block:
+        return Block(part["id"].to_numpy(), part["label"].to_numpy(), matrix(part["vector"]))
+
+    def searched(asking: DataFrame, answer: Callable[..., list[tuple[int, ...]]], names: list[str]) -> DataFrame:
+        def answers(block: Block, asked: pa.RecordBatch) -> pa.RecordBatch:
+            rows = zip(asked["id"].to_pylist(), asked["label"].to_pylist(), matrix(asked["vector"]), asked["positives"].to_pylist(), strict=True)
+            found = np.array([hit for row in rows for hit in answer(block, *row)], np.int64).reshape(-1, len(names))
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in found.T], names)
 
-    def searched(asking: DataFrame, answer, names: list[str]) -> DataFrame:
-        asking = asking.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "id", "label", "vector", "positives")
-        dealt = members.union(asking).repartition("block").sortWithinPartitions("block", "asks")
-        return dealt.mapInArrow(_search(answer, names), ", ".join(f"{n} bigint" for n in names))
+        members = rows.select("id", "label", "vector", none)
+        return meet_in_blocks(members, asking.select(columns), blocks, build, answers, ", ".join(f"{n} bigint" for n in names))
 
     def near(block: Block, name: int, own: int, anchor: np.ndarray, _: list) -> list[tuple[int, ...]]:
         return [(name, i, -score) for score, i in _positives(block, name, own, anchor, positives)]
@@ -199,7 +178,7 @@ def hard_negatives(
 
     asking = rows.where("asked")
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "id")
-    partners = searched(asking.withColumn("positives", none), near, ["anchor_id", "id", "score"])
+    partners = searched(asking.select("*", none), near, ["anchor_id", "id", "score"])
     partners = partners.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives)
     partners = partners.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("positives"))
     partners = files.materialize(spark, asking.join(partners, "id"), "anchor_positives")

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from activitylake import config
+from activitylake.llm.vector_blocks import block_count, matrix, meet_in_blocks
 from activitylake.sources import files
 
 PROJECTED = 8  # even, so that the chi-square distribution has a closed form
 CONFIDENCE = 0.97
 LEAF = 128
 FIRST_LEAVES = 8
-BLOCK_VECTORS = 1 << 13
-QUERY_BLOCK = 1 << 12
+BLOCK_NUMBERS = 1 << 21  # components of all vectors of a block
 QUERIES_AT_ONCE = 1 << 8
 
 
@@ -115,22 +115,6 @@ def usable(vector: Column, dimensions: int) -> Column:
     return F.coalesce((F.size(plain) == dimensions) & sound & F.exists(plain, lambda x: x != 0), F.lit(False))
 
 
-def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ids = batch.column(0).to_numpy(zero_copy_only=False)
-    return ids, batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-
-
-def _query_blocks(queries: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    rows = []
-    for row in queries.toLocalIterator():
-        rows.append(row)
-        if len(rows) == size:
-            yield np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float)
-            rows = []
-    if rows:
-        yield np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float)
-
-
 def nearest(
     vectors: DataFrame,
     queries: Column,
@@ -144,8 +128,8 @@ def nearest(
     ``queries`` picks the rows to search for; every other row is a candidate. Ranks
     start at 1, ties go to the smaller id, and fewer candidates give fewer rows.
     Rows without an id, and vectors that are null, zero, not finite or not of the
-    table's most common length take no part. All vectors are indexed, in blocks of
-    about ``BLOCK_VECTORS``; queries are sent to the blocks ``QUERY_BLOCK`` at a time.
+    table's most common length take no part. All vectors are indexed, in blocks of about
+    ``BLOCK_NUMBERS`` components, and every query is sent to all blocks.
     """
     spark = vectors.sparkSession
     rows = vectors.withColumn("asked", F.coalesce(queries, F.lit(False)))
@@ -153,38 +137,23 @@ def nearest(
     rows = rows.where("id is not null and vector is not null")
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     rows = rows.where(usable(F.col("vector"), common["size"] if common else 0))
-    blocks = max(1, -(-(common["count"] if common else 0) // BLOCK_VECTORS))
-    dealt = files.materialize(spark, rows.repartition(blocks, F.xxhash64("id", "vector")), "vector_blocks")
-
-    def search(asked):
-        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list = []
-
-            def answers() -> pa.RecordBatch:
-                block = Block(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]), most)
-                held.clear()
-                own, asking = asked.value
-                batches = [slice(k, k + QUERIES_AT_ONCE) for k in range(0, len(own), QUERIES_AT_ONCE)]
-                hits = [hit for b in batches for hit in block.search(own[b], asking[b], most, confidence)]
-                query, near, score = zip(*hits, strict=True) if hits else ([], [], [])
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(query, pa.int64()), pa.array(near, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"]
-                )
-
-            for batch in batches:
-                if batch.num_rows:
-                    held.append(_arrays(batch))
-                if sum(len(h[0]) for h in held) >= 2 * BLOCK_VECTORS:
-                    yield answers()
-            if held:
-                yield answers()
-
-        return found
-
-    answered = spark.createDataFrame([], "query_id bigint, vec_id bigint, score double")
-    for block in _query_blocks(dealt.where("asked").select("id", "vector"), QUERY_BLOCK):
-        asked = spark.sparkContext.broadcast(block)
-        answered = answered.union(dealt.select("id", "vector").mapInArrow(search(asked), answered.schema))
+    rows = files.materialize(spark, rows, "usable_vectors")
+    count, size = (common["count"], common["size"]) if common else (0, 1)
+    blocks = block_count(count, max(1, BLOCK_NUMBERS // max(1, size)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def build(part: pa.Table) -> Block:
+        return Block(part["id"].to_numpy(), matrix(part["vector"]), most)
+
+    def answer(block: Block, asked: pa.RecordBatch) -> pa.RecordBatch:
+        own, asking = asked["id"].to_numpy(), matrix(asked["vector"])
+        parts = [slice(k, k + QUERIES_AT_ONCE) for k in range(0, len(own), QUERIES_AT_ONCE)]
+        hits = [hit for p in parts for hit in block.search(own[p], asking[p], most, confidence)]
+        query, near, score = zip(*hits, strict=True) if hits else ([], [], [])
+        columns = [pa.array(query, pa.int64()), pa.array(near, pa.int64()), pa.array(score, pa.float64())]
+        return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+    members, asking = rows.select("id", "vector"), rows.where("asked").select("id", "vector")
+    answered = meet_in_blocks(members, asking, blocks, build, answer, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = answered.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     return ranked.select("query_id", "rank", "vec_id", "score")
