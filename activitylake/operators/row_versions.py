@@ -7,6 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from activitylake.operators.ordered import in_seq_ranges, with_earlier_max, with_last
 from activitylake.operators.wide import FAMILIES, cell, cells
@@ -67,3 +68,23 @@ def as_of(versions: DataFrame, seq: int) -> DataFrame:
     begun = F.col("from_seq").isNull() | (F.col("from_seq") <= seq)
     standing = F.col("until_seq").isNull() | (F.col("until_seq") > seq)
     return versions.where(begun & standing).drop("from_seq", "until_seq", "changed_at")
+
+
+def standing_per_day(versions: DataFrame, changes: DataFrame, value: Column, name: str) -> DataFrame:
+    """``(day, name, rows)``: how many rows had each ``value`` at the end of every day of the change log.
+
+    Every version counts from its own day up to the day on which it ended. The table as
+    loaded stands on the log's first day; values that no row has on a day have no row.
+    """
+    logged = changes.select(F.to_date("logged_at").alias("day"), F.col("seq").alias("until_seq")).distinct()
+    first, last = logged.agg(F.min("day"), F.max("day")).first()
+    ends = logged.withColumnRenamed("day", "until_day")
+    begin = F.coalesce(F.to_date("changed_at"), F.lit(first).cast("date")).alias("from_day")
+    spans = versions.select(value.alias(name), begin, "until_seq").join(ends, "until_seq", "left").where("until_day is null or from_day < until_day")
+    turns = F.array(F.struct(F.col("from_day").alias("turn"), F.lit(1).alias("change")), F.struct(F.col("until_day").alias("turn"), F.lit(-1).alias("change")))
+    turns = spans.select(name, F.inline(turns)).where("turn is not null").groupBy(name, "turn").agg(F.sum("change").alias("change"))
+
+    by_day = Window.partitionBy(name).orderBy("turn")  # one row a day at most
+    until = F.coalesce(F.date_sub(F.lead("turn").over(by_day), 1), F.lit(last).cast("date"))
+    counted = turns.withColumns({"rows": F.sum("change").over(by_day), "until": until}).where("rows > 0")
+    return counted.select(F.explode(F.sequence("turn", "until")).alias("day"), name, "rows").join(logged.select("day").distinct(), "day", "left_semi")

@@ -117,12 +117,8 @@ def searches_per_user(docs: DataFrame) -> DataFrame:
     return docs_ops.count_per(docs.where(docs_ops.equals("type", "search")), "user_id", "totalSearches")
 
 
-def report_rows(docs: DataFrame) -> DataFrame:
-    """The four document aggregations as one long table ``(report, _id, value)``.
-
-    Each document feeds an entry to every report it belongs to, and a single
-    aggregate with a map-side partial step computes all four in one pass.
-    """
+def report_entries(docs: DataFrame) -> DataFrame:
+    """What each document adds to the four aggregations: ``(report, _id, x)``, where ``x`` is measured for means only."""
     kind = F.col("type")
 
     def entry(report: str, key, measure, member):
@@ -139,15 +135,36 @@ def report_rows(docs: DataFrame) -> DataFrame:
         entry("searches_by_user", F.col("user_id"), F.lit(None), kind == "search"),
         entry("avg_watch_duration", F.lit(None), F.col("duration_seconds"), kind == "watch_time"),
     )
-    grouped = (
-        docs.select(F.inline(F.filter(entries, lambda e: e["member"])))
-        .groupBy("report", "_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
-    )
-    value = F.when(F.col("report") == "avg_watch_duration", F.col("mean")).otherwise(
-        F.col("n").cast("double")
-    )
-    return grouped.select("report", "_id", value.alias("value"))
+    return docs.select(F.inline(F.filter(entries, lambda e: e["member"]))).drop("member")
+
+
+def report_totals(entries: DataFrame, sign: int = 1) -> DataFrame:
+    """``(report, _id, n, measured, total)`` of report entries; with ``sign`` -1 to take them away again."""
+    counts = [(sign * F.count(F.lit(1))).alias("n"), (sign * F.count("x")).alias("measured")]
+    return entries.groupBy("report", "_id").agg(*counts, (sign * F.coalesce(F.sum("x"), F.lit(0.0))).alias("total"))
+
+
+def reports_of(totals: DataFrame) -> DataFrame:
+    """The long table ``(report, _id, value)`` that follows from totals."""
+    mean = F.when(F.col("measured") > 0, F.col("total") / F.col("measured"))
+    value = F.when(F.col("report") == "avg_watch_duration", mean).otherwise(F.col("n").cast("double"))
+    return totals.select("report", "_id", value.alias("value"))
+
+
+def report_rows(docs: DataFrame) -> DataFrame:
+    """The four document aggregations as one long table ``(report, _id, value)``.
+
+    Each document feeds an entry to every report it belongs to, and a single
+    aggregate with a map-side partial step computes all four in one pass.
+    """
+    return reports_of(report_totals(report_entries(docs)))
+
+
+def totals_after(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Totals after some documents were changed from ``before`` to ``after``; no other document is read."""
+    differences = report_totals(report_entries(before), -1).union(report_totals(report_entries(after)))
+    summed = totals.union(differences).groupBy("report", "_id").agg(*[F.sum(c).alias(c) for c in ("n", "measured", "total")])
+    return summed.where("n > 0")
 
 
 # --- jobs ---------------------------------------------------------------------------------------
@@ -234,6 +251,21 @@ def doc_reports_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     return report_rows(final)
 
 
+def doc_report_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same reports, from stored totals that the change log keeps up to date.
+
+    The totals of the collection are saved as table ``doc_report_totals``. The log then
+    only touches the documents that it names: what they added is taken away, what they
+    add now is put in, and the new totals replace the old ones.
+    """
+    docs, log = read_docs(spark, tables_dir), read_doc_changes(spark, tables_dir)
+    totals = files.save_table(spark, report_totals(report_entries(docs)), "doc_report_totals")
+    named = log.select(F.col("doc_id").alias("_id")).distinct()
+    before = files.materialize(spark, docs.join(named, "_id", "left_semi"), "documents_named_in_log")
+    after = doc_changes_ops.apply_changes(before, log)
+    return reports_of(files.save_table(spark, totals_after(totals, before, after), "doc_report_totals"))
+
+
 def doc_activity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace and load the collection, apply the change log, save the rejects and the final collection.
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from activitylake import config
 from activitylake.operators import wide
-from activitylake.operators.row_versions import row_versions
+from activitylake.operators.row_versions import row_versions, standing_per_day
 from activitylake.sources import files
 
 FLAT_COLUMNS = [
@@ -188,6 +188,13 @@ def wide_row_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_versions(loaded_table(spark, tables_dir), read_cell_changes(spark, tables_dir))
 
 
+def wide_types_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each type the table held at the end of every day of its change log."""
+    changes = read_cell_changes(spark, tables_dir)
+    versions = files.materialize(spark, row_versions(loaded_table(spark, tables_dir), changes), "row_versions")
+    return standing_per_day(versions, changes, F.col("activity.type"), "type")
+
+
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
 _CELLS = [(f, q) for f, qs in wide.FAMILIES.items() for q in qs]
@@ -364,3 +371,9 @@ SELECT row_key, nullif(seq, -1) AS from_seq, until, logged_at, {", ".join(famili
 
 
 WIDE_ROW_VERSIONS_SQL = _versions_sql()
+
+WIDE_TYPES_BY_DAY_SQL = f"""
+WITH v AS ({WIDE_ROW_VERSIONS_SQL}),
+days AS (SELECT CAST(logged_at AS DATE) AS day, max(seq) AS last FROM cell_changes GROUP BY 1)
+SELECT day, v.activity.type, count(*) FROM days JOIN v ON coalesce(from_seq, last) <= last AND coalesce(until, last + 1) > last GROUP BY ALL
+"""

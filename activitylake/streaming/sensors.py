@@ -30,6 +30,7 @@ from activitylake.sources import files, topic
 LATENESS = "10 minutes"
 TOLERANCE = "1 hour"
 SILENCE = "60 minutes"
+RESENT_WITHIN = "7 days"
 
 
 def _start(writer, path: str | None, available_now: bool):
@@ -206,6 +207,26 @@ def sensor_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _newest(spark, out + "/table")
 
 
+def without_resent(messages: DataFrame, output_path: str, checkpoint_dir: str, within: str = RESENT_WITHIN, available_now: bool = True):
+    """Start a sink of readings that leaves out copies of a message that arrived up to ``within`` before.
+
+    Messages are compared by their bytes. What a message looked like is forgotten once
+    the watermark has passed it by ``within``, so state stays bounded. A copy that comes
+    later than that counts as a message of its own.
+    """
+    arrived = messages.select(F.col("timestamp").alias("arrival"), "value").withWatermark("arrival", within)
+    once = json_codec.with_reading(arrived.dropDuplicatesWithinWatermark(["value"])).where("sensor_id is not null and timestamp is not null")
+    writer = once.drop("value").writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return _finish((_start(writer, output_path, available_now),), available_now)[0]
+
+
+def sensor_readings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable reading of the topic without its resent copies, landed by a stream."""
+    out, checkpoints = _landing_folders(spark, tables_dir, "sensor_readings_once")
+    without_resent(topic.stream_messages(spark, config.table_path(tables_dir, sensors.TOPIC_DUMP)), out + "/readings", checkpoints)
+    return spark.read.parquet(out + "/readings").select(*json_codec.READING_FIELDS)
+
+
 def silences(spells: DataFrame, silence: str = SILENCE) -> DataFrame:
     """(sensor_id, silent_since, back_at) of every gap between a sensor's spells (``first``, ``last``) of messages.
 

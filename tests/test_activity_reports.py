@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from activitylake.plans import activities as a
+from activitylake.plans import documents as d
 from activitylake.plans import sensors as s
 from activitylake.plans import usage as u
 from activitylake.plans import wide as w
@@ -23,6 +24,8 @@ CASES = [
     (u.usage_rank_correlations, u.USAGE_RANK_CORRELATIONS_SQL, ["usage_survey"]),
     (w.changed_rows_lookup, w.CHANGED_ROWS_LOOKUP_SQL, ["activity_rows", "cell_changes"]),
     (w.wide_row_versions, w.WIDE_ROW_VERSIONS_SQL, ["activity_rows", "cell_changes"]),
+    (w.wide_types_by_day, w.WIDE_TYPES_BY_DAY_SQL, ["activity_rows", "cell_changes"]),
+    (d.doc_report_upkeep, d.DOC_REPORTS_AFTER_CHANGES_SQL, ["activity_docs", "doc_changes"]),
     (s.sensor_topic_publish, s.SENSOR_TOPIC_PUBLISH_SQL, ["sensor_messages"]),
     (s.sensor_health_report, s.SENSOR_HEALTH_REPORT_SQL, ["sensor_messages"]),
     (streams.sensor_latest_stream, s.SENSOR_LATEST_SQL, ["sensor_messages"]),

@@ -95,6 +95,19 @@ def test_a_stream_goes_on_when_its_oldest_file_has_expired(spark, scratch):
     assert offsets() == [0, 1, 2]
 
 
+def test_resent_messages_land_once(spark, scratch):
+    base = tempfile.mkdtemp(prefix="resent-", dir=scratch)
+    for k, sensors_sent in enumerate([[1, 2, 1, 3], [2, 4], [1, 5, 5]]):  # each write is a batch of its own
+        write(spark, f"{base}/topic", [reading(n, n) for n in sensors_sent], first=10 * k)
+        streams.without_resent(topic.stream_messages(spark, f"{base}/topic"), f"{base}/out", f"{base}/cp")
+    assert sorted(r.sensor_id for r in spark.read.parquet(f"{base}/out").collect()) == [1, 2, 3, 4, 5]
+    sent = sensors.sensor_decode(spark, tables("sf0.001")).where("sensor_id is not null and timestamp is not null")
+    landed = streams.sensor_readings_once(spark, tables("sf0.001"))
+    columns = ["sensor_id", "timestamp", "temperature", "humidity"]
+    assert set(map(tuple, landed.select(columns).collect())) == set(map(tuple, sent.select(columns).collect()))
+    assert landed.count() < sent.count()
+
+
 def test_silences_do_not_depend_on_the_order_of_reading(spark, scratch):
     base = tempfile.mkdtemp(prefix="silence-", dir=scratch)
     minutes = [0, 60, 121, 300, 500, 561]  # of sensor 1; a message of no sensor comes last
