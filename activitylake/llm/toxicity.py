@@ -21,6 +21,7 @@ from activitylake.sources import files
 
 BITS = 20
 TRAINING_TEXTS = 20_000
+TRAINING_FEATURES = 1 << 26  # of all texts that are learned from, at four bytes each
 PASSES = 5
 TOXIC_WEIGHT = 3  # how much more a toxic text counts in learning, as such texts are rare
 RATE, SMOOTHING = 1.0, 1.0
@@ -76,7 +77,9 @@ class Ftrl:
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", most: int = TRAINING_TEXTS) -> np.ndarray:
     """Weights learned from at most ``most`` labelled texts, picked by a hash of their id.
 
-    The picked labels are joined to the documents where these lie; only the picked
+    If these have more than ``TRAINING_FEATURES`` features in all, the last ones are left
+    out, so the task that learns needs no more memory however long the texts are. The
+    picked labels are joined to the documents where these lie; only the picked
     texts reach the one task that learns. Labels other than 0 and 1 are ignored.
     Without labelled texts all weights are 0.
     """
@@ -87,12 +90,18 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples: list[tuple[np.ndarray, int]] = []
+        room = TRAINING_FEATURES
         for batch in batches:
             label = iter(batch.column(0).to_pylist())
             for block in word_blocks(batch.column(1)):
                 row, number = features(block)
+                room -= len(number)
+                if room < 0:
+                    break
                 cuts = np.searchsorted(row, np.arange(1, block.rows))
                 examples += zip(np.split(number.astype(np.int32), cuts), label, strict=False)
+            if room < 0:
+                break
         model = Ftrl()
         for _ in range(PASSES):
             for at, y in examples:
