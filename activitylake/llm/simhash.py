@@ -193,6 +193,14 @@ def near_links(prints: DataFrame, radius: int = MAX_BITS, pieces: int | None = N
     return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(_search(radius), "a bigint, b bigint")
 
 
+def piece_count(prints: int, radius: int = MAX_BITS, shard_limit: int = SHARD_LIMIT) -> int:
+    """Pieces to cut that many fingerprints into: the fewest, up to two spare ones, with which most shards stay small."""
+    pieces = radius + 1
+    while pieces < radius + 3 and prints >> (64 * (pieces - radius) // pieces) > shard_limit // 4:
+        pieces += 1
+    return pieces
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -212,7 +220,7 @@ def near_duplicate_groups(
     marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words).alias("print"))
     marked = files.materialize(spark, marked, "fingerprints")
     firsts = files.materialize(spark, marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    roots = components(near_links(firsts.select("print"), max_bits), "a", "b")
+    roots = components(near_links(firsts.select("print"), max_bits, piece_count(firsts.count(), max_bits)), "a", "b")
     rooted = firsts.join(roots.withColumnRenamed("node", "print"), "print", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "print"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

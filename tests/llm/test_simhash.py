@@ -81,3 +81,7 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(5, 5), (None, 3), (100, 99), (99, 100)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()}
     assert got == {**{i: 0 for i in range(61)}, 99: 99, 100: 99}
+
+
+def test_more_fingerprints_get_more_pieces():
+    assert [simhash.piece_count(n) for n in (0, 10**8, 10**9, 10**11, 10**13)] == [4, 4, 5, 5, 6]
