@@ -1,9 +1,10 @@
 """Allow or block URLs by host and path rules, with hash-prefix lookups.
 
 Each distinct URL is expanded into the expressions that could name it: every
-suffix of its host joined with every leading part of its path. Expressions meet
-the rules in an equi-join on a short prefix of their SHA-256 digest; the full
-digest then confirms a match, and the longest matching rule decides.
+suffix of its host joined with every leading part of its path that is as long as
+some rule's. Expressions meet the rules in an equi-join on a short prefix of their
+SHA-256 digest; the full digest then confirms a match, and the longest matching rule
+decides.
 """
 
 from __future__ import annotations
@@ -49,34 +50,29 @@ def _host_suffixes(name: Column, most_labels: int) -> Column:
     return F.transform(lengths, lambda n: F.array_join(F.slice(labels, -n, n), "."))
 
 
-def _path_prefixes(name: Column, most_parts: int) -> Column:
-    parts = F.split(name, "/")
-    count = F.least(F.size(parts) - 1, F.lit(most_parts))
-    lengths = F.filter(F.sequence(F.lit(0), count), lambda n: n > 0)
-    folders = F.transform(lengths, lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
-    return F.array_distinct(F.concat(folders, F.array(name)))
+def _path_prefixes(name: Column, lengths: list[int]) -> Column:
+    """The first so many characters of a path, for each length that some rule's path has."""
+    fitting = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length(name))
+    return F.transform(fitting, lambda n: F.substring(name, 1, n))
 
 
 def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW) -> DataFrame:
     """``pages`` with ``host``, ``path``, the deciding ``rule`` (or null) and the ``verdict``.
 
     ``rules`` has a ``rule``, a host and a path written together (``example.com/en/``),
-    and its ``verdict``. A rule fits its host and all subdomains; a path that ends
-    in ``/`` fits everything below it, another path only itself. The longest fitting
-    rule wins; of one listed both ways, block wins. URLs that no rule fits, null
+    and its ``verdict``. A rule fits its host and all subdomains, for every path that
+    starts with the rule's. The longest fitting rule wins; of one listed both ways, block wins. URLs that no rule fits, null
     ones included, get ``default``. Existing columns of the four names are replaced.
     """
     rules = rules.where(F.col("rule").isNotNull()).groupBy("rule").agg(F.max("verdict").alias("verdict"))
     rules = rules.withColumn("digest", F.sha2("rule", 256)).withColumn("short", F.col("digest")[0:PREFIX_DIGITS])
-    rule_host, rule_path = F.substring_index("rule", "/", 1), F.col("rule")
-    depth = rules.agg(
-        F.coalesce(F.max(F.size(F.split(rule_host, r"\."))), F.lit(1)),
-        F.coalesce(F.max(F.size(F.split(rule_path, "/")) - 1), F.lit(1)),
-    ).first()
+    rule_host = F.substring_index("rule", "/", 1)
+    labels = F.coalesce(F.max(F.size(F.split(rule_host, r"\."))), F.lit(1))
+    most_labels, lengths = rules.agg(labels, F.sort_array(F.collect_set(F.length("rule") - F.length(rule_host)))).first()
 
     target = F.col(f"`{url}`")
     urls = pages.select(target.alias("judged")).where(target.isNotNull()).distinct()
-    hosts, paths = _host_suffixes(host(F.col("judged")), depth[0]), _path_prefixes(path(F.col("judged")), depth[1])
+    hosts, paths = _host_suffixes(host(F.col("judged")), most_labels), _path_prefixes(path(F.col("judged")), lengths or [0])
     asked = urls.select("judged", F.explode(hosts).alias("suffix"), paths.alias("prefixes"))
     asked = asked.select("judged", F.explode("prefixes").alias("prefix"), "suffix")
     asked = asked.select("judged", F.sha2(F.concat("suffix", "prefix"), 256).alias("asked"))

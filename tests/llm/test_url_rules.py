@@ -11,7 +11,7 @@ URLS = [
     "x://a.com/b://c.net/es/", "http://example.com//en/", "http://one.example.com/page.html", "http://one.example.com/page.html/x",
     "http://" + "a." * 3000 + "com/" + "b/" * 3000, "http://a\nb.com/en\n/", "http://é.net/fr/ü", "http://a.net/es/1",
 ]
-RULES = [*url_rules.PAGE_RULES, ("block", "one.example.com/page.html"), ("allow", "org/"), ("block", "org/")]
+RULES = [*url_rules.PAGE_RULES, ("block", "one.example.com/page.html"), ("allow", "org/"), ("block", "org/"), ("block", "net/e"), ("block", "x.org")]
 
 
 def expected(url: str | None) -> tuple:
@@ -24,8 +24,7 @@ def expected(url: str | None) -> tuple:
     fits = []
     for verdict, rule in RULES:
         name, slash, tail = rule.partition("/")
-        under = path.startswith(slash + tail) if rule.endswith("/") else path == slash + tail
-        if (host == name or host.endswith("." + name)) and under:
+        if (host == name or host.endswith("." + name)) and path.startswith(slash + tail):
             fits.append((len(rule), rule, verdict))
     _, rule, verdict = max(fits, default=(0, None, "allow"))
     return url, host, path, rule, verdict
