@@ -122,34 +122,40 @@ def kind(value: Column) -> Column:
 def problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """``calls`` with ``problems``, an ordered list of what is wrong with each call's name and arguments.
 
-    ``tools`` has one row per tool: its ``name`` and ``parameters``, an array of
-    (name, type, required). An argument that uses another call's result has any type.
+    ``tools`` has one row per tool: its ``name`` and ``parameters``, an array of (name,
+    type, required). A dotted name, such as ``filter.year``, stands for a field of an
+    object, which is only required where that object is given. An argument that uses
+    another call's result has any type and any fields.
     """
-    given = F.from_json("arguments", "map<string,variant>")
-    checked = calls.join(tools.dropDuplicates(["name"]).withColumnRenamed("parameters", "expected"), "name", "left").withColumn("given", given)
+    tools = tools.dropDuplicates(["name"]).withColumnRenamed("parameters", "expected")
+    checked = calls.join(tools, "name", "left").withColumn("given", F.try_parse_json("arguments"))
+    path = lambda name: F.concat(F.lit('$["'), F.replace(name, F.lit("."), F.lit('"]["')), F.lit('"]'))
+    at = lambda name: F.try_variant_get("given", path(name), "variant")
     reference = lambda v: kind(v).eqNullSafe("object") & F.to_json(v).rlike(RESULT_OF)
+    is_open = lambda name: F.when(name == "", True).otherwise(kind(at(name)).eqNullSafe("object") & ~reference(at(name)))  # "": all arguments
+    around = lambda name: F.regexp_extract(name, r"^(.*)\.", 1)
     fits = lambda v, t: (kind(v) == t) | ((t == "number") & (kind(v) == "integer")) | reference(v)
     missing = F.transform(
-        F.filter("expected", lambda p: p["required"] & ~F.array_contains(F.map_keys("given"), p["name"])),
+        F.filter("expected", lambda p: p["required"] & at(p["name"]).isNull() & is_open(around(p["name"]))),
         lambda p: F.concat(F.lit("missing "), p["name"]),
     )
     wrong = F.transform(
-        F.filter(
-            "expected",
-            lambda p: F.array_contains(F.map_keys("given"), p["name"])
-            & ~F.coalesce(fits(F.element_at("given", p["name"]), p["type"]), F.lit(False)),
-        ),
+        F.filter("expected", lambda p: at(p["name"]).isNotNull() & ~F.coalesce(fits(at(p["name"]), p["type"]), F.lit(False))),
         lambda p: F.concat(F.lit("not "), p["type"], F.lit(": "), p["name"]),
     )
     names = F.transform("expected", lambda p: p["name"])
-    unknown = F.transform(F.array_except(F.map_keys("given"), names), lambda n: F.concat(F.lit("unknown "), n))
+    objects = F.array_distinct(F.transform(names, around))  # those with known fields
+    fields = lambda o: F.json_object_keys(F.when(o == "", F.col("arguments")).otherwise(F.to_json(at(o))))
+    named = lambda o: F.transform(fields(o), lambda k: F.when(o == "", k).otherwise(F.concat(o, F.lit("."), k)))
+    there = F.flatten(F.transform(F.filter(F.array_union(F.array(F.lit("")), objects), is_open), lambda o: F.coalesce(named(o), F.array().cast("array<string>"))))
+    unknown = F.transform(F.array_except(there, F.array_union(names, objects)), lambda n: F.concat(F.lit("unknown "), n))
     keys = F.json_object_keys("arguments")
     often = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda other: other == k)) > 1)
     repeated = F.transform(often, lambda k: F.concat(F.lit("repeated "), k))
     found = (
         F.when(F.size(repeated) > 0, F.array_sort(repeated))
         .when(F.col("expected").isNull(), F.array(F.lit("unknown tool")))
-        .when(F.col("given").isNull(), F.array(F.lit("arguments are no object")))
+        .when(keys.isNull() | F.col("given").isNull(), F.array(F.lit("arguments are no object")))
         .otherwise(F.array_sort(F.concat(missing, wrong, unknown)))
     )
     return checked.withColumn("problems", found).drop("expected", "given")

@@ -8,6 +8,7 @@ from activitylake.llm import tool_calls
 
 TOOLS = [
     ("search", [("query", "string", True), ("limit", "integer", False), ("boost", "number", False)]),
+    ("find", [("filter", "object", False), ("filter.year", "integer", True), ("filter.by.name", "string", False), ("sort", "string", False)]),
     ("sum", [("values", "array", True), ("exact", "boolean", False), ("options", "object", False)]),
 ]
 TOOL_SCHEMA = "name string, parameters array<struct<name:string,type:string,required:boolean>>"
@@ -84,6 +85,23 @@ def test_long_chains_need_few_rounds(spark, monkeypatch):
     assert rounds.count("tool_call_levels") <= 14
 
 
+def test_very_long_arguments_and_results(spark):
+    query, answer = 'long "é"\n' * 200_000, "and longer " * 300_000
+    got = run(spark, [(1, 1, None, [call("1", "search", query=query)], None), (1, 2, answer, None, "1")])[1, "1"]
+    assert json.loads(got.message) == {"arguments": {"query": query}, "id": "1", "name": "search", "result": answer}
+
+
+def test_fields_of_objects_are_checked(spark):
+    calls = [
+        call("1", "find", sort="x"), call("2", "find", filter={"by": {"name": 3, "x": 1}}), call("3", "find", filter={"year": 5, "month": 1}),
+        call("4", "find", filter={"$result_of": "1"}), call("5", "find", filter=7, year=1), call("6", "find", filter={"year": 1, "by": {"name": "n"}}),
+    ]
+    assert {k[1]: r.problems for k, r in run(spark, [(1, 1, None, calls, None)]).items()} == {
+        "1": [], "2": ["missing filter.year", "not string: filter.by.name", "unknown filter.by.x"], "3": ["unknown filter.month"],
+        "4": [], "5": ["not object: filter", "unknown year"], "6": [],
+    }
+
+
 def test_arguments_that_name_a_field_twice(spark):
     twice = '[{"id":"1","name":"search","arguments":{"query":"a","limit":1,"query":"b"}}]'
     assert run(spark, [(1, 1, None, twice, None)])[1, "1"].problems == ["repeated query"]
