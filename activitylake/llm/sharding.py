@@ -38,8 +38,9 @@ def schedule(sizes: list[tuple[int, int]], shards: int) -> dict[int, int]:
 def with_shards(rows: DataFrame, group: Column, size: Column, shards: int = SHARDS, bundles: int = BUNDLES) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot``, the row's place in its shard without gaps.
 
-    Rows with equal ``group`` share a shard, those with a null group too. ``size``
-    is what shards are balanced by; a null size counts as 0. Existing columns named
+    Rows with equal ``group`` share a shard, those with a null group too, so a shard that
+    gets a dominating group or row is larger than the others. Repeated rows get a slot
+    each, and an empty table gives an empty one. ``size`` is what shards are balanced by; a null size counts as 0. Existing columns named
     ``shard`` or ``slot`` are replaced. The rows are written once, with the bundle
     of each, so that a lost executor never changes a slot that was given out.
     """

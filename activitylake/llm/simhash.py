@@ -213,7 +213,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest document id that can be reached over links
     between fingerprints that differ in at most ``max_bits`` bits; texts without
     words share fingerprint 0 and link like any other. Equal texts always share a
-    group, whatever their number. A row with a null id gets the group of its text,
+    group, whatever their number or length. A row with a null id gets the group of its text,
     which is null only if no row of the group has an id.
     """
     spark = docs.sparkSession

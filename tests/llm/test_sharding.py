@@ -19,7 +19,7 @@ def test_schedule_puts_large_groups_first():
 
 
 def test_document_shards(spark, tmp_path):
-    texts = ["same " * 40] * 500 + [None, "", None, "é" * 30] + [f"text {i} " * (i % 90) for i in range(3000)]
+    texts = ["same " * 40] * 500 + ["long " * 20_000, None, "", None, "é" * 30] + [f"text {i} " * (i % 90) for i in range(3000)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, shard string")
     docs.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sharding.document_shards(spark, str(tmp_path)).collect()
@@ -33,7 +33,7 @@ def test_document_shards(spark, tmp_path):
         homes[own].add(r.shard)
     assert set(slots) == set(range(16)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(h) == 1 for h in homes.values())
-    others = sorted(loads.values())[:-1]  # one shard holds the large group
+    others = sorted(loads.values())[:-2]  # one shard holds the large group, another the very long text
     assert max(others) - min(others) < 0.01 * max(others)
 
 

@@ -83,5 +83,11 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(61)}, 99: 99, 100: 99}
 
 
+def test_very_long_texts_count_whole():
+    words = [f"w{k * k % 977}" for k in range(200_000)]
+    assert simhash.fingerprint(" ".join(words)) % (1 << 64) == plain_fingerprint(" ".join(words))
+    assert simhash.fingerprint("x" * 3_000_000) % (1 << 64) == plain_fingerprint("x" * 3_000_000)
+
+
 def test_more_fingerprints_get_more_pieces():
     assert [simhash.piece_count(n) for n in (0, 10**8, 10**9, 10**11, 10**13)] == [4, 4, 5, 5, 6]
