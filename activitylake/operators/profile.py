@@ -87,7 +87,11 @@ def profile_exact(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     pass over these; the quartiles take a few narrowing histogram passes (see
     ``operators.quantiles``), never a per-column sort.
     """
-    columns = list(columns or df.columns)
+    with files.intermediates_removed(df.sparkSession):
+        return _exact(df, list(columns or df.columns))
+
+
+def _exact(df: DataFrame, columns: list[str]) -> DataFrame:
     parsed = files.materialize(df.sparkSession, _parsed(df, columns), "profiled_numbers")
     stats = _stats(parsed, columns, False, 0).drop("p25", "p50", "p75")
     # One row per column: the counts and extremes also seed the quantile search.

@@ -12,6 +12,7 @@ from activitylake.functions.times import local_micros, parse_local_time
 from activitylake.operators import wide
 from activitylake.operators.affinity import top_partners
 from activitylake.operators.funnels import with_steps_reached
+from activitylake.operators.itemsets import frequent_sets
 from activitylake.operators.ordered import with_last, with_running_sum
 from activitylake.plans.documents import read_docs
 from activitylake.plans.wide import read_flat
@@ -20,6 +21,7 @@ from activitylake.sources import files
 SESSION_GAP = "30 minutes"
 TOP_TERMS = 10
 OTHER_VIDEOS = 10
+HABIT_SHARE = 0.02
 FUNNEL_MICROS = 3_600_000_000  # an hour
 ACTIVE_WINDOWS = [7, 30]
 SKETCH_SIZE = 14  # base-2 logarithm of a sketch's buckets; estimates are off by about 0.8 percent
@@ -30,6 +32,16 @@ MERGED_SCHEMA = (
 )
 
 
+def merged(flat: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of the flat log and documents with the same typed columns."""
+    seconds = F.regexp_extract("duration_seconds", WHOLE_NUMBER, 1).try_cast("bigint")
+    flat = flat.select(F.lit("flat").alias("source"), "*", *[F.col(f"details_{c}").alias(c) for c in DETAILS])
+    docs = docs.select(F.lit("docs").alias("source"), F.col("_id").alias("activity_id"), "*", "details.*")
+    both = flat.withColumn("duration_seconds", seconds).unionByName(docs, allowMissingColumns=True)
+    typed = both.withColumn("happened_at", parse_local_time(F.col("date"))).withColumn("day", F.to_date("happened_at"))
+    return typed.select([c.split(" ")[0] for c in MERGED_SCHEMA.split(", ")])
+
+
 def activity_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat log and the document collection as one typed table, saved by day.
 
@@ -37,18 +49,13 @@ def activity_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``left_out`` beside it. Each run replaces the one before.
     """
     folder = f"{config.workspace_root(spark)}/activity_merge_load"
-    per_key = files.materialize(spark, wide.rows_per_key(read_flat(spark, tables_dir), "activity_id"), "rows_per_activity")
-    agreeing, left_out = wide.split_rows(per_key, "activity_id")
-    files.write_parquet(left_out, f"{folder}/left_out", mode="overwrite")
-    seconds = F.regexp_extract("duration_seconds", WHOLE_NUMBER, 1).try_cast("bigint")
-    flat = agreeing.select(F.lit("flat").alias("source"), "*", *[F.col(f"details_{c}").alias(c) for c in DETAILS])
-    docs = read_docs(spark, tables_dir).select(F.lit("docs").alias("source"), F.col("_id").alias("activity_id"), "*", "details.*")
-    both = flat.withColumn("duration_seconds", seconds).unionByName(docs, allowMissingColumns=True)
-    typed = both.withColumn("happened_at", parse_local_time(F.col("date"))).withColumn("day", F.to_date("happened_at"))
-    columns = [c.split(" ")[0] for c in MERGED_SCHEMA.split(", ")]
-    by_day = typed.select(columns).hint("rebalance", F.col("day"))  # few files a day, and several tasks for a large one
-    path = files.write_parquet(by_day, f"{folder}/activities", mode="overwrite", partition_by=["day"])
-    return spark.read.schema(MERGED_SCHEMA).parquet(path).select(columns)
+    with files.intermediates_removed(spark):
+        per_key = files.materialize(spark, wide.rows_per_key(read_flat(spark, tables_dir), "activity_id"), "rows_per_activity")
+        agreeing, left_out = wide.split_rows(per_key, "activity_id")
+        files.write_parquet(left_out, f"{folder}/left_out", mode="overwrite")
+        by_day = merged(agreeing, read_docs(spark, tables_dir)).hint("rebalance", F.col("day"))  # few files a day, and several tasks for a large one
+        path = files.write_parquet(by_day, f"{folder}/activities", mode="overwrite", partition_by=["day"])
+    return spark.read.schema(MERGED_SCHEMA).parquet(path).select(by_day.columns)
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +159,14 @@ def also_watched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partners.withColumnsRenamed(names)
 
 
+def user_habits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platforms and search terms, up to three together, that at least two percent of all users combine."""
+    docs = read_docs(spark, tables_dir)
+    term = F.when(F.col("type") == "search", F.trim(F.lower("search_term")))
+    habits = F.array(F.concat(F.lit("on "), "platform"), F.concat(F.lit("searches "), F.when(term != "", term)))
+    return frequent_sets(docs.select("user_id", F.explode(habits).alias("habit")), "user_id", "habit", HABIT_SHARE)
+
+
 # --- reference SQL (DuckDB, over a view per table) -----------------------------------------------
 
 _TIME_SQL = r"""CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
@@ -231,3 +246,14 @@ c AS (SELECT a.v, b.v AS other, count(*) AS common FROM w a JOIN w b ON a.user_i
 r AS (SELECT v, row_number() OVER (PARTITION BY v ORDER BY common DESC, encode(other)) AS rank, other, common FROM c)
 SELECT * FROM r WHERE rank <= 10
 """
+
+USER_HABITS_SQL = """
+WITH h AS (SELECT DISTINCT user_id AS u, unnest(['on ' || platform,
+             CASE WHEN type = 'search' AND trim(lower(search_term), ' ') <> '' THEN 'searches ' || trim(lower(search_term), ' ') END]) AS i
+           FROM activity_docs),
+k AS (SELECT * FROM h WHERE u IS NOT NULL AND i IS NOT NULL),
+e AS (SELECT count(DISTINCT u) AS everyone FROM k),
+s AS (SELECT [i] AS items, u FROM k UNION ALL SELECT [a.i, b.i], a.u FROM k a JOIN k b ON a.u = b.u AND encode(a.i) < encode(b.i)
+      UNION ALL SELECT [a.i, b.i, c.i], a.u FROM k a JOIN k b ON a.u = b.u AND encode(a.i) < encode(b.i) JOIN k c ON c.u = a.u AND encode(b.i) < encode(c.i))
+SELECT items, count(*), count(*) / any_value(everyone) FROM s, e GROUP BY items HAVING count(*) >= 0.02 * any_value(everyone)
+"""

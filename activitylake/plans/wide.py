@@ -97,10 +97,11 @@ def wide_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Ids whose rows disagree are left out and saved as ``activity_wide_set_aside``.
     """
-    per_key = files.materialize(spark, wide.rows_per_key(read_flat(spark, tables_dir), "activity_id"), "rows_per_activity")
-    table, set_aside = wide.split_agreeing(per_key, "activity_id")
-    files.save_table(spark, set_aside, "activity_wide_set_aside")
-    return files.save_table(spark, table, "activity_wide", sort_within=["row_key"])
+    with files.intermediates_removed(spark):
+        per_key = files.materialize(spark, wide.rows_per_key(read_flat(spark, tables_dir), "activity_id"), "rows_per_activity")
+        table, set_aside = wide.split_agreeing(per_key, "activity_id")
+        files.save_table(spark, set_aside, "activity_wide_set_aside")
+        return files.save_table(spark, table, "activity_wide", sort_within=["row_key"])
 
 
 def first_activities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ scan runs.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +20,8 @@ from activitylake import config
 
 DATABASE = "activitylake"
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table; a fixed schema, when given, is applied on read."""
@@ -174,10 +179,30 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     The folder is new for each call, so the plan cannot read it.
     """
     path = f"{config.checkpoint_root(spark)}/tables/{name}/{config.new_version()}"
+    if (made := _intermediates.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within this block when it ends.
+
+    What is computed from them must have been written by then. Only folders that were
+    made here are removed.
+    """
+    made: list[str] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def save_table(
     spark: SparkSession,
     df: DataFrame,

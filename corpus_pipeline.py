@@ -4,6 +4,10 @@ Toxic documents go first, then all but one of each group of near duplicates, the
 documents that repeat a benchmark. Secrets in what is left are masked, and the texts
 are tokenized and packed. Each stage is written before the next one reads it, so a
 failed stage is repeated without those before it.
+
+Every stage reads whole texts of any length, and gives an empty table for an empty one.
+Repeated rows are judged one by one; the near-duplicate stage keeps one of them. Null
+texts count as empty, and rows with null ids are kept like others.
 """
 
 from __future__ import annotations
@@ -63,8 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the packed pieces."""
+    """Apply all stages to the table ``documents`` and return the packed pieces.
+
+    The result of each stage is kept in a new folder under the workspace root. What a
+    stage wrote on its way there is removed.
+    """
     docs = files.read_parquet(spark, config.table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = files.materialize(spark, stage(spark, docs, sf_dir), "corpus_" + name.replace(" ", "_"))
+        with files.intermediates_removed(spark):
+            path = files.write_parquet(stage(spark, docs, sf_dir), files.new_location(spark, "corpus_" + name.replace(" ", "_")))
+        docs = files.read_parquet(spark, path)
     return docs

@@ -21,6 +21,7 @@ CASES = [
     (a.peak_concurrent_watches, a.PEAK_CONCURRENT_WATCHES_SQL, ["activity_docs"]),
     (a.user_retention, a.USER_RETENTION_SQL, ["activity_docs"]),
     (a.also_watched, a.ALSO_WATCHED_SQL, ["activity_docs"]),
+    (a.user_habits, a.USER_HABITS_SQL, ["activity_docs"]),
     (u.usage_rank_correlations, u.USAGE_RANK_CORRELATIONS_SQL, ["usage_survey"]),
     (w.changed_rows_lookup, w.CHANGED_ROWS_LOOKUP_SQL, ["activity_rows", "cell_changes"]),
     (w.wide_row_versions, w.WIDE_ROW_VERSIONS_SQL, ["activity_rows", "cell_changes"]),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 from unittest import mock
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from activitylake.functions import json_codec
 from activitylake.operators.ordered import with_last, with_running_sum
 from activitylake.plans import sensors, usage
-from activitylake.sources import topic
+from activitylake.sources import files, topic
 
 
 def messages(spark, scratch, values: list[str]) -> str:
@@ -58,6 +59,17 @@ def test_reports_of_a_survey_without_complete_rows(spark, scratch):
     assert reports.columns == ["report", "grp", "value"] and reports.count() == 0
 
 
+def test_only_intermediate_tables_of_the_block_are_removed(spark, scratch):
+    exists = lambda df: [os.path.exists(f.removeprefix("file://")) for f in df.inputFiles()]
+    before = files.materialize(spark, spark.range(3), "removal_probe")
+    with files.intermediates_removed(spark):
+        within = files.materialize(spark, before, "removal_probe")
+        kept = files.read_parquet(spark, files.write_parquet(within, tempfile.mkdtemp(prefix="kept-", dir=scratch) + "/table"))
+        paths = within.inputFiles()
+    assert paths and not any(os.path.exists(p.removeprefix("file://")) for p in paths)
+    assert all(exists(before)) and all(exists(kept)) and kept.count() == 3
+
+
 def test_what_a_live_topic_is_given(spark):
     options = topic.kafka_options("host:9092", "readings", "latest")
     assert options == {"kafka.bootstrap.servers": "host:9092", "subscribe": "readings", "startingOffsets": "latest"}
