@@ -18,6 +18,9 @@ Window means
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -240,6 +243,18 @@ def silences(spells: DataFrame, silence: str = SILENCE) -> DataFrame:
     return gaps.where(F.col("back_at").isNotNull() | missed)
 
 
+@contextmanager
+def _spells_merged_early(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within merge session windows before their shuffle, so a busy sensor is no burden to one task."""
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def silence_alerts(messages: DataFrame, folder: str, checkpoint_dir: str, silence: str = SILENCE, available_now: bool = True):
     """Keep a table of the times when sensors sent nothing for more than ``silence``.
 
@@ -260,7 +275,9 @@ def silence_alerts(messages: DataFrame, folder: str, checkpoint_dir: str, silenc
         alerts.write.mode("overwrite").parquet(f"{folder}/alerts/version={batch_id}")
 
     writer = spells.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint_dir)
-    return _finish((_start(writer, None, available_now),), available_now)[0]
+    with _spells_merged_early(messages.sparkSession):
+        query = _start(writer, None, available_now)
+    return _finish((query,), available_now)[0]
 
 
 def _newest(spark: SparkSession, folder: str) -> DataFrame:
