@@ -20,11 +20,12 @@ HIDDEN = f"password={'x9' * 5} and {KEY}"
 PACKED = base64.b64encode(gzip.compress(HIDDEN.encode())).decode()
 
 
-def plain(text: str) -> list[tuple]:
+def plain(text: str, named: bool = False) -> list[tuple]:
+    """Spans of the readable secrets; with ``named``, those of assigned ones begin at the name."""
     found = []
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE):
-        found += [(m.start(2), 0, m.end(2))] if len(m[2]) >= 6 else []
+        found += [(m.start(0 if named else 2), 0, m.end(2))] if len(m[2]) >= 6 else []
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(secret_scan.KINDS[k], s, e) for s, k, e in sorted(found)]
@@ -122,7 +123,7 @@ def test_job_and_masks(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for r in secret_scan.document_secrets(spark, str(tmp_path)).collect():
-        expected = [f"{k}:{s}:{e}" for k, s, e in plain(texts[r.doc_id] or "")]
+        expected = [f"{k}:{s}:{e}" for k, s, e in plain(texts[r.doc_id] or "", named=True)]
         assert r.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [r.n_assign, r.n_access, r.n_hex] == [sum(x.startswith(k) for x in expected) for k in secret_scan.KINDS]
         assert set(expected) <= set(r.spans.split(","))
@@ -133,6 +134,17 @@ def test_job_and_masks(spark, tmp_path):
     assert secret_scan.document_secrets(spark, str(tmp_path)).limit(0).count() == 0
 
 
+def test_assigned_secrets_are_listed_with_their_names(spark, tmp_path):
+    readable, encoded = 'Api_Key" : "madeup-1234', "password%3Dmadeup-5678"
+    text = f"日本 {readable}\" and {encoded} end"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_scan.document_secrets(spark, str(tmp_path)).collect()
+    spans = [f"assign:{text.index(part)}:{text.index(part) + len(part)}" for part in (readable, encoded)]
+    assert row.base_sha256 == hashlib.sha256(spans[0].encode()).hexdigest()
+    assert row.spans == ",".join(spans)
+    assert [text[s["start"] : s["end"]] for s in secret_scan.find_secrets(text)] == ["madeup-1234", "madeup-5678"]
+
+
 def test_large_layers_are_unpacked_one_after_the_other():
     # Made-up credentials behind megabytes of filler, packed and encoded.
     parts = []
