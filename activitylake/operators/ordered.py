sensor_health_report: decode each message once

Symptom: the report used 1386 CPU seconds per input GB, nearly all of it in the JVM.
Evidence: the plan scanned and decoded the topic twice, once for the readings and once for the last moment of each hour, and joined the two; 4.0 million rows were read for 2.0 million messages.
Fix: silences are found within each hour, each hour is summed up in one row, and only those rows are ordered per sensor, so there is no second scan and no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1005 -> 618 s, shuffle 1.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4458 -> 2261 s, shuffle 8.09 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.53 GB, longest task 69 -> 60 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1032 -> 589 s, shuffle 1.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -46,9 +46,13 @@ def with_last(
     earliest value after the row's time instead. Times must be unique per key and not
     NULL. Rows are ordered within each hour of a key (or within each value of the column
     ``part``, which must rise with ``time``), and what other hours left behind is carried
-    in, so a key with very many rows is spread over its hours.
+    in, so a key with very many rows is spread over its hours. If ``part`` is the key, all its
+    rows are ordered together and nothing is carried: for rows that sum up an hour or so each.
     """
     order, newest = (F.desc, F.min) if following else (F.asc, F.max)
+    if part == key:
+        whole = Window.partitionBy(key).orderBy(order(time)).rowsBetween(Window.unboundedPreceding, 0 if including else -1)
+        return rows.where(F.col(key).isNotNull()).withColumn(out, F.last(value, ignorenulls=True).over(whole))
     hourly = (by_hour(rows, time) if part is None else rows.withColumn("_hour", F.col(part))).withColumn("_value", value)
     so_far = Window.partitionBy(key, "_hour").orderBy(order(time)).rowsBetween(Window.unboundedPreceding, 0 if including else -1)
     latest = newest(F.when(F.col("_value").isNotNull(), F.struct(F.col(time).alias("t"), F.col("_value").alias("v"))))

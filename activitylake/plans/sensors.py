@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from activitylake import config
 from activitylake.functions import json_codec
-from activitylake.operators.ordered import with_last
+from activitylake.operators.ordered import by_hour, with_last
 from activitylake.sources import files, topic
 
 TOPIC_DUMP = "sensor_messages"
@@ -147,14 +148,23 @@ def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     moments = distinct.groupBy("sensor_id", "timestamp").agg(
         F.sum("n").alias("n"), F.count("*").alias("readings"), F.sum(outside.cast("bigint")).alias("outside")
     )
-    moments = with_last(moments, "sensor_id", "timestamp", F.unix_seconds("timestamp"), "before")
-    return moments.groupBy("sensor_id").agg(
+    # Silences within each hour first, then those from one hour's last moment to the next one's first.
+    in_hour = Window.partitionBy("sensor_id", "_hour").orderBy("timestamp")
+    silence = F.unix_seconds("timestamp") - F.unix_seconds(F.lag("timestamp").over(in_hour))
+    hours = by_hour(moments, "timestamp").withColumn("silence", silence).groupBy("sensor_id", "_hour").agg(
+        *[F.sum(c).alias(c) for c in ("n", "readings", "outside")],
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.max("silence").alias("silence"),
+    )
+    hours = with_last(hours, "sensor_id", "first_seen", F.unix_seconds("last_seen"), "before", part="sensor_id")
+    return hours.groupBy("sensor_id").agg(
         F.sum("n").alias("messages"),
         F.sum("readings").alias("readings"),
         F.sum("outside").alias("out_of_range"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-        F.max(F.unix_seconds("timestamp") - F.col("before")).alias("longest_silence"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max(F.greatest("silence", F.unix_seconds("first_seen") - F.col("before"))).alias("longest_silence"),
     )
 
 
