sensor_health_report: check most messages with their only JSON parse

Symptom: decoding took most of the report's CPU: 23 of its JVM CPU seconds were spent in the stage that scans and decodes 2 million messages.
Evidence: every message was parsed twice, once for its fields and once, with its text in it twice, to see that it is exactly one JSON object.
Fix: the parse for the fields also shows that a flat message is one whole object; only nested messages, those with arrays or escapes, and those with a field of another kind are still parsed a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1005 -> 618 s, shuffle 1.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4458 -> 2261 s, shuffle 8.09 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.53 GB, longest task 69 -> 60 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1032 -> 589 s, shuffle 1.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -79,23 +79,40 @@ def is_json_object(text: Column) -> Column:
     return probe_is_object(object_probe(text), text)
 
 
+_PARSED_SCHEMA = T.StructType([*WIRE_SCHEMA.fields, T.StructField("_corrupt", T.StringType(), True)])
+
+
+def _is_flat(text: Column) -> Column:
+    """Whether the text's only closing brace is its last character, with no array or escape before it.
+
+    A parse that begins at the first character and meets no error has then read the whole text.
+    """
+    closed = F.instr(text, "}") == F.length(text)
+    return text.startswith("{") & closed & ~text.contains("[") & ~text.contains("\\")
+
+
 def with_reading(df: DataFrame, value: str = "value", problem: bool = False) -> DataFrame:
     """Add the decoded reading columns (and, with ``problem``, a ``reason`` column) to ``df``.
 
-    Decoding runs in stages so each message is validated and parsed once:
-    bytes to text, then the object check and the JSON parse, then the fields.
-    Filters on the decoded columns stay above the parse.
+    Decoding runs in stages: bytes to text, then the JSON parse, then the fields. The
+    parse of a flat message also shows that it is one JSON object; only other messages, and
+    those with a field of another kind, are parsed again to check that.
+    Filters on the decoded columns stay above the parses.
     """
     keep = [F.col(c) for c in df.columns]
+    text = F.col("_text")
     staged = df.select(*keep, value_text(F.col(value)).alias("_text"))
-    # The two parses are emitted by a one-row generator: each runs once per
-    # message, and a filter on decoded fields cannot be pushed beneath them.
-    parses = F.struct(
-        object_probe(F.col("_text")).alias("_probe"),
-        F.from_json(F.col("_text"), WIRE_SCHEMA, STRICT_JSON).alias("_parsed"),
-    )
-    staged = staged.select(*keep, "_text", F.inline(F.array(parses)))
-    staged = staged.select(*keep, probe_is_object(F.col("_probe"), F.col("_text")).alias("_object"), "_parsed")
+    parsed = F.from_json(text, _PARSED_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+
+    def checked(p: Column) -> Column:
+        sound = p.isNotNull() & p["_corrupt"].isNull() & _is_flat(text)
+        return F.struct(p.alias("_parsed"), F.when(~F.coalesce(sound, F.lit(False)), object_probe(text)).alias("_probe"))
+
+    # The parses are emitted by a one-row generator: each runs once per message
+    # at most, and a filter on decoded fields cannot be pushed beneath them.
+    staged = staged.select(*keep, "_text", F.inline(F.transform(F.array(parsed), checked)))
+    is_object = text.isNotNull() & (F.col("_probe").isNull() | probe_is_object(F.col("_probe"), text))
+    staged = staged.select(*keep, "_parsed", is_object.alias("_object"))
     fields = [
         F.when(F.col("_object"), F.col("_parsed")[c]).alias(c)
         for c in ("sensor_id", "temperature", "humidity")

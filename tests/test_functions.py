@@ -97,6 +97,20 @@ def test_decode_and_reasons(spark):
     assert all(r["temperature"] is None for r in rows[4:])
 
 
+def test_messages_parsed_once_are_whole_objects(spark):
+    # Made-up messages that begin or end like a flat object.
+    shape = '{"sensor_id": 1, "timestamp": 5, "x": %s}'
+    flat = [shape % x for x in ("1", "null", '"{"', '"]"', "tru", '"\t"')]
+    other = [shape % x for x in ("{}", "[1]", '"}"', r'"\""', r'"\ud800"')]
+    other += [shape % 1 + x for x in ("}", " {}", ',"y":1}', " ", "\n", "\f", "]")] + [" " + shape % 1, "\ufeff" + shape % 1]
+    df = spark.createDataFrame([(i, t.encode(), t) for i, t in enumerate(flat + other)], "offset long, value binary, t string")
+    checked = df.withColumns({"flat": json_codec._is_flat(F.col("t")), "whole": json_codec.is_json_object(F.col("t"))})
+    rows = json_codec.with_reading(checked, problem=True).orderBy("offset").collect()
+    assert [r.flat for r in rows] == [True] * len(flat) + [False] * len(other)
+    assert [r.reason is None for r in rows] == [r.whole for r in rows]
+    assert {r.whole for r in rows[: len(flat)]} == {r.whole for r in rows[len(flat) :]} == {True, False}
+
+
 def test_encode_round_trips(spark):
     df = spark.createDataFrame([(i, m) for i, m in enumerate(MESSAGES)], "offset long, value binary")
     messages = df.withColumn("partition", F.lit(0))
