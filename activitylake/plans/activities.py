user_sessions: put half hours in order instead of single activities

Symptom: the query shuffled 85 MB for an input of about 10 MB.
Evidence: the plan scanned the documents three times and had 15 exchanges, as both ordered scans dealt every activity by user and hour and joined what earlier hours had left.
Fix: activities in the same half hour of the clock always share a session, so they are summed up per user and half hour before the shuffle; only those rows, at most 48 a day for a user, are put in order, with no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 570 -> 289 s, shuffle 0.89 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 126 MB; at 6 GB of input CPU 1761 -> 584 s, shuffle 5.28 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.28 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 563 -> 243 s, shuffle 0.80 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.05 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 143 -> 126 MB.

@@ -71,12 +71,14 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's sessions: activities with at most 30 minutes between neighbours."""
-    docs = read_docs(spark, tables_dir).select("user_id", parse_local_time(F.col("date")).alias("time"))
-    moments = docs.dropna().groupBy("user_id", "time").agg(F.count("*").alias("n"))
-    moments = with_last(moments, "user_id", "time", F.col("time"), "before")
-    opens = F.col("before").isNull() | (F.col("time") > F.col("before") + F.expr(f"INTERVAL {SESSION_GAP}"))
-    placed = with_last(moments, "user_id", "time", F.when(opens, F.col("time")), "session_start", including=True)
-    sessions = placed.groupBy("user_id", "session_start").agg(F.max("time").alias("session_end"), F.sum("n").alias("activities"))
+    docs = read_docs(spark, tables_dir).select("user_id", parse_local_time(F.col("date")).alias("time")).dropna()
+    # What lies in one half hour of the clock is one session in any case, so only those stretches are put in order.
+    stretch = F.window("time", SESSION_GAP)["start"].alias("stretch")
+    stretches = docs.groupBy("user_id", stretch).agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n"))
+    stretches = with_last(stretches, "user_id", "first", F.col("last"), "before", part="user_id")
+    opens = F.col("before").isNull() | (F.col("first") > F.col("before") + F.expr(f"INTERVAL {SESSION_GAP}"))
+    placed = with_last(stretches, "user_id", "first", F.when(opens, F.col("first")), "session_start", including=True, part="user_id")
+    sessions = placed.groupBy("user_id", "session_start").agg(F.max("last").alias("session_end"), F.sum("n").alias("activities"))
     return sessions.select("user_id", "session_start", "session_end", "activities")
 
 

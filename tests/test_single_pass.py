@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from activitylake.plans import sensors
+import tempfile
+
+from activitylake.plans import activities, sensors
 from tests.test_extreme_values import messages
 
 
@@ -20,3 +22,26 @@ def test_health_report_decodes_each_message_once(spark, scratch):
     assert times_in_plan(report, "FileScan parquet") == 1
     found = {r.sensor_id: (r.messages, r.readings, r.out_of_range, r.longest_silence) for r in report.collect()}
     assert found == {1: (5, 4, 1, 3000), 2: (3, 3, 0, 8940), 3: (2, 2, 0, None)}
+
+
+def test_sessions_shuffle_half_hours_not_activities(spark, scratch):
+    # All activities are made up for the test.
+    times = {
+        "a": ["10:00:00", "10:00:00", "10:29:59", "10:59:59", "11:29:59.000001", "12:05:00", "12:34:00", "13:02:00"],
+        "b": ["09:59:59.5", "10:29:59.5", "10:59:59.500001", "25:00:00"],
+        None: ["10:00:00"],
+    }
+    rows = [(f"{user}{k}", user, f"2026-03-02T{t}Z") for user, own in times.items() for k, t in enumerate(own)]
+    folder = tempfile.mkdtemp(prefix="sessions-", dir=scratch)
+    spark.createDataFrame(rows, "_id string, user_id string, date string").write.parquet(f"{folder}/activity_docs.parquet")
+    sessions = activities.user_sessions(spark, folder)
+    assert times_in_plan(sessions, "FileScan parquet") == 1
+    assert sessions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    found = sorted((r.user_id, str(r.session_start.time()), str(r.session_end.time()), r.activities) for r in sessions.collect())
+    assert found == [
+        ("a", "10:00:00", "10:59:59", 4),
+        ("a", "11:29:59.000001", "11:29:59.000001", 1),
+        ("a", "12:05:00", "13:02:00", 3),
+        ("b", "09:59:59.500000", "10:29:59.500000", 2),
+        ("b", "10:59:59.500001", "10:59:59.500001", 1),
+    ]
