@@ -77,12 +77,13 @@ def with_running_sum(rows: DataFrame, key: str, time: str, value: str, out: str)
 
 def with_earlier_max(rows: DataFrame, key: str, seq: str, marks: dict[str, Column], bucket: str = "_bucket") -> DataFrame:
     """``rows`` from ``in_seq_ranges`` with, for every mark, its largest non-NULL value of the same key before the row."""
-    rows = rows.withColumns({f"_own_{name}": mark for name, mark in marks.items()})
+    own = {f"_own_{name}": mark for name, mark in marks.items()}
     before = Window.partitionBy(key, bucket).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = rows.groupBy(key, bucket).agg(*[F.max(f"_own_{name}").alias(name) for name in marks])
+    ranges = rows.groupBy(key, bucket).agg(*[F.max(mark).alias(name) for name, mark in marks.items()])
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = ranges.select(key, bucket, *[F.max(name).over(earlier).alias(f"_carried_{name}") for name in marks])
-    inside = rows.withColumns({f"_inside_{name}": F.max(f"_own_{name}").over(before) for name in marks})
+    dealt = rows.repartition(key, bucket).withColumns(own)  # the marks are made after the shuffle, which carries the rows alone
+    inside = dealt.withColumns({f"_inside_{name}": F.max(f"_own_{name}").over(before) for name in marks})
     joined = inside.join(carried, [key, bucket])
     joined = joined.withColumns({name: F.greatest(f"_inside_{name}", f"_carried_{name}") for name in marks})
     return joined.drop(*[f"_{part}_{name}" for name in marks for part in ("own", "inside", "carried")])

@@ -34,33 +34,46 @@ def row_versions(table: DataFrame, changes: DataFrame, families: dict[str, list[
     Each change is compared with the row as it stood before: per cell, the last write
     since the last delete, or the loaded cell. These are running maxima over even ranges
     of ``seq``, so a key with very many changes is spread over many tasks.
+
+    The table is computed once and stored. Only rows that the log names are shuffled again
+    to meet their changes; all others are versions as they are.
     """
+    spark = table.sparkSession
     names = [f"{f}.{q}" for f, q in cells(families)]
     is_put = F.col("op") == "put"
     marks = {"last_delete": F.when(F.col("op") == "delete", F.col("seq"))}
     for k, (f, q) in enumerate(cells(families)):
         marks[f"write_{k}"] = F.when(is_put & cell(f, q).isNotNull(), F.struct("seq", cell(f, q).alias("value")))
-    log = with_earlier_max(in_seq_ranges(changes.where(F.col("op").isin("put", "delete"))), "row_key", "seq", marks)
-    log = log.join(table.select("row_key", F.struct(*families).alias("loaded")), "row_key", "left")
+    records = in_seq_ranges(changes.where(F.col("op").isin("put", "delete")))
+    in_log = records.select("row_key", F.lit(True).alias("in_log")).distinct()
+    rows = table.join(in_log, "row_key", "left").select("row_key", *families, F.col("in_log").isNotNull().alias("in_log"))
+    rows = files.materialize(spark, rows, "loaded_rows")
+    named, untouched = rows.where("in_log"), rows.where("not in_log")
 
-    before, after = {}, {}
+    log = with_earlier_max(records, "row_key", "seq", marks)
     never_deleted = F.col("last_delete").isNull()
-    for k, (f, q) in enumerate(cells(families)):
+    written = []
+    for k in range(len(names)):
         write = F.col(f"write_{k}")
-        written = F.when(never_deleted | (write["seq"] > F.col("last_delete")), write["value"])
-        before[names[k]] = F.coalesce(written, F.when(never_deleted, F.col("loaded")[f][q]))
+        written.append(F.when(never_deleted | (write["seq"] > F.col("last_delete")), write["value"]).alias(f"written_{k}"))
+    log = log.select("row_key", "seq", "_bucket", "op", "logged_at", *families, never_deleted.alias("never_deleted"), *written)
+    log = log.join(named.select("row_key", F.struct(*families).alias("loaded")), "row_key", "left")
+
+    before, after = {}, {}
+    for k, (f, q) in enumerate(cells(families)):
+        before[names[k]] = F.coalesce(f"written_{k}", F.when(F.col("never_deleted"), F.col("loaded")[f][q]))
         after[names[k]] = F.when(is_put, F.coalesce(cell(f, q), before[names[k]]))
     states = [F.struct(*[state[n].alias(f"c{k}") for k, n in enumerate(names)]) for state in (before, after)]
     turns = log.where(states[0] != states[1]).select("row_key", "seq", "_bucket", "logged_at", *_families(after, families))
-    turns = files.materialize(table.sparkSession, turns, "row_turns")
+    turns = files.materialize(spark, turns, "row_turns")
 
     until = with_last(turns, "row_key", "seq", F.col("seq"), "until_seq", following=True, part="_bucket")
     alive = reduce(or_, [F.col(f).isNotNull() for f in families])
     changed = until.where(alive).select("row_key", F.col("seq").alias("from_seq"), "until_seq", F.col("logged_at").alias("changed_at"), *families)
     first = turns.groupBy("row_key").agg(F.min("seq").alias("until_seq"))
     nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("from_seq", "bigint"), ("changed_at", "timestamp"))]
-    loaded = table.join(first, "row_key", "left").select("row_key", nothing[0], "until_seq", nothing[1], *families)
-    return loaded.unionByName(changed)
+    loaded = named.join(first, "row_key", "left").unionByName(untouched.withColumn("until_seq", F.lit(None).cast("bigint")))
+    return loaded.select("row_key", nothing[0], "until_seq", nothing[1], *families).unionByName(changed)
 
 
 def as_of(versions: DataFrame, seq: int) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Reports over time read their table once, whatever lies within an hour or between two."""
+"""Reports over time read their table once, and give the same results for odd rows."""
 
 from __future__ import annotations
 
 import tempfile
 
+from activitylake.operators.row_versions import row_versions
 from activitylake.plans import activities, sensors
+from activitylake.sources import files
 from tests.test_extreme_values import messages
 
 
@@ -45,3 +47,19 @@ def test_sessions_shuffle_half_hours_not_activities(spark, scratch):
         ("b", "09:59:59.500000", "10:29:59.500000", 2),
         ("b", "10:59:59.500001", "10:59:59.500001", 1),
     ]
+
+
+def test_row_versions_read_the_table_once(spark, scratch):
+    # Rows and changes are made up for the test.
+    folder = tempfile.mkdtemp(prefix="versions-", dir=scratch)
+    loaded = [("kept", ("1",)), ("same", ("1",)), ("put", ("1",)), ("gone", ("1",)), (None, ("1",))]
+    spark.createDataFrame(loaded, "row_key string, f struct<a:string>").write.parquet(f"{folder}/table")
+    changes = [(1, "put", "same", ("1",)), (2, "put", "put", ("2",)), (3, "delete", "gone", None), (4, "put", "new", ("3",)), (5, "put", "put", (None,))]
+    log = spark.createDataFrame([(*c, None) for c in changes], "seq long, op string, row_key string, f struct<a:string>, logged_at timestamp")
+    versions = row_versions(spark.read.parquet(f"{folder}/table"), log, {"f": ["a"]})
+    assert not [root for root in files.input_roots(versions) if root.endswith(f"{folder}/table")]
+    found = {(r.row_key, r.from_seq, r.until_seq, r.f.a) for r in versions.collect()}
+    assert found == {
+        ("kept", None, None, "1"), ("same", None, None, "1"), ("put", None, 2, "1"), ("put", 2, None, "2"),
+        ("gone", None, 3, "1"), ("new", 4, None, "3"), (None, None, None, "1"),
+    }
